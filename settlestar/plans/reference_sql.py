@@ -671,10 +671,10 @@ CORRECTION_AUDIT = (
 v AS (SELECT {VCOLS}, min(received_at) AS first_at, max(received_at) AS last_at FROM lines GROUP BY ALL),
 a AS (
   SELECT id, count(*) AS versions, min(first_at) AS first_received, max(last_at) AS last_received,
-         arg_max({'v': settlement_amount},
+         arg_max(struct_pack(v := settlement_amount),
                  (-epoch_us(first_at), settlement_amount IS NOT NULL, settlement_amount)).v
            AS first_settlement,
-         arg_max({'v': settlement_amount},
+         arg_max(struct_pack(v := settlement_amount),
                  (last_at, settlement_amount IS NOT NULL, settlement_amount)).v AS last_settlement
   FROM v GROUP BY id HAVING count(*) > 1
 )
