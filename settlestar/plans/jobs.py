@@ -237,3 +237,68 @@ def merge_feed_files(spark: SparkSession, feed_path: str, root: str) -> DataFram
     write_table(applied.unionByName(pending_ids), f"{run_dir}/applied_files")
     mark_published(spark, root, run_dir, "merge")
     return versions.current_state(read_table(spark, f"{run_dir}/candidates"))
+
+
+def _months(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("reporting_date").isNotNull()).select(
+        F.year("reporting_date").cast("int").alias("year"),
+        F.month("reporting_date").cast("int").alias("month"),
+    ).distinct()
+
+
+def touched_months(feed: DataFrame, new_files: DataFrame) -> DataFrame:
+    """Months whose ranking can change when ``new_files`` (batch ids) arrive.
+
+    Those are the months of the new rows, and the months of any row sharing a
+    trimmed id with a new row, since a correction or a conflicting copy can
+    accept or reject an earlier row.
+    """
+    trimmed = cleaning.trim_columns(feed)
+    new_rows = trimmed.join(new_files, "batch_id", "left_semi")
+    ids = new_rows.select("interchange_id").where(F.col("interchange_id").isNotNull()).distinct()
+    related = trimmed.join(ids, "interchange_id", "left_semi")
+    return _months(new_rows).unionByName(_months(related)).distinct()
+
+
+def refresh_monthly_rank(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
+    """Bring the stored monthly merchant ranking under ``root`` up to date with the feed.
+
+    The star is rebuilt from the whole feed (so keys equal a full rebuild). If
+    the merchant keys are unchanged since the last refresh, only months touched
+    by files not yet applied are rewritten, with dynamic partition overwrite;
+    otherwise every month is. The ranking is never read while it is written. The
+    refresh is published, with the files it applied, only after the write, so a
+    refresh stopped midway is redone in full by the next one.
+    """
+    feed = read_feed(spark, feed_path)
+    previous = latest_published(spark, root)
+    run_dir, _, loaded = run_load(spark, feed_path, f"{root}/runs")
+    files = feed.select("batch_id").distinct()
+    write_table(files, f"{run_dir}/applied_files")
+    ranking = reports.monthly_rank(loaded)
+    table = f"{root}/ranking"
+    rewrite_all = True
+    if previous:
+        old_dim = read_table(spark, f"{previous}/dim_merchant")
+        rewrite_all = bool(
+            old_dim.exceptAll(loaded.dim_merchant).limit(1).count()
+            or loaded.dim_merchant.exceptAll(old_dim).limit(1).count()
+        )
+    if rewrite_all:
+        ranking.write.mode("overwrite").partitionBy("year", "month").parquet(table)
+    else:
+        applied = read_table(spark, f"{previous}/applied_files")
+        new_files = files.join(applied, "batch_id", "left_anti")
+        months = touched_months(feed, new_files)
+        changed = ranking.join(months, ["year", "month"], "left_semi")
+        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "year", "month"
+        ).parquet(table)
+    mark_published(spark, root, run_dir, "refresh")
+    return stored_ranking(spark, root)
+
+
+def stored_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, f"{root}/ranking").select(
+        "merchant_key", "merchant_name", "year", "month", "total_revenue", "revenue_rank"
+    )
