@@ -95,11 +95,19 @@ def load_star(spark: SparkSession, rows: DataFrame, run_dir: str) -> Star:
     return stored
 
 
-def run_load(spark: SparkSession, feed_path: str, root: str) -> tuple[str, dict[str, DataFrame], Star]:
-    """Validate the feed at ``feed_path`` and load the star into a new run folder under ``root``."""
+def run_load(
+    spark: SparkSession, feed_path: str, root: str, publish: bool = True
+) -> tuple[str, dict[str, DataFrame], Star]:
+    """Validate the feed at ``feed_path`` and load the star into a new run folder under ``root``.
+
+    The run is published once the key checks have passed, unless the caller
+    publishes it later together with more tables.
+    """
     run_dir = new_run_dir(root, "load")
     cleaned = validate_feed(spark, read_feed(spark, feed_path), run_dir)
     loaded = load_star(spark, cleaned["accepted"], run_dir)
+    if publish:
+        mark_published(spark, root, run_dir, "load")
     return run_dir, cleaned, loaded
 
 
@@ -170,7 +178,7 @@ def nightly_run(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
     only after every table is written and the key checks passed.
     """
     feed = read_feed(spark, feed_path)
-    run_dir, cleaned, loaded = run_load(spark, feed_path, root)
+    run_dir, cleaned, loaded = run_load(spark, feed_path, root, publish=False)
     tables = {
         "monthly_rank": reports.monthly_rank(loaded),
         "merchant_rank": reports.merchant_rank(loaded),
@@ -272,7 +280,7 @@ def refresh_monthly_rank(spark: SparkSession, feed_path: str, root: str) -> Data
     """
     feed = read_feed(spark, feed_path)
     previous = latest_published(spark, root)
-    run_dir, _, loaded = run_load(spark, feed_path, f"{root}/runs")
+    run_dir, _, loaded = run_load(spark, feed_path, f"{root}/runs", publish=False)
     files = feed.select("batch_id").distinct()
     write_table(files, f"{run_dir}/applied_files")
     ranking = reports.monthly_rank(loaded)

@@ -120,7 +120,7 @@ def ingest_batch(batch: DataFrame, epoch_id: int, bronze_dir: str) -> None:
         .agg(F.min(F.struct("received_at", "batch_id")).alias("_first"))
         .withColumn(BUCKET, bucket_of(*BUSINESS_COLUMNS))
     )
-    stored = read_epochs(spark, f"{bronze_dir}/rows", _INGEST_SCHEMA, before=epoch_id)
+    stored = _bronze_epochs(spark, bronze_dir, before=epoch_id)
     stored = stored.join(first.select(BUCKET).distinct(), BUCKET, "left_semi").select(
         F.col("raw_id").alias("interchange_id"), *BUSINESS_COLUMNS[1:]
     )
@@ -137,7 +137,18 @@ def ingest_batch(batch: DataFrame, epoch_id: int, bronze_dir: str) -> None:
         F.col("_first.received_at").alias("received_at"),
         BUCKET,
     ).withColumn("reject_reason", _early_reason())
-    write_epoch(typed.select(*INGEST_COLUMNS, BUCKET), f"{bronze_dir}/rows", epoch_id, [BUCKET])
+    rows = typed.select(*INGEST_COLUMNS, BUCKET)
+    accepted = F.col("reject_reason").isNull()
+    write_epoch(rows.where(accepted), f"{bronze_dir}/rows", epoch_id, [BUCKET])
+    write_epoch(rows.where(~accepted), f"{bronze_dir}/quarantine", epoch_id, [BUCKET])
+    stored_new = _bronze_epochs(spark, bronze_dir).where(F.col(EPOCH) == epoch_id)
+    write_epoch(hourly_intake(stored_new), f"{bronze_dir}/hourly", epoch_id)
+
+
+def _bronze_epochs(spark: SparkSession, bronze_dir: str, before: int | None = None) -> DataFrame:
+    return read_epochs(spark, f"{bronze_dir}/rows", _INGEST_SCHEMA, before).unionByName(
+        read_epochs(spark, f"{bronze_dir}/quarantine", _INGEST_SCHEMA, before)
+    )
 
 
 def ingest(stream: DataFrame, bronze_dir: str, checkpoint_dir: str) -> None:
@@ -145,12 +156,24 @@ def ingest(stream: DataFrame, bronze_dir: str, checkpoint_dir: str) -> None:
 
 
 def bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    """Every distinct trimmed row once, at its first receipt, with its early reject reason."""
-    return read_epochs(spark, f"{bronze_dir}/rows", _INGEST_SCHEMA).select(*INGEST_COLUMNS)
+    """Every distinct trimmed row once, at its first receipt, with its early reject reason
+    (accepted rows and the quarantine together)."""
+    return _bronze_epochs(spark, bronze_dir).select(*INGEST_COLUMNS)
 
 
 def quarantine(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    return bronze(spark, bronze_dir).where(F.col("reject_reason").isNotNull())
+    return read_epochs(spark, f"{bronze_dir}/quarantine", _INGEST_SCHEMA).select(*INGEST_COLUMNS)
+
+
+def stored_hourly_intake(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """The hourly intake table kept by the ingest stream: per-epoch counts summed per hour."""
+    parts = read_epochs(
+        spark, f"{bronze_dir}/hourly",
+        "hour_start timestamp, reason string, lines bigint, settlement_total decimal(28,2)",
+    )
+    return parts.groupBy("hour_start", "reason").agg(
+        F.sum("lines").alias("lines"), money_sum("settlement_total").alias("settlement_total")
+    )
 
 
 def hourly_intake(ingested: DataFrame) -> DataFrame:
@@ -385,6 +408,7 @@ __all__ = [
     "bronze",
     "quarantine",
     "hourly_intake",
+    "stored_hourly_intake",
     "control_totals",
     "stored_control_totals",
     "current_state",
