@@ -59,30 +59,52 @@ def dense_keys(
     return keyed.select(key, *natural_key)
 
 
-def global_rank(
+def rank_within(
     df: DataFrame,
+    group_cols: list[str],
     value: str,
     rank: str,
     descending: bool = True,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``rank``: 1 + number of rows with a strictly better ``value``.
+    """Add ``rank``: 1 + number of rows of the same group with a strictly better ``value``.
 
     Equal values share a rank and leave a gap; NULL values rank after all others.
-    Equal values always fall in the same range partition, so a rank inside the
-    partition plus the partition's offset is the global rank.
+    Rows are range-partitioned on (group, value), so one group may span several
+    partitions but equal (group, value) pairs never do. The rank inside a
+    partition plus the group's row count in earlier partitions is the rank in
+    the group. The offsets table has one row per (partition, group) pair.
     """
-    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    value_order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    order = [F.col(g).asc_nulls_first() for g in group_cols] + [value_order]
     ranged = (
-        df.repartitionByRange(_partitions(df, partitions), order)
+        df.repartitionByRange(_partitions(df, partitions), *order)
         .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_ROW, F.monotonically_increasing_id())
     )
     pinned = pin(ranged)
-    local = Window.partitionBy(_PART).orderBy(order)
-    ranked = pinned.withColumn(rank, F.rank().over(local)).join(
-        F.broadcast(_offsets(pinned).select(_PART, _OFFSET)), _PART
-    )
-    return ranked.withColumn(rank, (F.col(rank) + F.col(_OFFSET)).cast("int")).drop(
-        _PART, _ROW, _OFFSET
-    )
+    local = Window.partitionBy(_PART, *group_cols).orderBy(value_order)
+    sizes = pinned.groupBy(_PART, *group_cols).agg(F.count(F.lit(1)).alias(_N))
+    before = Window.partitionBy(*group_cols).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn(_OFFSET, F.coalesce(F.sum(_N).over(before), F.lit(0))).drop(_N)
+    # Renamed so the join of two frames derived from ``pinned`` cannot be ambiguous;
+    # group values compare NULL-safe.
+    join_on = [_PART] + group_cols
+    offsets = offsets.select(*[F.col(c).alias(f"_o{c}") for c in join_on], _OFFSET)
+    local_ranked = pinned.withColumn(rank, F.rank().over(local))
+    cond = [local_ranked[c].eqNullSafe(offsets[f"_o{c}"]) for c in join_on]
+    ranked = local_ranked.join(offsets, cond, "inner").drop(*[f"_o{c}" for c in join_on])
+    return ranked.withColumn(rank, (F.col(rank) + F.col(_OFFSET)).cast("int")).drop(_PART, _OFFSET)
+
+
+def global_rank(
+    df: DataFrame,
+    value: str,
+    rank: str,
+    descending: bool = True,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``rank``: 1 + number of rows with a strictly better ``value``, over all rows.
+
+    Equal values share a rank and leave a gap; NULL values rank after all others.
+    """
+    return rank_within(df, [], value, rank, descending, partitions)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlestar.functions.money import exact_bps, money_sum, percent_text
-from settlestar.operators.keys import global_rank
+from settlestar.operators.keys import global_rank, rank_within
 from settlestar.schema import Star
 
 MONEY_SUM = "decimal(28,2)"
@@ -110,16 +110,15 @@ def merchant_month_revenue(star: Star) -> DataFrame:
 
 
 def monthly_rank(star: Star) -> DataFrame:
-    """Revenue per merchant key and month, ranked within the month (ties share a rank)."""
+    """Revenue per merchant key and month, ranked within the month (ties share a rank).
+
+    The rank is computed over range partitions of (month, revenue), so a month
+    with many merchants is spread over several tasks.
+    """
     monthly = merchant_month_revenue(star)
-    in_month = Window.partitionBy("year", "month").orderBy(F.col("total_revenue").desc_nulls_last())
-    return monthly.select(
-        "merchant_key",
-        "merchant_name",
-        "year",
-        "month",
-        "total_revenue",
-        F.rank().over(in_month).cast("int").alias("revenue_rank"),
+    ranked = rank_within(monthly, ["year", "month"], "total_revenue", "revenue_rank")
+    return ranked.select(
+        "merchant_key", "merchant_name", "year", "month", "total_revenue", "revenue_rank"
     )
 
 
@@ -296,9 +295,10 @@ def merchant_month_share(star: Star) -> DataFrame:
         star.dim_date.select("date_key", "year", "month"), "date_key", "inner"
     )
     monthly = _resum(named, ["merchant_name", "year", "month"])
-    month = Window.partitionBy("year", "month")
+    # One row per calendar month: a table bounded by the months the data spans.
+    totals = monthly.groupBy("year", "month").agg(money_sum("_volume").alias("month_volume"))
     return (
-        monthly.withColumn("month_volume", F.sum("_volume").over(month).cast(MONEY_SUM))
+        monthly.join(F.broadcast(totals), ["year", "month"], "inner")
         .withColumn("volume", F.col("_volume"))
         .withColumn("share_bps", exact_bps("volume", "month_volume"))
         .select("merchant_name", "year", "month", "volume", "month_volume", "share_bps")

@@ -141,3 +141,15 @@ def test_previous_month_is_the_calendar_month_before(spark):
     trend = {(r["merchant_key"], r["month"]): r["growth_bps"]
              for r in reports.revenue_trend(reports.monthly_rank(star)).collect() if r["year"] == 2023}
     assert trend[(1, 1)] == 8000 and trend[(2, 1)] == -4444 and trend[(1, 3)] is None
+
+
+@pytest.mark.parametrize("parts", [1, 4, 7])
+def test_rank_within_groups_equals_a_partitioned_rank(spark, parts):
+    from pyspark.sql import Window
+
+    rows = [(g, str(i), None if i % 11 == 0 else D(i % 7)) for g in ("a", "b", None) for i in range(60)]
+    df = spark.createDataFrame(rows, "g string, name string, v decimal(28,2)")
+    got = keys.rank_within(df, ["g"], "v", "r", partitions=parts)
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    want = df.withColumn("r", F.rank().over(w).cast("int"))
+    assert sorted(got.select("g", "name", "r").collect()) == sorted(want.select("g", "name", "r").collect())
