@@ -152,4 +152,5 @@ def test_rank_within_groups_equals_a_partitioned_rank(spark, parts):
     got = keys.rank_within(df, ["g"], "v", "r", partitions=parts)
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     want = df.withColumn("r", F.rank().over(w).cast("int"))
-    assert sorted(got.select("g", "name", "r").collect()) == sorted(want.select("g", "name", "r").collect())
+    assert sorted(map(tuple, got.select("g", "name", "r").collect()), key=lambda t: (t[0] or "", t[0] is None, t[1])) == \
+        sorted(map(tuple, want.select("g", "name", "r").collect()), key=lambda t: (t[0] or "", t[0] is None, t[1]))
