@@ -370,3 +370,17 @@ def line_rate_bands(star: Star, width_bps: int = 25) -> DataFrame:
         .groupBy("product_type", "band_start_bps")
         .agg(F.count(F.lit(1)).alias("lines"), money_sum("settlement_amount").alias("volume"))
     )
+
+
+PERFORMANCE = {
+    "card": card_performance,
+    "acquirer": acquirer_performance,
+    "category": category_performance,
+    "quarter": quarter_performance,
+}
+
+
+def performance_by(star: Star, dimension: str) -> DataFrame:
+    """Volume, revenue, transactions, rate and revenue rank per member of ``dimension``:
+    'card', 'acquirer', 'category' or 'quarter'."""
+    return PERFORMANCE[dimension](star)
