@@ -52,18 +52,6 @@ def conform_types(df: DataFrame) -> DataFrame:
     )
 
 
-CLUSTER = "_cluster"
-
-
-def cluster_key(id_col: Column, cols: list[str]) -> Column:
-    """Partition key for the id-conflict rule: the typed id when there is one, else a
-    hash of the whole row. Rows without an id never meet the rule, so spreading them
-    keeps any one partition from collecting all of them."""
-    return F.when(id_col.isNotNull(), F.struct(F.lit(0).alias("s"), id_col.alias("v"))).otherwise(
-        F.struct(F.lit(1).alias("s"), F.xxhash64(*cols).alias("v"))
-    )
-
-
 def too_long_condition(limits: dict[str, int] = WIDTH_LIMITS) -> Column:
     """True when any text value is longer (in code points) than its width."""
     return reduce(
@@ -92,8 +80,9 @@ def classify_rows(typed: DataFrame, strict: bool = False) -> DataFrame:
     the first three share an id; all of them are rejected). ``strict`` adds
     missing_merchant, null_field, negative_amount and invalid_count.
 
-    The conflict count is a window partitioned by ``cluster_key`` (the typed id);
-    ids are line ids, so these partitions hold a few rows.
+    Ids shared by two or more rows are found with a grouped count (partial counts
+    combine before the shuffle) and joined back; adaptive execution broadcasts
+    that table when it is small and splits a hot id's partition when it is not.
     """
     early = (
         F.when(F.col("raw_id").isNull(), F.lit("null_id"))
@@ -101,35 +90,31 @@ def classify_rows(typed: DataFrame, strict: bool = False) -> DataFrame:
         .when(too_long_condition(), F.lit("too_long"))
     )
     staged = typed.withColumn("_early", early)
-    if CLUSTER not in typed.columns:
-        business = [c for c in typed.columns if c not in ("bad_type",)]
-        staged = staged.withColumn(CLUSTER, cluster_key(F.col("interchange_id"), business))
-    reached = F.col("_early").isNull()
-    counted = staged.withColumn(
-        "_same_id", F.count_if(reached).over(Window.partitionBy(CLUSTER))
+    reached = staged.where(F.col("_early").isNull())
+    shared = (
+        reached.groupBy(F.col("interchange_id").alias("_id"))
+        .agg(F.count(F.lit(1)).alias("_same_id"))
+        .where(F.col("_same_id") > 1)
+    )
+    counted = staged.join(
+        shared, F.col("_early").isNull() & (F.col("interchange_id") == F.col("_id")), "left"
     )
     reason = F.when(F.col("_early").isNotNull(), F.col("_early")).when(
         F.col("_same_id") > 1, F.lit("id_conflict")
     )
     for name, condition in _row_rules(strict):
         reason = reason.when(condition, F.lit(name))
-    out_cols = [c for c in typed.columns if c not in ("bad_type", CLUSTER)]
+    out_cols = [c for c in typed.columns if c != "bad_type"]
     return counted.select(*out_cols, reason.alias("reject_reason"))
 
 
 def prepare_feed(feed: DataFrame, strict: bool = False) -> DataFrame:
     """Trim, drop copies, type the id and label every row: the whole cleaning flow.
 
-    Copies of a row share its id, so one shuffle clustered by the typed id (rows
-    without one are spread by a hash of the whole row) serves both the copy
-    removal and the id-conflict count; the plan has a single exchange.
+    Copies are removed by a hash aggregate with map-side combining, so even one
+    row copied into a third of the feed is reduced before the shuffle.
     """
-    trimmed = trim_columns(feed).select(*BUSINESS_COLUMNS)
-    clustered = trimmed.withColumn(
-        CLUSTER, cluster_key(typed_id("interchange_id"), BUSINESS_COLUMNS)
-    ).repartition(CLUSTER)
-    distinct = clustered.select(CLUSTER, *BUSINESS_COLUMNS).distinct()
-    return classify_rows(conform_types(distinct), strict)
+    return classify_rows(conform_types(drop_duplicate_rows(trim_columns(feed))), strict)
 
 
 def accepted(labelled: DataFrame) -> DataFrame:

@@ -79,16 +79,28 @@ def non_positive(df: DataFrame, col: str = "transaction_count") -> DataFrame:
     return df.where(non_positive_condition(col)).select(*BUSINESS_COLUMNS)
 
 
+# Surplus copy numbers of one row are generated in chunks of this many, each
+# chunk in its own task, so a row copied millions of times is spread out.
+COPY_CHUNK = 1_000_000
+
+
 def duplicate_rows(df: DataFrame, cols: list[str] = BUSINESS_COLUMNS) -> DataFrame:
     """Surplus copies of rows equal in all ``cols``: n copies give rows rn = 2..n.
 
-    Copies are counted with a hash aggregate and the surplus numbers are
-    generated from the count, so a hot row never becomes one huge window sort.
+    Copies are counted with a hash aggregate (map-side combined) and the surplus
+    numbers are generated from the count: first one row per chunk of numbers,
+    redistributed, then the numbers of each chunk.
     """
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return counted.select(
-        *cols, F.explode(F.sequence(F.lit(2), F.col("_n").cast("int"))).alias("rn")
-    )
+    n = F.col("_n")
+    chunks = counted.select(
+        *cols,
+        n,
+        F.explode(F.sequence(F.lit(0), F.floor((n - 2) / COPY_CHUNK))).alias("_chunk"),
+    ).repartition(F.xxhash64(*cols, "_chunk"))
+    start = (F.col("_chunk") * COPY_CHUNK + 2).cast("int")
+    stop = F.least(start + COPY_CHUNK - 1, n.cast("int"))
+    return chunks.select(*cols, F.explode(F.sequence(start, stop)).alias("rn"))
 
 
 def check_counts(df: DataFrame, cols: list[str] = BUSINESS_COLUMNS) -> DataFrame:

@@ -154,3 +154,10 @@ def test_rank_within_groups_equals_a_partitioned_rank(spark, parts):
     want = df.withColumn("r", F.rank().over(w).cast("int"))
     assert sorted(map(tuple, got.select("g", "name", "r").collect()), key=lambda t: (t[0] or "", t[0] is None, t[1])) == \
         sorted(map(tuple, want.select("g", "name", "r").collect()), key=lambda t: (t[0] or "", t[0] is None, t[1]))
+
+
+def test_surplus_copies_are_numbered_across_chunks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "COPY_CHUNK", 3)
+    df = feed_rows(spark, [("1", "Shop", D("1.00"), D("0.01"), 1)] * 8 + [("2", "Shop", D("1.00"), D("0.01"), 1)] * 2)
+    got = sorted((r["interchange_id"], r["rn"]) for r in quality.duplicate_rows(df).collect())
+    assert got == [("1", k) for k in range(2, 9)] + [("2", 2)]
