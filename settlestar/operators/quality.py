@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlestar.functions.money import money_sum
@@ -212,17 +212,19 @@ def resends(trimmed: DataFrame, cols: list[str] = BUSINESS_COLUMNS) -> DataFrame
     """Per file: rows, versions first seen in it, versions resent from earlier files, copies.
 
     A version is first seen in the earliest file (received_at, then batch_id) that
-    holds it. Versions are reduced to one row per (version, file) before the
-    window, and the window is partitioned by the version, so it spreads over all
-    distinct versions.
+    holds it. Rows are reduced to one per (version, file), the first file of each
+    version comes from a grouped minimum, and the two are joined on the version.
     """
     per_file = trimmed.groupBy(*cols, "batch_id").agg(
         F.count(F.lit(1)).alias("_n"), F.max("received_at").alias("_at")
     )
-    version = Window.partitionBy(*cols)
-    first = F.min(F.struct(F.col("_at"), F.col("batch_id"))).over(version)
-    marked = per_file.withColumn(
-        "_new", (first["_at"] == F.col("_at")) & (first["batch_id"] == F.col("batch_id"))
+    first = per_file.groupBy(*[F.col(c).alias(f"_v_{c}") for c in cols]).agg(
+        F.min(F.struct(F.col("_at"), F.col("batch_id"))).alias("_first")
+    )
+    same_version = [per_file[c].eqNullSafe(first[f"_v_{c}"]) for c in cols]
+    marked = per_file.join(first, same_version, "inner").withColumn(
+        "_new",
+        (F.col("_first._at") == F.col("_at")) & (F.col("_first.batch_id") == F.col("batch_id")),
     )
     return marked.groupBy("batch_id").agg(
         F.max("_at").alias("received_at"),
