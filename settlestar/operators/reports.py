@@ -384,3 +384,53 @@ def performance_by(star: Star, dimension: str) -> DataFrame:
     """Volume, revenue, transactions, rate and revenue rank per member of ``dimension``:
     'card', 'acquirer', 'category' or 'quarter'."""
     return PERFORMANCE[dimension](star)
+
+
+def acquirer_month_share(star: Star) -> DataFrame:
+    """Each acquirer network group's share of the month's settlement volume, in basis points."""
+    fact = star.fact_interchange.where(
+        F.col("acquirer_key").isNotNull() & F.col("date_key").isNotNull()
+    )
+    per_key = _sums(fact, ["acquirer_key", "date_key"])
+    named = per_key.join(star.dim_acquirer, "acquirer_key", "inner").join(
+        star.dim_date.select("date_key", "year", "month"), "date_key", "inner"
+    )
+    monthly = _resum(named, ["acquirer_network_group", "year", "month"])
+    # One row per calendar month: a table bounded by the months the data spans.
+    totals = monthly.groupBy("year", "month").agg(money_sum("_volume").alias("month_volume"))
+    return (
+        monthly.join(F.broadcast(totals), ["year", "month"], "inner")
+        .withColumn("volume", F.col("_volume"))
+        .withColumn("share_bps", exact_bps("volume", "month_volume"))
+        .select("acquirer_network_group", "year", "month", "volume", "month_volume", "share_bps")
+    )
+
+
+def top_rank_months(ranked: DataFrame, top: int = 10) -> DataFrame:
+    """Per merchant key: months ranked in the top ``top`` by revenue, and the longest run
+    of consecutive calendar months in it (gaps and islands over the month index)."""
+    in_top = ranked.where(F.col("revenue_rank") <= top).withColumn("_m", month_index())
+    order = Window.partitionBy("merchant_key").orderBy("_m")
+    islands = in_top.withColumn("_island", F.col("_m") - F.row_number().over(order))
+    runs = islands.groupBy("merchant_key", "merchant_name", "_island").agg(
+        F.count(F.lit(1)).alias("_len"),
+        F.min("_m").alias("_start"),
+    )
+    return runs.groupBy("merchant_key", "merchant_name").agg(
+        F.sum("_len").cast("int").alias("top_months"),
+        F.max("_len").cast("int").alias("longest_run"),
+        F.min_by(
+            F.struct(
+                (F.floor(F.col("_start") / 12)).cast("int").alias("y"),
+                (F.col("_start") % 12 + 1).cast("int").alias("m"),
+            ),
+            F.struct(F.lit(0) - F.col("_len"), F.col("_start")),
+        ).alias("_first_longest"),
+    ).select(
+        "merchant_key",
+        "merchant_name",
+        "top_months",
+        "longest_run",
+        F.col("_first_longest.y").alias("longest_run_start_year"),
+        F.col("_first_longest.m").alias("longest_run_start_month"),
+    )

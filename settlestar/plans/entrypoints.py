@@ -352,3 +352,11 @@ def settlement_version_history(spark: SparkSession, tables_dir: str) -> DataFram
 
 def correction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.correction_audit(feed(spark, tables_dir))
+
+
+def acquirer_month_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.acquirer_month_share(star(spark, tables_dir))
+
+
+def merchant_top10_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_rank_months(reports.monthly_rank(star(spark, tables_dir)))

@@ -759,6 +759,38 @@ LEFT JOIN c1 ON nullif(a.usage_type, '') IS NOT DISTINCT FROM c1.usage_type
             AND (nullif(a.usage_type, '') IS NOT NULL OR nullif(a.product_type, '') IS NOT NULL)"""
 )
 
+ACQUIRER_MONTH_SHARE = (
+    STAR_CTES
+    + f""",
+am AS (
+  SELECT q.acquirer_network_group, d.year, d.month, CAST(sum(f.settlement_amount) AS {M28}) AS volume
+  FROM fact_interchange f JOIN dim_acquirer q ON f.acquirer_key = q.acquirer_key
+  JOIN dim_date d ON f.date_key = d.date_key GROUP BY 1, 2, 3
+),
+av AS (SELECT *, CAST(sum(volume) OVER (PARTITION BY year, month) AS {M28}) AS month_volume FROM am)
+SELECT acquirer_network_group, year, month, volume, month_volume,
+       {bps("volume", "month_volume")} AS share_bps
+FROM av"""
+)
+
+MERCHANT_TOP10_MONTHS = (
+    STAR_CTES
+    + MONTHLY_CTE
+    + """,
+t AS (SELECT merchant_key, merchant_name, year * 12 + month - 1 AS m FROM ranked WHERE revenue_rank <= 10),
+i AS (SELECT *, m - row_number() OVER (PARTITION BY merchant_key ORDER BY m) AS island FROM t),
+r AS (SELECT merchant_key, merchant_name, island, count(*) AS len, min(m) AS start FROM i GROUP BY 1, 2, 3),
+best AS (
+  SELECT merchant_key, merchant_name, CAST(sum(len) AS INTEGER) AS top_months,
+         CAST(max(len) AS INTEGER) AS longest_run, arg_min(start, (-len, start)) AS s
+  FROM r GROUP BY 1, 2
+)
+SELECT merchant_key, merchant_name, top_months, longest_run,
+       CAST(s // 12 AS INTEGER) AS longest_run_start_year,
+       CAST(s % 12 + 1 AS INTEGER) AS longest_run_start_month
+FROM best"""
+)
+
 # Query name -> reference SQL, for the queries whose result the SQL states exactly.
 BY_QUERY = {
     "scan_staging": SCAN_STAGING,
@@ -819,4 +851,6 @@ BY_QUERY = {
     "upsert_feed_corrections": UPSERT_FEED_CORRECTIONS,
     "settlement_version_history": SETTLEMENT_VERSION_HISTORY,
     "correction_audit": CORRECTION_AUDIT,
+    "acquirer_month_share": ACQUIRER_MONTH_SHARE,
+    "merchant_top10_months": MERCHANT_TOP10_MONTHS,
 }
