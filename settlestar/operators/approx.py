@@ -57,13 +57,11 @@ def heavy_merchants(star: Star, min_share: float = 0.01) -> DataFrame:
     per_key = fact.groupBy("merchant_key").agg(F.count(F.lit(1)).alias("_n"))
     named = per_key.join(star.dim_merchant, "merchant_key", "inner")
     per_name = named.groupBy("merchant_name").agg(F.sum("_n").alias("_n"))
-    # One row: the joined fact row count. Joining a single row adds no pairs.
-    total = named.agg(F.sum("_n").alias("_total"))
-    share = F.col("_n") / F.col("_total")
-    return (
-        per_name.crossJoin(F.broadcast(total))
-        .where(share >= min_share)
-        .select("merchant_name", share.cast("double").alias("est_share"))
+    # The joined fact row count, as a scalar subquery over the per-key counts.
+    total = named.agg(F.sum("_n")).scalar()
+    share = F.col("_n") / total
+    return per_name.where(share >= min_share).select(
+        "merchant_name", share.cast("double").alias("est_share")
     )
 
 

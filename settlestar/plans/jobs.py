@@ -142,32 +142,30 @@ def incremental_load(
 
 def reconcile(feed: DataFrame, labelled: DataFrame, fact: DataFrame) -> DataFrame:
     """One row from raw feed rows to fact rows by removal cause, with money totals."""
-    raw = feed.agg(F.count(F.lit(1)).alias("raw_rows"))
-    reasons = labelled.agg(
-        F.count(F.lit(1)).alias("_distinct"),
-        *[F.count_if(F.col("reject_reason") == r).alias(r) for r in cleaning.BASE_RULES],
-        F.sum(F.when(F.col("reject_reason").isNull(), F.col("settlement_amount")))
-        .cast("decimal(28,2)")
-        .alias("accepted_settlement"),
-        F.sum(F.when(F.col("reject_reason").isNull(), F.col("interchange_revenue")))
-        .cast("decimal(28,2)")
-        .alias("accepted_revenue"),
-    )
-    facts = fact.agg(
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.sum("settlement_amount").cast("decimal(28,2)").alias("fact_settlement"),
-        F.sum("interchange_revenue").cast("decimal(28,2)").alias("fact_revenue"),
-    )
-    # Three one-row aggregates side by side: each join pairs one row with one row.
-    return raw.crossJoin(reasons).crossJoin(facts).select(
-        "raw_rows",
-        (F.col("raw_rows") - F.col("_distinct")).alias("copies_removed"),
-        *cleaning.BASE_RULES,
-        "fact_rows",
-        "accepted_settlement",
-        "fact_settlement",
-        "accepted_revenue",
-        "fact_revenue",
+    accepted = F.col("reject_reason").isNull()
+    raw_rows = feed.agg(F.count(F.lit(1))).scalar()
+    distinct_rows = labelled.agg(F.count(F.lit(1))).scalar()
+    reasons = [
+        labelled.agg(F.count_if(F.col("reject_reason") == r)).scalar().alias(r)
+        for r in cleaning.BASE_RULES
+    ]
+    money = {
+        "fact_rows": fact.agg(F.count(F.lit(1))).scalar(),
+        "accepted_settlement": labelled.agg(
+            F.sum(F.when(accepted, F.col("settlement_amount"))).cast("decimal(28,2)")
+        ).scalar(),
+        "fact_settlement": fact.agg(F.sum("settlement_amount").cast("decimal(28,2)")).scalar(),
+        "accepted_revenue": labelled.agg(
+            F.sum(F.when(accepted, F.col("interchange_revenue"))).cast("decimal(28,2)")
+        ).scalar(),
+        "fact_revenue": fact.agg(F.sum("interchange_revenue").cast("decimal(28,2)")).scalar(),
+    }
+    # One row of scalar subqueries; Spark runs each aggregate once.
+    return feed.sparkSession.range(1).select(
+        raw_rows.alias("raw_rows"),
+        (raw_rows - distinct_rows).alias("copies_removed"),
+        *reasons,
+        *[c.alias(n) for n, c in money.items()],
     )
 
 
