@@ -21,8 +21,13 @@ from settlestar.sources.feed import read_feed, read_prior_dimension, table_path
 _LOADS: dict[tuple[str, str], tuple[str, dict[str, DataFrame], Star]] = {}
 
 
-def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_feed(spark, table_path(tables_dir, "settlement_feed"))
+def feed(spark: SparkSession, tables_dir: str, verify: bool = False) -> DataFrame:
+    """The raw feed with its declared schema.
+
+    Checking every file's footer against that schema is a job of its own over
+    all files; the scan and the load jobs do it, the reports rely on them.
+    """
+    return read_feed(spark, table_path(tables_dir, "settlement_feed"), verify=verify)
 
 
 def loaded(spark: SparkSession, tables_dir: str) -> tuple[str, dict[str, DataFrame], Star]:
@@ -54,8 +59,8 @@ def _prior(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def scan_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored feed row with the declared schema."""
-    return feed(spark, tables_dir)
+    """Every stored feed row with the declared schema; fails on a file that differs."""
+    return feed(spark, tables_dir, verify=True)
 
 
 def dq_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,7 +38,12 @@ def check_stored_schema(spark: SparkSession, path: str, declared: T.StructType)
     ``mergeSchema`` makes Spark read every file footer (in a distributed job when
     there are many files), so one odd file is enough to fail the check.
     """
-    stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except Exception as err:
+        if "CANNOT_MERGE" not in str(err) and "merging schemas" not in str(err):
+            raise
+        raise SchemaMismatch(f"{path}: files disagree on column types") from err
     want, got = _field_map(declared), _field_map(stored)
     if want != got:
         missing = sorted(set(want) - set(got))

@@ -161,3 +161,15 @@ def test_surplus_copies_are_numbered_across_chunks(spark, monkeypatch):
     df = feed_rows(spark, [("1", "Shop", D("1.00"), D("0.01"), 1)] * 8 + [("2", "Shop", D("1.00"), D("0.01"), 1)] * 2)
     got = sorted((r["interchange_id"], r["rn"]) for r in quality.duplicate_rows(df).collect())
     assert got == [("1", k) for k in range(2, 9)] + [("2", 2)]
+
+
+def test_scan_fails_on_a_file_with_other_types(spark, tmp_path):
+    from settlestar.sources.feed import SchemaMismatch, read_feed
+
+    good = feed_rows(spark, [("1", "Shop", D("1.00"), D("0.01"), 1)])
+    folder = str(tmp_path / "settlement_feed.parquet")
+    good.write.parquet(folder)
+    good.withColumn("transaction_count", F.col("transaction_count").cast("string")).write.mode(
+        "append").parquet(folder)
+    with pytest.raises(SchemaMismatch):
+        read_feed(spark, folder)
