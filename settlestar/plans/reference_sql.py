@@ -791,6 +791,24 @@ SELECT merchant_key, merchant_name, top_months, longest_run,
 FROM best"""
 )
 
+NIGHTLY_SETTLEMENT_RUN = (
+    STAR_CTES
+    + MERCHANT_TOTALS_CTE
+    + MONTHLY_CTE
+    + """
+SELECT 'quarantine' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM labelled
+  WHERE reject_reason IS NOT NULL
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'dim_merchant', count(*) FROM dim_merchant
+UNION ALL SELECT 'dim_card', count(*) FROM dim_card
+UNION ALL SELECT 'dim_acquirer', count(*) FROM dim_acquirer
+UNION ALL SELECT 'dim_category', count(*) FROM dim_category
+UNION ALL SELECT 'fact_interchange', count(*) FROM fact_interchange
+UNION ALL SELECT 'monthly_rank', count(*) FROM ranked
+UNION ALL SELECT 'merchant_rank', count(*) FROM merchant_totals
+UNION ALL SELECT 'reconciliation', 1"""
+)
+
 # Query name -> reference SQL, for the queries whose result the SQL states exactly.
 BY_QUERY = {
     "scan_staging": SCAN_STAGING,
@@ -853,4 +871,5 @@ BY_QUERY = {
     "correction_audit": CORRECTION_AUDIT,
     "acquirer_month_share": ACQUIRER_MONTH_SHARE,
     "merchant_top10_months": MERCHANT_TOP10_MONTHS,
+    "nightly_settlement_run": NIGHTLY_SETTLEMENT_RUN,
 }
