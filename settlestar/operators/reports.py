@@ -434,3 +434,85 @@ def top_rank_months(ranked: DataFrame, top: int = 10) -> DataFrame:
         F.col("_first_longest.y").alias("longest_run_start_year"),
         F.col("_first_longest.m").alias("longest_run_start_month"),
     )
+
+
+def acquirer_rate_drift(star: Star) -> DataFrame:
+    """Per acquirer network group, product type and month: the interchange rate in basis
+    points beside the rate of the previous calendar month, and the change between them.
+
+    Lines are summed per acquirer, category and day key before any name is joined; the
+    month-over-month step is a window over one row per group and month.
+    """
+    fact = star.fact_interchange.where(
+        F.col("acquirer_key").isNotNull()
+        & F.col("category_key").isNotNull()
+        & F.col("date_key").isNotNull()
+    )
+    per_key = _sums(fact, ["acquirer_key", "category_key", "date_key"])
+    named = (
+        per_key.join(star.dim_acquirer, "acquirer_key", "inner")
+        .join(star.dim_category.select("category_key", "product_type"), "category_key", "inner")
+        .join(star.dim_date.select("date_key", "year", "month"), "date_key", "inner")
+    )
+    monthly = _resum(named, ["acquirer_network_group", "product_type", "year", "month"])
+    rated = monthly.withColumn("rate_bps", exact_bps("_revenue", "_volume"))
+    prev = (
+        Window.partitionBy("acquirer_network_group", "product_type")
+        .orderBy(month_index())
+        .rangeBetween(-1, -1)
+    )
+    return rated.select(
+        "acquirer_network_group",
+        "product_type",
+        "year",
+        "month",
+        F.col("_volume").alias("volume"),
+        F.col("_revenue").alias("revenue"),
+        "rate_bps",
+        F.max("rate_bps").over(prev).alias("prev_rate_bps"),
+    ).withColumn("rate_change_bps", F.col("rate_bps") - F.col("prev_rate_bps"))
+
+
+def card_dormancy(star: Star, min_gap_days: int = 90) -> DataFrame:
+    """Card and merchant pairs with a quiet spell of ``min_gap_days`` days or more between
+    two days with settled lines: the number of such spells, the longest one (the latest
+    if several are equally long) with the days it began and ended, and the pair's
+    latest day with a line.
+
+    Lines are first reduced to the distinct days each pair was active (a partial
+    aggregate keyed by pair and day, so one busy pair spreads over many tasks); the
+    gaps are then a window over those days, at most one row per pair and calendar day.
+    """
+    fact = star.fact_interchange.where(
+        F.col("card_key").isNotNull()
+        & F.col("merchant_key").isNotNull()
+        & F.col("date_key").isNotNull()
+    )
+    days = fact.select("card_key", "merchant_key", "date_key").distinct().join(
+        star.dim_date.select("date_key", "full_date"), "date_key", "inner"
+    )
+    order = Window.partitionBy("card_key", "merchant_key").orderBy("full_date")
+    gaps = days.withColumn("_before", F.lag("full_date").over(order)).withColumn(
+        "_gap", F.datediff("full_date", "_before")
+    )
+    spell = F.struct("_before", "full_date")
+    per_pair = gaps.groupBy("card_key", "merchant_key").agg(
+        F.count_if(F.col("_gap") >= min_gap_days).cast("int").alias("quiet_spells"),
+        F.max("_gap").cast("int").alias("longest_gap_days"),
+        F.max_by(spell, F.struct("_gap", "full_date")).alias("_longest"),
+        F.max("full_date").alias("last_line_date"),
+    )
+    return (
+        per_pair.where(F.col("longest_gap_days") >= min_gap_days)
+        .join(star.dim_merchant, "merchant_key", "inner")
+        .join(star.dim_card, "card_key", "inner")
+        .select(
+            "merchant_name",
+            "card_number",
+            "quiet_spells",
+            "longest_gap_days",
+            F.col("_longest._before").alias("quiet_from"),
+            F.col("_longest.full_date").alias("active_again"),
+            "last_line_date",
+        )
+    )

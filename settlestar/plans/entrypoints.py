@@ -365,3 +365,11 @@ def acquirer_month_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merchant_top10_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_rank_months(reports.monthly_rank(star(spark, tables_dir)))
+
+
+def acquirer_rate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.acquirer_rate_drift(star(spark, tables_dir))
+
+
+def card_dormancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.card_dormancy(star(spark, tables_dir))

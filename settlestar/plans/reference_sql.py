@@ -791,6 +791,54 @@ SELECT merchant_key, merchant_name, top_months, longest_run,
 FROM best"""
 )
 
+ACQUIRER_RATE_DRIFT = (
+    STAR_CTES
+    + f""",
+ap AS (
+  SELECT q.acquirer_network_group, g.product_type, d.year, d.month,
+         CAST(sum(f.settlement_amount) AS {M28}) AS volume,
+         CAST(sum(f.interchange_revenue) AS {M28}) AS revenue
+  FROM fact_interchange f JOIN dim_acquirer q ON f.acquirer_key = q.acquirer_key
+  JOIN dim_category g ON f.category_key = g.category_key
+  JOIN dim_date d ON f.date_key = d.date_key GROUP BY 1, 2, 3, 4
+),
+rated AS (SELECT *, {bps("revenue", "volume")} AS rate_bps FROM ap)
+SELECT r.acquirer_network_group, r.product_type, r.year, r.month, r.volume, r.revenue,
+       r.rate_bps, p.rate_bps AS prev_rate_bps, r.rate_bps - p.rate_bps AS rate_change_bps
+FROM rated r LEFT JOIN rated p
+  ON r.acquirer_network_group = p.acquirer_network_group
+ AND r.product_type IS NOT DISTINCT FROM p.product_type
+ AND p.year * 12 + p.month = r.year * 12 + r.month - 1"""
+)
+
+CARD_DORMANCY = (
+    STAR_CTES
+    + """,
+days AS (
+  SELECT DISTINCT f.card_key, f.merchant_key, d.full_date
+  FROM fact_interchange f JOIN dim_date d ON f.date_key = d.date_key
+  WHERE f.card_key IS NOT NULL AND f.merchant_key IS NOT NULL
+),
+gaps AS (
+  SELECT *, lag(full_date) OVER (PARTITION BY card_key, merchant_key ORDER BY full_date) AS before,
+         full_date - lag(full_date) OVER (PARTITION BY card_key, merchant_key ORDER BY full_date) AS gap
+  FROM days
+),
+card_pairs AS (
+  SELECT card_key, merchant_key, CAST(count(*) FILTER (WHERE gap >= 90) AS INTEGER) AS quiet_spells,
+         CAST(max(gap) AS INTEGER) AS longest_gap_days,
+         arg_max(before, (gap, full_date)) FILTER (WHERE gap IS NOT NULL) AS quiet_from,
+         arg_max(full_date, (gap, full_date)) FILTER (WHERE gap IS NOT NULL) AS active_again,
+         max(full_date) AS last_line_date
+  FROM gaps GROUP BY 1, 2
+)
+SELECT m.merchant_name, c.card_number, p.quiet_spells, p.longest_gap_days, p.quiet_from,
+       p.active_again, p.last_line_date
+FROM card_pairs p JOIN dim_merchant m ON p.merchant_key = m.merchant_key
+JOIN dim_card c ON p.card_key = c.card_key
+WHERE p.longest_gap_days >= 90"""
+)
+
 NIGHTLY_SETTLEMENT_RUN = (
     STAR_CTES
     + MERCHANT_TOTALS_CTE
@@ -871,5 +919,7 @@ BY_QUERY = {
     "correction_audit": CORRECTION_AUDIT,
     "acquirer_month_share": ACQUIRER_MONTH_SHARE,
     "merchant_top10_months": MERCHANT_TOP10_MONTHS,
+    "acquirer_rate_drift": ACQUIRER_RATE_DRIFT,
+    "card_dormancy": CARD_DORMANCY,
     "nightly_settlement_run": NIGHTLY_SETTLEMENT_RUN,
 }
