@@ -173,3 +173,36 @@ def test_scan_fails_on_a_file_with_other_types(spark, tmp_path):
         "append").parquet(folder)
     with pytest.raises(SchemaMismatch):
         read_feed(spark, folder)
+
+
+def test_dormancy_counts_spells_of_ninety_days_and_keeps_the_latest_longest(spark):
+    def day(s):
+        return dt.date.fromisoformat(s)
+
+    # (card key, merchant key, day); repeated lines on one day make no gap.
+    lines = [
+        (1, 1, "2023-01-01"), (1, 1, "2023-04-01"), (1, 1, "2023-06-29"),  # gaps 90 and 89
+        (2, 1, "2023-01-01"), (2, 1, "2023-01-01"), (2, 1, "2023-04-11"), (2, 1, "2023-07-20"),  # 100 twice
+        (2, 2, "2023-01-01"),  # one day only
+        (3, 2, "2023-01-01"), (3, 2, "2023-03-31"),  # gap 89
+        (None, 2, "2022-01-01"), (3, None, "2022-01-01"),  # no card or no merchant
+    ]
+    days = sorted({d for _, _, d in lines})
+    dim_date = spark.createDataFrame(
+        [(int(d.replace("-", "")), day(d)) for d in days], "date_key int, full_date date")
+    fact = spark.createDataFrame(
+        [(i, int(d.replace("-", "")), m, c, None, None, D("1.00"), D("0.01"), 1)
+         for i, (c, m, d) in enumerate(lines)],
+        "interchange_id bigint, date_key int, merchant_key bigint, card_key bigint, acquirer_key bigint, "
+        "category_key bigint, settlement_amount decimal(18,2), interchange_revenue decimal(18,2), transaction_count int")
+    empty = spark.createDataFrame([], "k bigint")
+    star = Star(
+        dim_date=dim_date,
+        dim_merchant=spark.createDataFrame([(1, "A"), (2, "B")], "merchant_key bigint, merchant_name string"),
+        dim_card=spark.createDataFrame([(1, "c1"), (2, "c2"), (3, "c3")], "card_key bigint, card_number string"),
+        dim_acquirer=empty, dim_category=empty, fact_interchange=fact)
+    got = {(r["merchant_name"], r["card_number"]): tuple(r)[2:] for r in reports.card_dormancy(star).collect()}
+    assert got == {
+        ("A", "c1"): (1, 90, day("2023-01-01"), day("2023-04-01"), day("2023-06-29")),
+        ("A", "c2"): (2, 100, day("2023-04-11"), day("2023-07-20"), day("2023-07-20")),
+    }
