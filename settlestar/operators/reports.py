@@ -516,3 +516,39 @@ def card_dormancy(star: Star, min_gap_days: int = 90) -> DataFrame:
             "last_line_date",
         )
     )
+
+
+def acquirer_merchant_concentration(star: Star) -> DataFrame:
+    """Per acquirer network group and month: merchants served, their volume, and the
+    merchant with most volume (ties to the smallest name, NULL volumes last) with its
+    share of that volume in basis points, to show how much an acquirer rests on one
+    merchant."""
+    fact = star.fact_interchange.where(
+        F.col("acquirer_key").isNotNull()
+        & F.col("merchant_key").isNotNull()
+        & F.col("date_key").isNotNull()
+    )
+    per_key = _sums(fact, ["acquirer_key", "merchant_key", "date_key"])
+    named = (
+        per_key.join(star.dim_acquirer, "acquirer_key", "inner")
+        .join(star.dim_merchant, "merchant_key", "inner")
+        .join(star.dim_date.select("date_key", "year", "month"), "date_key", "inner")
+    )
+    monthly = _resum(named, ["acquirer_network_group", "merchant_name", "year", "month"])
+    biggest_first = F.struct(
+        F.col("_volume").isNull(), F.lit(0) - F.col("_volume"), F.col("merchant_name")
+    )
+    per_acquirer = monthly.groupBy("acquirer_network_group", "year", "month").agg(
+        F.count(F.lit(1)).alias("merchants"),
+        money_sum("_volume").alias("volume"),
+        F.min_by(F.struct("merchant_name", "_volume"), biggest_first).alias("_top"),
+    )
+    return per_acquirer.select(
+        "acquirer_network_group",
+        "year",
+        "month",
+        "merchants",
+        "volume",
+        F.col("_top.merchant_name").alias("top_merchant"),
+        F.col("_top._volume").alias("top_merchant_volume"),
+    ).withColumn("top_share_bps", exact_bps("top_merchant_volume", "volume"))

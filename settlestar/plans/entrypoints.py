@@ -373,3 +373,7 @@ def acquirer_rate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_dormancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.card_dormancy(star(spark, tables_dir))
+
+
+def acquirer_merchant_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.acquirer_merchant_concentration(star(spark, tables_dir))

@@ -839,6 +839,27 @@ JOIN dim_card c ON p.card_key = c.card_key
 WHERE p.longest_gap_days >= 90"""
 )
 
+ACQUIRER_MERCHANT_CONCENTRATION = (
+    STAR_CTES
+    + f""",
+am AS (
+  SELECT q.acquirer_network_group, m.merchant_name, d.year, d.month,
+         CAST(sum(f.settlement_amount) AS {M28}) AS volume
+  FROM fact_interchange f JOIN dim_acquirer q ON f.acquirer_key = q.acquirer_key
+  JOIN dim_merchant m ON f.merchant_key = m.merchant_key
+  JOIN dim_date d ON f.date_key = d.date_key GROUP BY 1, 2, 3, 4
+),
+per_acquirer AS (
+  SELECT acquirer_network_group, year, month, count(*) AS merchants,
+         CAST(sum(volume) AS {M28}) AS volume,
+         arg_min({{'n': merchant_name, 'v': volume}}, (volume IS NULL, -volume, merchant_name)) AS top
+  FROM am GROUP BY 1, 2, 3
+)
+SELECT acquirer_network_group, year, month, merchants, volume, top.n AS top_merchant,
+       top.v AS top_merchant_volume, {bps("top.v", "volume")} AS top_share_bps
+FROM per_acquirer"""
+)
+
 NIGHTLY_SETTLEMENT_RUN = (
     STAR_CTES
     + MERCHANT_TOTALS_CTE
@@ -921,5 +942,6 @@ BY_QUERY = {
     "merchant_top10_months": MERCHANT_TOP10_MONTHS,
     "acquirer_rate_drift": ACQUIRER_RATE_DRIFT,
     "card_dormancy": CARD_DORMANCY,
+    "acquirer_merchant_concentration": ACQUIRER_MERCHANT_CONCENTRATION,
     "nightly_settlement_run": NIGHTLY_SETTLEMENT_RUN,
 }
