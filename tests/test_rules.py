@@ -206,3 +206,28 @@ def test_dormancy_counts_spells_of_ninety_days_and_keeps_the_latest_longest(spar
         ("A", "c1"): (1, 90, day("2023-01-01"), day("2023-04-01"), day("2023-06-29")),
         ("A", "c2"): (2, 100, day("2023-04-11"), day("2023-07-20"), day("2023-07-20")),
     }
+
+
+def test_concentration_breaks_ties_by_name_and_puts_null_volume_last(spark):
+    # (merchant key, acquirer key, amount); all lines fall on one day.
+    lines = [
+        (2, 1, "30.00"), (1, 1, "10.00"), (1, 1, "20.00"), (3, 1, "-10.00"),  # B and A tie at 30
+        (3, 2, None), (2, 2, "-5.00"),  # a NULL volume never wins; a refund can
+    ]
+    fact = spark.createDataFrame(
+        [(i, 20230105, m, None, a, None, None if v is None else D(v), D("0.01"), 1)
+         for i, (m, a, v) in enumerate(lines)],
+        "interchange_id bigint, date_key int, merchant_key bigint, card_key bigint, acquirer_key bigint, "
+        "category_key bigint, settlement_amount decimal(18,2), interchange_revenue decimal(18,2), transaction_count int")
+    empty = spark.createDataFrame([], "k bigint")
+    star = Star(
+        dim_date=spark.createDataFrame([(20230105, 2023, 1)], "date_key int, year int, month int"),
+        dim_merchant=spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "merchant_key bigint, merchant_name string"),
+        dim_card=empty,
+        dim_acquirer=spark.createDataFrame([(1, "Net 1"), (2, "Net 2")], "acquirer_key bigint, acquirer_network_group string"),
+        dim_category=empty, fact_interchange=fact)
+    got = {r["acquirer_network_group"]: tuple(r)[3:] for r in reports.acquirer_merchant_concentration(star).collect()}
+    assert got == {
+        "Net 1": (3, D("50.00"), "A", D("30.00"), 6000),
+        "Net 2": (2, D("-5.00"), "B", D("-5.00"), 10000),
+    }
