@@ -208,6 +208,29 @@ def late_arrivals(df: DataFrame, late_after: int = 3, very_late_after: int = 30)
     )
 
 
+def acquirer_receipt_lag(df: DataFrame, late_after: int = 3, very_late_after: int = 30) -> DataFrame:
+    """Per acquirer network group (outer spaces trimmed), to find which sender is slow:
+    dated rows split into disjoint lag bands (received on or before the reporting day,
+    within ``late_after`` days, late up to ``very_late_after`` days, very late), the
+    largest lag, and the money of all rows later than ``late_after`` days."""
+    lagged = df.where(F.col("reporting_date").isNotNull()).select(
+        trim_spaces("acquirer_network_group").alias("acquirer_network_group"),
+        lag_days().alias("lag_days"),
+        "settlement_amount",
+    )
+    lag = F.col("lag_days")
+    late = lag > late_after
+    return lagged.groupBy("acquirer_network_group").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(lag <= 0).alias("same_day_rows"),
+        F.count_if((lag > 0) & (lag <= late_after)).alias("on_time_rows"),
+        F.count_if(late & (lag <= very_late_after)).alias("late_rows"),
+        F.count_if(lag > very_late_after).alias("very_late_rows"),
+        F.max("lag_days").alias("max_lag_days"),
+        money_sum(F.when(late, F.col("settlement_amount"))).alias("late_settlement"),
+    )
+
+
 def resends(trimmed: DataFrame, cols: list[str] = BUSINESS_COLUMNS) -> DataFrame:
     """Per file: rows, versions first seen in it, versions resent from earlier files, copies.
 

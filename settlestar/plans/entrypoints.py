@@ -107,6 +107,10 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_arrivals(feed(spark, tables_dir))
 
 
+def acquirer_receipt_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.acquirer_receipt_lag(feed(spark, tables_dir))
+
+
 def resend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.resends(cleaning.trim_columns(feed(spark, tables_dir)))
 

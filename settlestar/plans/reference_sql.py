@@ -572,6 +572,22 @@ SELECT CAST(year(reporting_date) AS INTEGER) AS year, CAST(month(reporting_date)
 FROM l GROUP BY 1, 2
 """
 
+ACQUIRER_RECEIPT_LAG = f"""
+WITH l AS (
+  SELECT trim(acquirer_network_group, ' ') AS acquirer_network_group, settlement_amount,
+         CAST(CAST(timezone('UTC', received_at) AS DATE) - reporting_date AS INTEGER) AS lag_days
+  FROM settlement_feed WHERE reporting_date IS NOT NULL
+)
+SELECT acquirer_network_group, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(CASE WHEN lag_days <= 0 THEN 1 END) AS BIGINT) AS same_day_rows,
+       CAST(count(CASE WHEN lag_days > 0 AND lag_days <= 3 THEN 1 END) AS BIGINT) AS on_time_rows,
+       CAST(count(CASE WHEN lag_days > 3 AND lag_days <= 30 THEN 1 END) AS BIGINT) AS late_rows,
+       CAST(count(CASE WHEN lag_days > 30 THEN 1 END) AS BIGINT) AS very_late_rows,
+       CAST(max(lag_days) AS INTEGER) AS max_lag_days,
+       CAST(sum(CASE WHEN lag_days > 3 THEN settlement_amount END) AS {M28}) AS late_settlement
+FROM l GROUP BY 1
+"""
+
 RESEND_REPORT = (
     "WITH "
     + TRIMMED_CTE
@@ -943,5 +959,6 @@ BY_QUERY = {
     "acquirer_rate_drift": ACQUIRER_RATE_DRIFT,
     "card_dormancy": CARD_DORMANCY,
     "acquirer_merchant_concentration": ACQUIRER_MERCHANT_CONCENTRATION,
+    "acquirer_receipt_lag": ACQUIRER_RECEIPT_LAG,
     "nightly_settlement_run": NIGHTLY_SETTLEMENT_RUN,
 }
