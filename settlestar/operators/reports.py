@@ -552,3 +552,49 @@ def acquirer_merchant_concentration(star: Star) -> DataFrame:
         F.col("_top.merchant_name").alias("top_merchant"),
         F.col("_top._volume").alias("top_merchant_volume"),
     ).withColumn("top_share_bps", exact_bps("top_merchant_volume", "volume"))
+
+
+def acquirer_switchers(star: Star) -> DataFrame:
+    """Merchants whose main acquirer network group (most volume in the month; ties to the
+    smallest name, NULL volumes last) differs from the one of the previous calendar month,
+    with both groups and their volumes.
+
+    One row per merchant name, acquirer group and month is reduced to one row per
+    merchant and month before the month-over-month window, so the window holds at
+    most one row per merchant and calendar month.
+    """
+    fact = star.fact_interchange.where(
+        F.col("acquirer_key").isNotNull()
+        & F.col("merchant_key").isNotNull()
+        & F.col("date_key").isNotNull()
+    )
+    per_key = _sums(fact, ["merchant_key", "acquirer_key", "date_key"])
+    named = (
+        per_key.join(star.dim_acquirer, "acquirer_key", "inner")
+        .join(star.dim_merchant, "merchant_key", "inner")
+        .join(star.dim_date.select("date_key", "year", "month"), "date_key", "inner")
+    )
+    monthly = _resum(named, ["merchant_name", "acquirer_network_group", "year", "month"])
+    biggest_first = F.struct(
+        F.col("_volume").isNull(), F.lit(0) - F.col("_volume"), F.col("acquirer_network_group")
+    )
+    main = monthly.groupBy("merchant_name", "year", "month").agg(
+        F.min_by(F.struct("acquirer_network_group", "_volume"), biggest_first).alias("_main")
+    )
+    prev = Window.partitionBy("merchant_name").orderBy(month_index()).rangeBetween(-1, -1)
+    return (
+        main.withColumn("_prev", F.max("_main").over(prev))
+        .where(
+            F.col("_prev").isNotNull()
+            & (F.col("_prev.acquirer_network_group") != F.col("_main.acquirer_network_group"))
+        )
+        .select(
+            "merchant_name",
+            "year",
+            "month",
+            F.col("_prev.acquirer_network_group").alias("prev_acquirer"),
+            F.col("_prev._volume").alias("prev_volume"),
+            F.col("_main.acquirer_network_group").alias("acquirer"),
+            F.col("_main._volume").alias("volume"),
+        )
+    )

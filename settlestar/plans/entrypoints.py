@@ -381,3 +381,7 @@ def card_dormancy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def acquirer_merchant_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.acquirer_merchant_concentration(star(spark, tables_dir))
+
+
+def acquirer_switchers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.acquirer_switchers(star(spark, tables_dir))

@@ -876,6 +876,28 @@ SELECT acquirer_network_group, year, month, merchants, volume, top.n AS top_merc
 FROM per_acquirer"""
 )
 
+ACQUIRER_SWITCHERS = (
+    STAR_CTES
+    + f""",
+ma AS (
+  SELECT m.merchant_name, q.acquirer_network_group, d.year, d.month,
+         CAST(sum(f.settlement_amount) AS {M28}) AS volume
+  FROM fact_interchange f JOIN dim_acquirer q ON f.acquirer_key = q.acquirer_key
+  JOIN dim_merchant m ON f.merchant_key = m.merchant_key
+  JOIN dim_date d ON f.date_key = d.date_key GROUP BY 1, 2, 3, 4
+),
+main AS (
+  SELECT merchant_name, year, month, year * 12 + month - 1 AS mi,
+         arg_min({{'a': acquirer_network_group, 'v': volume}},
+                 (volume IS NULL, -volume, acquirer_network_group)) AS top
+  FROM ma GROUP BY 1, 2, 3
+)
+SELECT c.merchant_name, c.year, c.month, p.top.a AS prev_acquirer, p.top.v AS prev_volume,
+       c.top.a AS acquirer, c.top.v AS volume
+FROM main c JOIN main p ON c.merchant_name = p.merchant_name AND p.mi = c.mi - 1
+WHERE p.top.a <> c.top.a"""
+)
+
 NIGHTLY_SETTLEMENT_RUN = (
     STAR_CTES
     + MERCHANT_TOTALS_CTE
@@ -960,5 +982,6 @@ BY_QUERY = {
     "card_dormancy": CARD_DORMANCY,
     "acquirer_merchant_concentration": ACQUIRER_MERCHANT_CONCENTRATION,
     "acquirer_receipt_lag": ACQUIRER_RECEIPT_LAG,
+    "acquirer_switchers": ACQUIRER_SWITCHERS,
     "nightly_settlement_run": NIGHTLY_SETTLEMENT_RUN,
 }
