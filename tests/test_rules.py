@@ -231,3 +231,32 @@ def test_concentration_breaks_ties_by_name_and_puts_null_volume_last(spark):
         "Net 1": (3, D("50.00"), "A", D("30.00"), 6000),
         "Net 2": (2, D("-5.00"), "B", D("-5.00"), 10000),
     }
+
+
+def test_switchers_compare_with_the_calendar_month_before_only(spark):
+    # (merchant key, acquirer key, yyyymmdd, amount)
+    lines = [
+        (1, 1, 20230105, "10.00"), (1, 2, 20230105, "5.00"),  # January: Net 1
+        (1, 1, 20230205, "5.00"), (1, 2, 20230205, "5.00"),  # February: tie, Net 1 by name
+        (1, 2, 20230405, "9.00"),  # April: Net 2, but March is missing
+        (1, 1, 20230505, "1.00"), (1, 2, 20230505, None),  # May: Net 1, NULL volume loses
+        (2, 2, 20230105, "3.00"), (2, 1, 20230205, "3.00"),  # B moves from Net 2 to Net 1
+    ]
+    fact = spark.createDataFrame(
+        [(i, d, m, None, a, None, None if v is None else D(v), D("0.01"), 1)
+         for i, (m, a, d, v) in enumerate(lines)],
+        "interchange_id bigint, date_key int, merchant_key bigint, card_key bigint, acquirer_key bigint, "
+        "category_key bigint, settlement_amount decimal(18,2), interchange_revenue decimal(18,2), transaction_count int")
+    empty = spark.createDataFrame([], "k bigint")
+    star = Star(
+        dim_date=spark.createDataFrame(
+            [(d, 2023, d // 100 % 100) for d in {line[2] for line in lines}], "date_key int, year int, month int"),
+        dim_merchant=spark.createDataFrame([(1, "A"), (2, "B")], "merchant_key bigint, merchant_name string"),
+        dim_card=empty,
+        dim_acquirer=spark.createDataFrame([(1, "Net 1"), (2, "Net 2")], "acquirer_key bigint, acquirer_network_group string"),
+        dim_category=empty, fact_interchange=fact)
+    got = sorted(tuple(r) for r in reports.acquirer_switchers(star).collect())
+    assert got == [
+        ("A", 2023, 5, "Net 2", D("9.00"), "Net 1", D("1.00")),
+        ("B", 2023, 2, "Net 2", D("3.00"), "Net 1", D("3.00")),
+    ]
