@@ -598,3 +598,33 @@ def acquirer_switchers(star: Star) -> DataFrame:
             F.col("_main._volume").alias("volume"),
         )
     )
+
+
+def merchant_product_mix(star: Star) -> DataFrame:
+    """Per merchant name, month and product type: volume and its share of the merchant's
+    month in basis points, to see card-mix shifts that move a merchant's blended rate.
+
+    The month total is a window over one merchant and month, which holds one row per
+    product type seen in it.
+    """
+    fact = star.fact_interchange.where(
+        F.col("merchant_key").isNotNull()
+        & F.col("category_key").isNotNull()
+        & F.col("date_key").isNotNull()
+    )
+    per_key = _sums(fact, ["merchant_key", "category_key", "date_key"])
+    named = (
+        per_key.join(star.dim_merchant, "merchant_key", "inner")
+        .join(star.dim_category.select("category_key", "product_type"), "category_key", "inner")
+        .join(star.dim_date.select("date_key", "year", "month"), "date_key", "inner")
+    )
+    mix = _resum(named, ["merchant_name", "year", "month", "product_type"])
+    merchant_month = Window.partitionBy("merchant_name", "year", "month")
+    return mix.select(
+        "merchant_name",
+        "year",
+        "month",
+        "product_type",
+        F.col("_volume").alias("volume"),
+        F.sum("_volume").over(merchant_month).cast(MONEY_SUM).alias("merchant_volume"),
+    ).withColumn("share_bps", exact_bps("volume", "merchant_volume"))

@@ -385,3 +385,7 @@ def acquirer_merchant_concentration(spark: SparkSession, tables_dir: str) -> Dat
 
 def acquirer_switchers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.acquirer_switchers(star(spark, tables_dir))
+
+
+def merchant_product_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.merchant_product_mix(star(spark, tables_dir))

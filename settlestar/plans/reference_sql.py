@@ -898,6 +898,25 @@ FROM main c JOIN main p ON c.merchant_name = p.merchant_name AND p.mi = c.mi - 1
 WHERE p.top.a <> c.top.a"""
 )
 
+MERCHANT_PRODUCT_MIX = (
+    STAR_CTES
+    + f""",
+mp AS (
+  SELECT m.merchant_name, d.year, d.month, g.product_type,
+         CAST(sum(f.settlement_amount) AS {M28}) AS volume
+  FROM fact_interchange f JOIN dim_merchant m ON f.merchant_key = m.merchant_key
+  JOIN dim_category g ON f.category_key = g.category_key
+  JOIN dim_date d ON f.date_key = d.date_key GROUP BY 1, 2, 3, 4
+),
+mv AS (
+  SELECT *, CAST(sum(volume) OVER (PARTITION BY merchant_name, year, month) AS {M28}) AS merchant_volume
+  FROM mp
+)
+SELECT merchant_name, year, month, product_type, volume, merchant_volume,
+       {bps("volume", "merchant_volume")} AS share_bps
+FROM mv"""
+)
+
 NIGHTLY_SETTLEMENT_RUN = (
     STAR_CTES
     + MERCHANT_TOTALS_CTE
@@ -983,5 +1002,6 @@ BY_QUERY = {
     "acquirer_merchant_concentration": ACQUIRER_MERCHANT_CONCENTRATION,
     "acquirer_receipt_lag": ACQUIRER_RECEIPT_LAG,
     "acquirer_switchers": ACQUIRER_SWITCHERS,
+    "merchant_product_mix": MERCHANT_PRODUCT_MIX,
     "nightly_settlement_run": NIGHTLY_SETTLEMENT_RUN,
 }
