@@ -30,7 +30,7 @@ from settlestar.plans.storage import pin
 DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID = "urn:record:"
-_RUN = 1 << 26
+_RUN = 1 << 24
 """Records are dealt to readers in stretches of about so many bytes."""
 
 
@@ -204,5 +204,7 @@ def read_archives(archives: DataFrame, columns: list[str] | None = None) -> Data
     """
     columns = columns or list(_READ)
     places = archives.select("archive").repartition("archive").mapInArrow(_locate, "archive string, start long, length long")
-    dealt = places.repartition("archive", F.floor(F.col("start") / _RUN)).sortWithinPartitions("archive", "start")
+    # Places are a few bytes each; a given number keeps Spark from joining partitions by that size.
+    readers = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = places.repartition(readers, "archive", F.floor(F.col("start") / _RUN)).sortWithinPartitions("archive", "start")
     return dealt.mapInArrow(_fetch(columns), ", ".join(f"{c} {_READ[c]}" for c in columns))
