@@ -2,7 +2,8 @@
 
 Addresses that a rule fits take its verdict. For the others, trust spreads from
 allowed hosts along the links, and distrust from blocked hosts against them,
-both as personalised PageRank over the host graph.
+both as personalised PageRank over the host graph. A subdomain and the host
+right above it count as linked both ways, as one owner runs them.
 """
 
 from __future__ import annotations
@@ -89,8 +90,12 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", html_c
     named = pages.select(F.col(id_col), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
     ruled = named.withColumn("_rule", _first_fitting(rules, "host", "path"))
     links = pages.select(host_of(F.col(url_col)).alias("source"), F.explode(F.array_distinct(F.regexp_extract_all(F.col(html_col), F.lit(_LINK), F.lit(1)))).alias("target"))
-    links = links.select("source", F.translate("target", _UPPER, _LOWER).alias("target")).where("source != target AND source != ''")
-    links = pin(links.distinct())
+    links = links.select("source", F.translate("target", _UPPER, _LOWER).alias("target"))
+    hosts = pin(named.select("host").distinct())
+    above = hosts.select(F.col("host").alias("source"), F.regexp_replace("host", r"^[^.]*\.", "").alias("target"))
+    above = above.join(hosts.select(F.col("host").alias("target")), "target", "left_semi").select("source", "target")
+    links = links.union(above).union(above.select("target", "source"))
+    links = pin(links.where("source != target AND source != '' AND target != ''").distinct())
     both = links.select(F.lit("trust").alias("kind"), "source", "target").union(
         links.select(F.lit("distrust"), F.col("target"), F.col("source"))
     )
