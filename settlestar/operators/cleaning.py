@@ -16,7 +16,7 @@ from settlestar.operators.quality import negative_amount_condition
 from settlestar.schema import BUSINESS_COLUMNS, TEXT_COLUMNS, WIDTH_LIMITS
 
 # Signed decimal digits only; anything else ('TX-12', '12.0', '1 2', '') is not an id.
-ID_PATTERN = r"^[+-]?[0-9]+$"
+ID_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Load rules in the order they are applied; the first that matches is the reason.
 BASE_RULES = ["null_id", "bad_type", "too_long", "id_conflict"]
@@ -81,8 +81,9 @@ def classify_rows(typed: DataFrame, strict: bool = False) -> DataFrame:
     missing_merchant, null_field, negative_amount and invalid_count.
 
     Ids shared by two or more rows are found with a grouped count (partial counts
-    combine before the shuffle) and joined back; adaptive execution broadcasts
-    that table when it is small and splits a hot id's partition when it is not.
+    combine before the shuffle) and joined back. Rows that an earlier rule rejects
+    match nothing; they join on a hash of their content, so that many of them
+    spread over all tasks instead of meeting in the one for NULL.
     """
     early = (
         F.when(F.col("raw_id").isNull(), F.lit("null_id"))
@@ -96,9 +97,9 @@ def classify_rows(typed: DataFrame, strict: bool = False) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("_same_id"))
         .where(F.col("_same_id") > 1)
     )
-    counted = staged.join(
-        shared, F.col("_early").isNull() & (F.col("interchange_id") == F.col("_id")), "left"
-    )
+    spread = F.xxhash64(*BUSINESS_COLUMNS[1:], "raw_id")
+    keyed = staged.withColumn("_key", F.when(F.col("_early").isNull(), F.col("interchange_id")).otherwise(spread))
+    counted = keyed.join(shared, F.col("_early").isNull() & (F.col("_key") == F.col("_id")), "left")
     reason = F.when(F.col("_early").isNotNull(), F.col("_early")).when(
         F.col("_same_id") > 1, F.lit("id_conflict")
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlestar.functions.money import exact_bps, money_sum, percent_text
+from settlestar.functions.money import exact_bps, money_sum, percent_text, rate_band, ratio_order
 from settlestar.operators.keys import global_rank, rank_within
 from settlestar.schema import Star
 
@@ -61,13 +61,11 @@ def top_merchants(star: Star, n: int = 10, offset: int = 0) -> DataFrame:
 def interchange_rate(star: Star) -> DataFrame:
     """Revenue, volume and the rate as a percent string per merchant name, highest rate first.
 
-    The rate is exact: whole basis points from integer arithmetic, and the sort key
-    is the ratio of the two sums at ten decimal places.
+    Both the rate shown and the order are exact, from integer arithmetic on the sums.
     """
     totals = merchant_totals(star)
-    ratio = F.try_divide(F.col("_revenue"), F.col("_volume"))
     return (
-        totals.withColumn("_ratio", F.when(F.col("_volume") != 0, ratio))
+        totals.withColumn("_ratio", ratio_order("_revenue", "_volume"))
         .orderBy(F.col("_ratio").desc_nulls_last(), F.col("merchant_name").asc())
         .select(
             "merchant_name",
@@ -363,8 +361,7 @@ def line_rate_bands(star: Star, width_bps: int = 25) -> DataFrame:
     """Lines and volume per product type and band of per-line rate, ``width_bps`` wide."""
     fact = star.fact_interchange.where(F.col("category_key").isNotNull())
     lines = fact.join(star.dim_category.select("category_key", "product_type"), "category_key", "inner")
-    bps = exact_bps("interchange_revenue", "settlement_amount")
-    band = (F.floor(bps / F.lit(width_bps)) * width_bps).cast("bigint")
+    band = rate_band("interchange_revenue", "settlement_amount", width_bps)
     return (
         lines.withColumn("band_start_bps", band)
         .groupBy("product_type", "band_start_bps")

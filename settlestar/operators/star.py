@@ -96,17 +96,30 @@ def build_dimensions(rows: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def lookup_keys(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Replace natural keys by dimension keys; one row out per row in.
+NATURAL_KEYS = {
+    "dim_merchant": ["merchant_name"],
+    "dim_card": ["card_number"],
+    "dim_acquirer": ["acquirer_network_group"],
+    "dim_category": ["usage_type", "product_type"],
+}
+
 
-    A natural key held by several dimension rows (possible only in dimensions
-    extended from an earlier load) maps to the smallest key, so the join never
-    multiplies fact rows.
+def smallest_keys(name: str, dim: DataFrame) -> DataFrame:
+    """Each natural key of a dimension once, with its smallest key.
+
+    Dimensions extended from an earlier load may hold a name under several keys.
     """
+    key = PRIMARY_KEYS[name]
+    return dim.groupBy(*NATURAL_KEYS[name]).agg(F.min(key).alias(key))
 
-    def single(dim: DataFrame, natural: list[str], key: str) -> DataFrame:
-        return dim.groupBy(*natural).agg(F.min(key).alias(key))
 
+def lookup_keys(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Replace natural keys by dimension keys; one row out per row in.
+
+    ``dims`` must hold each natural key once (see ``smallest_keys``). They are joined
+    as they are stored, so adaptive execution can split the rows of a hot merchant
+    or card when a dimension is too large to broadcast.
+    """
     staged = rows.select(
         "interchange_id",
         date_key("reporting_date").alias("date_key"),
@@ -119,10 +132,9 @@ def lookup_keys(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
         "interchange_revenue",
         "transaction_count",
     )
-    merchant = single(dims["dim_merchant"], ["merchant_name"], "merchant_key")
-    card = single(dims["dim_card"], ["card_number"], "card_key")
-    acquirer = single(dims["dim_acquirer"], ["acquirer_network_group"], "acquirer_key")
-    category = single(dims["dim_category"], ["usage_type", "product_type"], "category_key")
+    merchant, card, acquirer, category = (
+        dims[name].select(*natural, PRIMARY_KEYS[name]) for name, natural in NATURAL_KEYS.items()
+    )
     out = (
         staged.join(merchant, staged["_merchant"] == merchant["merchant_name"], "left")
         .join(card, staged["_card"] == card["card_number"], "left")

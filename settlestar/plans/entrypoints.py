@@ -4,7 +4,8 @@
 ``settlement_feed`` and the dimensions of an earlier load (``merchant_keys``,
 ``acquirer_keys``, ``category_keys``). Reports that read the star use the star
 the load job builds from the feed; within one Spark application it is built once
-per feed and then read from storage, as a scheduled load followed by reports is.
+for each state of the feed's files and then read from storage, as a scheduled load
+followed by reports is.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from settlestar.plans.storage import new_run_dir, scratch_root
 from settlestar.schema import BUSINESS_COLUMNS, FACT_COLUMNS, TYPED_COLUMNS, Star
 from settlestar.sources.feed import read_feed, read_prior_dimension, table_path
 
-_LOADS: dict[tuple[str, str], tuple[str, dict[str, DataFrame], Star]] = {}
+_LOADS: dict[tuple, tuple[str, dict[str, DataFrame], Star]] = {}
 
 
 def feed(spark: SparkSession, tables_dir: str, verify: bool = False) -> DataFrame:
@@ -31,12 +32,15 @@ def feed(spark: SparkSession, tables_dir: str, verify: bool = False) -> DataFram
 
 
 def loaded(spark: SparkSession, tables_dir: str) -> tuple[str, dict[str, DataFrame], Star]:
-    """Validation outputs and stored star for the feed in ``tables_dir`` (built once per app)."""
-    key = (spark.sparkContext.applicationId, tables_dir)
+    """Validation outputs and stored star for the feed in ``tables_dir``.
+
+    They are built anew when a file of the feed was added, removed or rewritten.
+    """
+    path = table_path(tables_dir, "settlement_feed")
+    files = spark.read.format("binaryFile").load(path).select(F.xxhash64("path", "modificationTime", "length").alias("file"))
+    key = (spark.sparkContext.applicationId, tables_dir, *files.agg(F.count("file"), F.bit_xor("file")).first())
     if key not in _LOADS:
-        _LOADS[key] = jobs.run_load(
-            spark, table_path(tables_dir, "settlement_feed"), scratch_root(spark, "load")
-        )
+        _LOADS[key] = jobs.run_load(spark, path, scratch_root(spark, "load"))
     return _LOADS[key]
 
 
@@ -350,13 +354,15 @@ def approx_settlement_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def upsert_feed_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current state after merging all feed files, file by file, in receipt order."""
+    """Current state after merging all feed files."""
     root = scratch_root(spark, "current_state")
     return jobs.merge_feed_files(spark, table_path(tables_dir, "settlement_feed"), root)
 
 
 def settlement_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return versions.version_history(feed(spark, tables_dir))
+    """The stored history of all versions, after adding all feed files to it."""
+    root = scratch_root(spark, "history")
+    return jobs.extend_version_history(spark, table_path(tables_dir, "settlement_feed"), root)
 
 
 def correction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,15 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlestar.operators import cleaning, quality, reports, star as star_ops
+from settlestar.operators import cleaning, quality, reports, star as star_ops, versions
 from settlestar.plans.storage import (
     latest_published,
     mark_published,
     new_run_dir,
+    pin,
+    published_runs,
     read_table,
     write_table,
 )
-from settlestar.schema import FACT_COLUMNS, Star
+from settlestar.schema import FACT_COLUMNS, FACT_TYPES, Star
 from settlestar.sources.feed import read_feed
 
 DIMENSIONS = ["dim_date", "dim_merchant", "dim_card", "dim_acquirer", "dim_category"]
@@ -39,9 +41,10 @@ def validate_feed(spark: SparkSession, feed: DataFrame, run_dir: str) -> dict[st
     """
     labelled = cleaning.prepare_feed(feed)
     status = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
-    write_table(labelled.withColumn("status", status), f"{run_dir}/labelled", ["status"])
+    labelled = labelled.withColumn("status", status)
+    write_table(labelled, f"{run_dir}/labelled", ["status"])
     write_table(quality.check_counts(feed), f"{run_dir}/feed_checks")
-    stored = read_table(spark, f"{run_dir}/labelled")
+    stored = read_table(spark, f"{run_dir}/labelled", labelled.schema)
     return {
         "labelled": stored.drop("status"),
         "accepted": cleaning.accepted(stored.where(F.col("status") == "accepted").drop("status")),
@@ -61,7 +64,7 @@ def write_star(star: Star, run_dir: str) -> None:
 
 def read_star(spark: SparkSession, run_dir: str) -> Star:
     tables = {name: read_table(spark, f"{run_dir}/{name}") for name in DIMENSIONS}
-    fact = read_table(spark, f"{run_dir}/fact_interchange").select(*FACT_COLUMNS)
+    fact = read_table(spark, f"{run_dir}/fact_interchange", f"{FACT_TYPES}, year int").select(*FACT_COLUMNS)
     return Star(**tables, fact_interchange=fact)
 
 
@@ -133,6 +136,9 @@ def incremental_load(
     for name, dim in dims.items():
         write_table(dim, f"{run_dir}/{name}")
     stored = {name: read_table(spark, f"{run_dir}/{name}") for name in DIMENSIONS}
+    for name in ("dim_merchant", "dim_acquirer", "dim_category"):
+        write_table(star_ops.smallest_keys(name, stored[name]), f"{run_dir}/smallest_keys/{name}")
+        stored[name] = read_table(spark, f"{run_dir}/smallest_keys/{name}")
     fact = star_ops.build_fact(rows, stored).withColumn(
         "year", (F.col("date_key") / 10000).cast("int")
     )
@@ -212,6 +218,23 @@ def latest_star(spark: SparkSession, root: str) -> Star:
     return read_star(spark, latest_published(spark, root))
 
 
+def _feed_files(feed: DataFrame) -> DataFrame:
+    """The files of the feed, by name and number of rows."""
+    return feed.groupBy(F.coalesce("batch_id", F.lit("")).alias("file")).agg(F.count(F.lit(1)).alias("file_rows"))
+
+
+def _pending(feed: DataFrame, files: DataFrame, previous: str | None) -> DataFrame:
+    """Rows of files that the run in folder ``previous`` had not seen in full.
+
+    A file of which more rows have arrived since is pending again as a whole.
+    """
+    if not previous:
+        return feed
+    applied = read_table(feed.sparkSession, f"{previous}/applied_files")
+    new = files.join(applied, ["file", "file_rows"], "left_anti")
+    return feed.join(new, F.coalesce("batch_id", F.lit("")) == F.col("file"), "left_semi")
+
+
 def merge_feed_files(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
     """Merge feed files not yet applied into the current-state table under ``root``.
 
@@ -222,29 +245,52 @@ def merge_feed_files(spark: SparkSession, feed_path: str, root: str) -> DataFram
     files to a new folder and then publishes it; a merge stopped before
     publishing is simply redone from the last published state.
     """
-    from settlestar.operators import versions
-
-    all_files = read_feed(spark, feed_path)
-    previous = latest_published(spark, root)
+    feed = read_feed(spark, feed_path)
+    previous, files, run_dir = latest_published(spark, root), _feed_files(feed), new_run_dir(root, "merge")
+    pending = _pending(feed, files, previous)
     if previous:
-        candidates = read_table(spark, f"{previous}/candidates")
-        applied = read_table(spark, f"{previous}/applied_files")
+        merged = versions.merge_files(read_table(spark, f"{previous}/candidates"), pending)
     else:
-        candidates = None
-        applied = spark.createDataFrame([], "batch_id string")
-    pending_ids = all_files.select("batch_id").distinct().join(applied, "batch_id", "left_anti")
-    pending = all_files.join(pending_ids, "batch_id", "left_semi")
-    if candidates is None:
-        merged = versions.latest_candidates(versions.receipts(versions.typed_lines(pending)))
-    else:
-        merged = versions.merge_files(candidates, pending)
-    run_dir = new_run_dir(root, "merge")
+        merged = versions.latest_candidates(versions.receipts(versions.loadable_lines(pending)))
     write_table(merged, f"{run_dir}/candidates")
-    write_table(applied.unionByName(pending_ids), f"{run_dir}/applied_files")
+    write_table(files, f"{run_dir}/applied_files")
     mark_published(spark, root, run_dir, "merge")
     return versions.current_state(read_table(spark, f"{run_dir}/candidates"))
 
 
+def extend_version_history(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
+    """Add feed files not yet applied to the version history under ``root``.
+
+    Versions that have been replaced are written once, to the folder of the run
+    that saw their successor, and never again; only the current versions are
+    written anew. This relies on files arriving in the order of ``received_at``.
+    """
+    feed = read_feed(spark, feed_path)
+    previous, files, run_dir = latest_published(spark, root), _feed_files(feed), new_run_dir(root, "history")
+    pending = _pending(feed, files, previous)
+    if previous:
+        known = stored_history(spark, root)
+        changed = pin(versions.extend_history(known, pending))
+        closed = changed.join(known.where("NOT is_current"), ["interchange_id", "version_no"], "left_anti")
+        unchanged = read_table(spark, f"{previous}/current").join(changed, "interchange_id", "left_anti")
+        current = unchanged.unionByName(changed.where("is_current"))
+    else:
+        closed = pin(versions.version_history(pending))
+        current = closed.where("is_current")
+    write_table(closed.where("NOT is_current").select(current.columns), f"{run_dir}/closed")
+    write_table(current, f"{run_dir}/current")
+    write_table(files, f"{run_dir}/applied_files")
+    mark_published(spark, root, run_dir, "history")
+    return stored_history(spark, root)
+
+
+def stored_history(spark: SparkSession, root: str) -> DataFrame:
+    """All versions: those closed by any run, and the current ones of the last run."""
+    runs = [r["run"] for r in published_runs(spark, root).select("run").collect()]
+    current = read_table(spark, f"{latest_published(spark, root)}/current")
+    return spark.read.schema(current.schema).parquet(*(f"{run}/closed" for run in runs)).unionByName(current)
+
+
 def _months(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("reporting_date").isNotNull()).select(
         F.year("reporting_date").cast("int").alias("year"),
@@ -252,18 +298,16 @@ def _months(rows: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def touched_months(feed: DataFrame, new_files: DataFrame) -> DataFrame:
-    """Months whose ranking can change when ``new_files`` (batch ids) arrive.
+def touched_months(feed: DataFrame, pending: DataFrame) -> DataFrame:
+    """Months whose ranking can change when the ``pending`` rows of the feed arrive.
 
     Those are the months of the new rows, and the months of any row sharing a
-    trimmed id with a new row, since a correction or a conflicting copy can
+    typed id with a new row, since a correction or a conflicting copy can
     accept or reject an earlier row.
     """
-    trimmed = cleaning.trim_columns(feed)
-    new_rows = trimmed.join(new_files, "batch_id", "left_semi")
-    ids = new_rows.select("interchange_id").where(F.col("interchange_id").isNotNull()).distinct()
-    related = trimmed.join(ids, "interchange_id", "left_semi")
-    return _months(new_rows).unionByName(_months(related)).distinct()
+    ids = versions.typed_lines(pending).select("interchange_id").distinct()
+    related = versions.typed_lines(feed).join(ids, "interchange_id", "left_semi")
+    return _months(pending).unionByName(_months(related)).distinct()
 
 
 def refresh_monthly_rank(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
@@ -271,40 +315,46 @@ def refresh_monthly_rank(spark: SparkSession, feed_path: str, root: str) -> Data
 
     The star is rebuilt from the whole feed (so keys equal a full rebuild). If
     the merchant keys are unchanged since the last refresh, only months touched
-    by files not yet applied are rewritten, with dynamic partition overwrite;
-    otherwise every month is. The ranking is never read while it is written. The
-    refresh is published, with the files it applied, only after the write, so a
-    refresh stopped midway is redone in full by the next one.
+    by files not yet applied are written; otherwise every month is. They go to
+    the folder of this run, with a list of where each month now lies. A month
+    without rows is no longer listed. The list counts once the run is published,
+    so readers never see a month half written.
     """
     feed = read_feed(spark, feed_path)
     previous = latest_published(spark, root)
     run_dir, _, loaded = run_load(spark, feed_path, f"{root}/runs", publish=False)
-    files = feed.select("batch_id").distinct()
+    files = _feed_files(feed)
     write_table(files, f"{run_dir}/applied_files")
     ranking = reports.monthly_rank(loaded)
-    table = f"{root}/ranking"
-    rewrite_all = True
+    live = {tuple(r) for r in ranking.select("year", "month").distinct().collect()}
+    places: dict[tuple[int, int], str] = {}
     if previous:
         old_dim = read_table(spark, f"{previous}/dim_merchant")
-        rewrite_all = bool(
-            old_dim.exceptAll(loaded.dim_merchant).limit(1).count()
-            or loaded.dim_merchant.exceptAll(old_dim).limit(1).count()
-        )
-    if rewrite_all:
-        ranking.write.mode("overwrite").partitionBy("year", "month").parquet(table)
-    else:
-        applied = read_table(spark, f"{previous}/applied_files")
-        new_files = files.join(applied, "batch_id", "left_anti")
-        months = touched_months(feed, new_files)
-        changed = ranking.join(months, ["year", "month"], "left_semi")
-        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "year", "month"
-        ).parquet(table)
+        if old_dim.exceptAll(loaded.dim_merchant).isEmpty() and loaded.dim_merchant.exceptAll(old_dim).isEmpty():
+            touched = {tuple(r) for r in touched_months(feed, _pending(feed, files, previous)).collect()}
+            places = {m: run for m, run in _month_places(spark, previous).items() if m in live - touched}
+    changed = spark.createDataFrame(sorted(live - set(places)), "year int, month int")
+    # The months are also kept as columns, so that each month's folder can be read by itself.
+    foldered = ranking.join(F.broadcast(changed), ["year", "month"], "left_semi").withColumns(
+        {"of_year": F.col("year"), "of_month": F.col("month")}
+    )
+    write_table(foldered, f"{run_dir}/ranking", ["of_year", "of_month"])
+    places |= {m: run_dir for m in live - set(places)}
+    write_table(
+        spark.createDataFrame([(y, m, run) for (y, m), run in sorted(places.items())], "year int, month int, run string"),
+        f"{run_dir}/months",
+    )
     mark_published(spark, root, run_dir, "refresh")
     return stored_ranking(spark, root)
 
 
+def _month_places(spark: SparkSession, run_dir: str) -> dict[tuple[int, int], str]:
+    """The run that wrote each month; one row per calendar month."""
+    return {(r["year"], r["month"]): r["run"] for r in read_table(spark, f"{run_dir}/months").collect()}
+
+
 def stored_ranking(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, f"{root}/ranking").select(
-        "merchant_key", "merchant_name", "year", "month", "total_revenue", "revenue_rank"
-    )
+    places = _month_places(spark, latest_published(spark, root))
+    folders = [f"{run}/ranking/of_year={y}/of_month={m}" for (y, m), run in places.items()]
+    schema = "merchant_key long, merchant_name string, year int, month int, total_revenue decimal(28,2), revenue_rank int"
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -489,11 +489,16 @@ SELECT *, {bps("refund_amount", "sales_amount")} AS refund_bps FROM r"""
 
 RATE_BAND_HISTOGRAM = (
     STAR_CTES
-    + f"""
-SELECT g.product_type,
-       CAST(floor({bps("f.interchange_revenue", "f.settlement_amount")} / 25) * 25 AS BIGINT) AS band_start_bps,
-       CAST(count(*) AS BIGINT) AS lines, CAST(sum(f.settlement_amount) AS {M28}) AS volume
-FROM fact_interchange f JOIN dim_category g ON f.category_key = g.category_key
+    + f""",
+cents AS (
+  SELECT g.product_type, f.settlement_amount,
+         CAST(f.interchange_revenue * 100 AS HUGEINT) * 400 AS n, nullif(CAST(f.settlement_amount * 100 AS HUGEINT), 0) AS d
+  FROM fact_interchange f JOIN dim_category g ON f.category_key = g.category_key
+)
+SELECT product_type,
+       CAST(25 * (n // d - CASE WHEN n % d <> 0 AND (n < 0) <> (d < 0) THEN 1 ELSE 0 END) AS BIGINT) AS band_start_bps,
+       CAST(count(*) AS BIGINT) AS lines, CAST(sum(settlement_amount) AS {M28}) AS volume
+FROM cents
 GROUP BY 1, 2"""
 )
 
@@ -634,15 +639,15 @@ SELECT CAST((SELECT count(*) FROM settlement_feed) AS BIGINT) AS raw_rows,
        CAST((SELECT sum(interchange_revenue) FROM fact_interchange) AS {M28}) AS fact_revenue"""
 )
 
-LINES_CTE = (
+ALL_LINES_CTE = (
     "WITH "
     + TRIMMED_CTE
     + f""",
-lines AS (
-  SELECT {TYPED_ID} AS id, * EXCLUDE (interchange_id) FROM trimmed
-  WHERE {TYPED_ID} IS NOT NULL AND NOT {TOO_LONG}
+all_lines AS (
+  SELECT {TYPED_ID} AS id, * EXCLUDE (interchange_id) FROM trimmed WHERE {TYPED_ID} IS NOT NULL
 )"""
 )
+LINES_CTE = ALL_LINES_CTE + f", lines AS (SELECT * FROM all_lines WHERE NOT {TOO_LONG})"
 
 VCOLS = (
     "id, reporting_date, card_number, acquirer_network_group, merchant, usage_type, "
@@ -665,9 +670,9 @@ FROM counted WHERE k = 1"""
 )
 
 SETTLEMENT_VERSION_HISTORY = (
-    LINES_CTE
+    ALL_LINES_CTE
     + f""",
-v AS (SELECT {VCOLS}, min(received_at) AS valid_from FROM lines GROUP BY ALL),
+v AS (SELECT {VCOLS}, min(received_at) AS valid_from FROM all_lines GROUP BY ALL),
 o AS (
   SELECT *, CAST(row_number() OVER w AS INTEGER) AS version_no, lead(valid_from) OVER w AS valid_to
   FROM v WINDOW w AS (PARTITION BY id ORDER BY valid_from, reporting_date NULLS FIRST,
@@ -682,9 +687,9 @@ FROM o"""
 )
 
 CORRECTION_AUDIT = (
-    LINES_CTE
+    ALL_LINES_CTE
     + f""",
-v AS (SELECT {VCOLS}, min(received_at) AS first_at, max(received_at) AS last_at FROM lines GROUP BY ALL),
+v AS (SELECT {VCOLS}, min(received_at) AS first_at, max(received_at) AS last_at FROM all_lines GROUP BY ALL),
 a AS (
   SELECT id, count(*) AS versions, min(first_at) AS first_received, max(last_at) AS last_received,
          arg_max(struct_pack(v := settlement_amount),

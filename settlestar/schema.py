@@ -90,6 +90,11 @@ FACT_COLUMNS = [
     "transaction_count",
 ]
 
+FACT_TYPES = (
+    "interchange_id long, date_key int, merchant_key long, card_key long, acquirer_key long, category_key long, "
+    "settlement_amount decimal(18,2), interchange_revenue decimal(18,2), transaction_count int"
+)
+
 # Each star table and its primary key.
 PRIMARY_KEYS = {
     "dim_date": "date_key",

@@ -306,7 +306,7 @@ def current_state_batch(batch: DataFrame, epoch_id: int, state_dir: str) -> None
     daily totals get the difference between the old and new winning versions.
     """
     spark = batch.sparkSession
-    incoming = versions.receipts(versions.typed_lines(batch)).withColumn(
+    incoming = versions.receipts(versions.loadable_lines(batch)).withColumn(
         BUCKET, bucket_of("interchange_id")
     )
     touched = incoming.select("interchange_id", BUCKET).distinct()

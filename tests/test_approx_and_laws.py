@@ -67,7 +67,7 @@ def test_merging_files_one_by_one_equals_all_at_once(spark, small_tables):
     feed = read_feed(spark, table_path(small_tables, "settlement_feed"))
     files = sorted(r["batch_id"] for r in feed.select("batch_id").distinct().collect())
     halves = [files[: len(files) // 2], files[len(files) // 2:]]
-    state = versions.latest_candidates(versions.receipts(versions.typed_lines(
+    state = versions.latest_candidates(versions.receipts(versions.loadable_lines(
         feed.where(F.col("batch_id").isin(halves[1])))))
     state = versions.merge_files(state, feed.where(F.col("batch_id").isin(halves[0])))
     again = versions.merge_files(state, feed.where(F.col("batch_id").isin(halves[0])))
