@@ -20,7 +20,7 @@ ROUNDS = 20
 CHANGE = 1e-6
 """Ranks are final once their sum changes less than this in a round."""
 MARGIN = 0.0
-"""A host is blocked where its distrust exceeds its trust by more than this."""
+"""A host is blocked where the distrust sent to it exceeds the trust by more than this."""
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)\bhref\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
@@ -58,8 +58,9 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank of several kinds at once.
 
     ``edges`` has ``kind``, ``source``, ``target``, each pair once; ``seeds`` has
-    ``kind``, ``host`` and ``seed`` for every host. Returns ``kind``, ``host``, ``rank``.
-    A host without links to others passes nothing on.
+    ``kind``, ``host`` and ``seed`` for every host. Returns ``kind``, ``host`` and
+    ``received``, the part of the host's rank that came over links and not from its
+    own seed. A host without links to others passes nothing on.
     """
     degree = edges.groupBy("kind", "source").agg(F.count(F.lit(1)).alias("_n"))
     edges = pin(edges.join(degree, ["kind", "source"]).withColumn("_part", DAMPING / F.col("_n")))
@@ -67,7 +68,7 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     seeds = pin(seeds.join(F.broadcast(total), "kind").withColumn("_seed", F.when(F.col("_all") > 0, F.col("seed") / F.col("_all")).otherwise(0.0)).select("kind", "host", "_seed"))
     ranks = seeds.withColumn("rank", F.col("_seed"))
     if edges.isEmpty():
-        return ranks.drop("_seed")
+        return ranks.select("kind", "host", F.lit(0.0).alias("received"))
     for _ in range(ROUNDS):
         sent = edges.join(ranks.select("kind", F.col("host").alias("source"), "rank"), ["kind", "source"])
         got = sent.groupBy("kind", F.col("target").alias("host")).agg(F.sum(F.col("rank") * F.col("_part")).alias("_got"))
@@ -77,15 +78,16 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         ranks = then.select("kind", "host", "_seed", "rank")
         if change < CHANGE:
             break
-    return ranks.drop("_seed")
+    return ranks.select("kind", "host", (F.col("rank") - F.col("_seed") * (1 - DAMPING)).alias("received"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", html_col: str = "html", id_col: str = "page_id") -> DataFrame:
     """Return ``id_col``, ``host``, ``path``, ``rule`` and ``verdict`` for every page.
 
     ``rule`` is the longest one that fits, or null. Without one, a page is blocked
-    if the distrust of its host exceeds the trust in it; a host that no links tie to
-    a ruled one is allowed. Null addresses have an empty host and path.
+    if more distrust than trust reaches its host over links; a host that no links tie
+    to a ruled one is allowed. A rule for one section of a host is not held against
+    its other pages. Null addresses have an empty host and path.
     """
     named = pages.select(F.col(id_col), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
     ruled = named.withColumn("_rule", _first_fitting(rules, "host", "path"))
@@ -107,7 +109,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", html_c
     linked = links.select(F.explode(F.array("source", "target")).alias("host"), F.lit(0.0).alias("trust"), F.lit(0.0).alias("distrust"))
     hosts = counts.union(linked.distinct()).groupBy("host").agg(F.max("trust").alias("trust"), F.max("distrust").alias("distrust"))
     seeds = hosts.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "seed"))
-    signed = F.when(F.col("kind") == "distrust", F.col("rank")).otherwise(-F.col("rank"))
+    signed = F.when(F.col("kind") == "distrust", F.col("received")).otherwise(-F.col("received"))
     bad = pin(spread(both, seeds).groupBy("host").agg(F.sum(signed).alias("_balance")).where(F.col("_balance") > MARGIN).select("host", F.lit("block").alias("_spread")))
     judged = ruled.join(bad, "host", "left")
     verdict = F.coalesce(F.col("_rule.verdict"), F.col("_spread"), F.lit("allow"))

@@ -82,19 +82,21 @@ def test_the_best_branch_becomes_the_conversation(spark):
     assert chat.format_trees(messages.limit(0)).count() == 0
 
 
-RULES = [url_filter.Rule("block", "bad.example", "/"), url_filter.Rule("allow", "bad.example", "/ok/"), url_filter.Rule("allow", "good.example", "/")]
+RULES = [url_filter.Rule("block", "bad.example", "/"), url_filter.Rule("allow", "bad.example", "/ok/"), url_filter.Rule("allow", "good.example", "/"), url_filter.Rule("block", "part.example", "/ads/")]
 
 
 def test_addresses_follow_rules_or_links(spark):
     rows = [
         (1, "http://Bad.Example/x?y#z", ""), (2, "https://www.bad.example/ok/1", None), (3, "http://notbad.example", None), (4, None, "x"), (5, "no address", ""),
         (6, "http://good.example/", '<a href="http://friend.example/a">'), (7, "http://friend.example/", ""), (8, "http://spam.example/p", "<a href='//bad.example/x'>"), (8, "http://www.spam.example/", None),
+        (9, "http://part.example/ads/1", ""), (10, "http://part.example/news", ""),
     ]
     pages = spark.createDataFrame([(*r, "h") for r in rows], "page_id long, url string, html string, host string")
     got = sorted(tuple(r) for r in url_filter.judge_urls(pages, RULES).collect())
     assert [(i, rule, verdict) for i, _, _, rule, verdict in got] == [
         (1, "bad.example/", "block"), (2, "bad.example/ok/", "allow"), (3, None, "allow"), (4, None, "allow"), (5, None, "allow"),
         (6, "good.example/", "allow"), (7, None, "allow"), (8, None, "block"), (8, None, "block"),
+        (9, "part.example/ads/", "block"), (10, None, "allow"),
     ]
     assert got[0][1:3] == ("bad.example", "/x") and got[3][1:3] == ("", "")
     assert url_filter.judge_urls(pages.limit(0), RULES).count() == 0
