@@ -41,9 +41,10 @@ def _record(row: dict, date: str) -> bytes:
     revisit = row["refers_to"] is not None
     block = http if revisit else http + payload
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    named = row["record_id"] is not None
     head = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<{_ID}{quote(row['record_id'], safe='')}>",
+        "WARC-Record-ID": f"<{_ID}{quote(row['record_id'], safe='')}>" if named else f"<{uuid.uuid4().urn}>",
         "WARC-Date": date,
         "WARC-Target-URI": quote(row["uri"], safe="%/:?#[]@!$&'()*+,;=~") if row["uri"] else None,
         "WARC-Payload-Digest": f"sha1:{digest}",
@@ -84,7 +85,8 @@ def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:0
 
     ``records`` has ``record_id``, ``uri``, ``content_type``, ``payload`` (bytes; null
     is empty) and ``refers_to``, the id of the record with the same payload that this
-    one repeats, or null.
+    one repeats, or null. A record whose id is null gets a random one in the archive and
+    is read back with null.
     """
     spark, made = records.sparkSession, records.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
     made.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(made)
@@ -163,7 +165,7 @@ def parse_record(packed: bytes) -> dict:
     digest = base64.b32decode(head["warc-payload-digest"].removeprefix("sha1:"))
     if head["warc-type"] == "response" and hashlib.sha1(payload).digest() != digest:
         raise ValueError(f"payload of {head['warc-record-id']} is damaged")
-    name = lambda field: unquote(head[field][1:-1].removeprefix(_ID)) if field in head else None
+    name = lambda field: unquote(own[len(_ID) :]) if (own := head.get(field, "")[1:-1]).startswith(_ID) else None
     return {
         "record_id": name("warc-record-id"), "uri": head.get("warc-target-uri"), "record_type": head["warc-type"], "refers_to": name("warc-refers-to"),
         "payload_bytes": int(_headers(http)["content-length"]), "payload_digest": digest.hex(), "payload": payload,

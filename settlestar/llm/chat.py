@@ -96,7 +96,8 @@ def threads(conversations: DataFrame) -> DataFrame:
     """View conversations without branches as trees: each turn replies to the one before.
 
     Rows with equal or null turns are ordered by role and text; null turns come first.
+    Rows without a ``conv_id`` belong to no conversation and are left out.
     """
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    rows = conversations.select(F.col("conv_id").alias("tree"), F.row_number().over(order).alias("node"), "role", "text", F.lit(0.0).alias("score"))
+    rows = conversations.where("conv_id IS NOT NULL").select(F.col("conv_id").alias("tree"), F.row_number().over(order).alias("node"), "role", "text", F.lit(0.0).alias("score"))
     return pin(rows.withColumn("parent", F.col("node") - 1))

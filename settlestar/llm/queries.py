@@ -99,7 +99,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("url").alias("uri"),
         F.lit("text/html; charset=utf-8").alias("content_type"),
         "payload",
-        F.when(F.col("_whole") != F.col("page_id"), F.col("_whole").cast("string")).alias("refers_to"),
+        F.when(~F.col("_whole").eqNullSafe(F.col("page_id")), F.col("_whole").cast("string")).alias("refers_to"),
     )
     written = archives.write_archives(records, f"{root}/warc")
     read = archives.read_archives(written, ["record_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])

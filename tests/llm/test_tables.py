@@ -38,7 +38,7 @@ def test_mix_meets_its_targets_and_is_repeatable(spark):
 
 
 def test_archives_give_back_what_was_written(spark):
-    rows = [("1", "http://a.example/ü?x=1", b"<p>one</p>\r\n\r\ntwo", None), ("2", None, b"", None), ("3", "http://b.example/", None, None), ("4", "u", b"<p>one</p>\r\n\r\ntwo", "1"), ("5", "u", b"\x00" * 3_000_000, None)]
+    rows = [("1", "http://a.example/ü?x=1", b"<p>one</p>\r\n\r\ntwo", None), ("2", None, b"", None), ("3", "http://b.example/", None, None), ("4", "u", b"<p>one</p>\r\n\r\ntwo", "1"), ("5", "u", b"\x00" * 3_000_000, None), (None, "u", b"no id", None)]
     records = spark.createDataFrame(rows, "record_id string, uri string, payload binary, refers_to string").withColumn("content_type", F.lit("text/html"))
     written = archives.write_archives(records.repartition(2), f"{scratch_root(spark, 'archive-test')}/warc")
     got = {r["record_id"]: r for r in archives.read_archives(written).collect()}
