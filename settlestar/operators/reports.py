@@ -2,10 +2,11 @@
 
 Every report aggregates the fact by its surrogate key first (partial aggregation
 before the shuffle, one row per key after it), and only then joins the small
-aggregate to the dimension for names. Sums by name then merge keys that share a
-name. Ranks over all groups use ``keys.global_rank`` instead of a single-task
-window; ranks within a month are windows partitioned by month over one row per
-merchant and month.
+aggregate to the dimension for names. Monthly reports join the date dimension, one
+row per day, before that, so that they shuffle one row per key and month. Sums by
+name then merge keys that share a name. Ranks over all groups use
+``keys.global_rank`` instead of a single-task window; ranks within a month are
+windows partitioned by month over one row per merchant and month.
 """
 
 from __future__ import annotations
@@ -94,15 +95,9 @@ def month_index(year: str = "year", month: str = "month") -> Column:
 
 def merchant_month_revenue(star: Star) -> DataFrame:
     """Revenue per (merchant_key, year, month) over fact rows with a known merchant and date."""
-    fact = star.fact_interchange.where(
-        F.col("merchant_key").isNotNull() & F.col("date_key").isNotNull()
-    )
-    per_day = fact.groupBy("merchant_key", "date_key").agg(
-        money_sum("interchange_revenue").alias("_revenue")
-    )
-    dated = per_day.join(star.dim_date.select("date_key", "year", "month"), "date_key", "inner")
-    monthly = dated.groupBy("merchant_key", "year", "month").agg(
-        money_sum("_revenue").alias("total_revenue")
+    fact = dated_fact(star).where(F.col("merchant_key").isNotNull())
+    monthly = fact.groupBy("merchant_key", "year", "month").agg(
+        money_sum("interchange_revenue").alias("total_revenue")
     )
     return monthly.join(star.dim_merchant, "merchant_key", "inner")
 
@@ -138,15 +133,15 @@ def rank_change(ranked: DataFrame) -> DataFrame:
     ).withColumn("prev_rank", F.col("prev_rank").cast("int"))
 
 
-def revenue_trend(ranked: DataFrame) -> DataFrame:
+def revenue_trend(monthly: DataFrame) -> DataFrame:
     """Month-over-month revenue change and growth (basis points of |previous|) per merchant."""
-    with_prev = ranked.select(
+    with_prev = monthly.select(
         "merchant_key",
         "merchant_name",
         "year",
         "month",
         "total_revenue",
-        _previous_month(ranked, "total_revenue", "prev_revenue"),
+        _previous_month(monthly, "total_revenue", "prev_revenue"),
     )
     change = (F.col("total_revenue") - F.col("prev_revenue")).cast("decimal(29,2)")
     out = with_prev.withColumn("revenue_change", change).withColumn(
@@ -177,14 +172,14 @@ def top_movers(changes: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def year_to_date(ranked: DataFrame) -> DataFrame:
+def year_to_date(monthly: DataFrame) -> DataFrame:
     """Year-to-date revenue per merchant key at the end of each active month."""
     ytd = (
         Window.partitionBy("merchant_key", "year")
         .orderBy("month")
         .rangeBetween(Window.unboundedPreceding, 0)
     )
-    return ranked.select(
+    return monthly.select(
         "merchant_key",
         "merchant_name",
         "year",
@@ -285,13 +280,9 @@ def monthly_active(star: Star) -> DataFrame:
 
 def merchant_month_share(star: Star) -> DataFrame:
     """Each merchant name's share of the month's volume, in basis points."""
-    fact = star.fact_interchange.where(
-        F.col("merchant_key").isNotNull() & F.col("date_key").isNotNull()
-    )
-    per_key = _sums(fact, ["merchant_key", "date_key"])
-    named = per_key.join(star.dim_merchant, "merchant_key", "inner").join(
-        star.dim_date.select("date_key", "year", "month"), "date_key", "inner"
-    )
+    fact = dated_fact(star).where(F.col("merchant_key").isNotNull())
+    per_key = _sums(fact, ["merchant_key", "year", "month"])
+    named = per_key.join(star.dim_merchant, "merchant_key", "inner")
     monthly = _resum(named, ["merchant_name", "year", "month"])
     # One row per calendar month: a table bounded by the months the data spans.
     totals = monthly.groupBy("year", "month").agg(money_sum("_volume").alias("month_volume"))
@@ -385,13 +376,9 @@ def performance_by(star: Star, dimension: str) -> DataFrame:
 
 def acquirer_month_share(star: Star) -> DataFrame:
     """Each acquirer network group's share of the month's settlement volume, in basis points."""
-    fact = star.fact_interchange.where(
-        F.col("acquirer_key").isNotNull() & F.col("date_key").isNotNull()
-    )
-    per_key = _sums(fact, ["acquirer_key", "date_key"])
-    named = per_key.join(star.dim_acquirer, "acquirer_key", "inner").join(
-        star.dim_date.select("date_key", "year", "month"), "date_key", "inner"
-    )
+    fact = dated_fact(star).where(F.col("acquirer_key").isNotNull())
+    per_key = _sums(fact, ["acquirer_key", "year", "month"])
+    named = per_key.join(star.dim_acquirer, "acquirer_key", "inner")
     monthly = _resum(named, ["acquirer_network_group", "year", "month"])
     # One row per calendar month: a table bounded by the months the data spans.
     totals = monthly.groupBy("year", "month").agg(money_sum("_volume").alias("month_volume"))
@@ -437,19 +424,17 @@ def acquirer_rate_drift(star: Star) -> DataFrame:
     """Per acquirer network group, product type and month: the interchange rate in basis
     points beside the rate of the previous calendar month, and the change between them.
 
-    Lines are summed per acquirer, category and day key before any name is joined; the
+    Lines are summed per acquirer, category and month before any name is joined; the
     month-over-month step is a window over one row per group and month.
     """
-    fact = star.fact_interchange.where(
+    fact = dated_fact(star).where(
         F.col("acquirer_key").isNotNull()
         & F.col("category_key").isNotNull()
-        & F.col("date_key").isNotNull()
     )
-    per_key = _sums(fact, ["acquirer_key", "category_key", "date_key"])
+    per_key = _sums(fact, ["acquirer_key", "category_key", "year", "month"])
     named = (
         per_key.join(star.dim_acquirer, "acquirer_key", "inner")
         .join(star.dim_category.select("category_key", "product_type"), "category_key", "inner")
-        .join(star.dim_date.select("date_key", "year", "month"), "date_key", "inner")
     )
     monthly = _resum(named, ["acquirer_network_group", "product_type", "year", "month"])
     rated = monthly.withColumn("rate_bps", exact_bps("_revenue", "_volume"))
@@ -520,16 +505,14 @@ def acquirer_merchant_concentration(star: Star) -> DataFrame:
     merchant with most volume (ties to the smallest name, NULL volumes last) with its
     share of that volume in basis points, to show how much an acquirer rests on one
     merchant."""
-    fact = star.fact_interchange.where(
+    fact = dated_fact(star).where(
         F.col("acquirer_key").isNotNull()
         & F.col("merchant_key").isNotNull()
-        & F.col("date_key").isNotNull()
     )
-    per_key = _sums(fact, ["acquirer_key", "merchant_key", "date_key"])
+    per_key = _sums(fact, ["acquirer_key", "merchant_key", "year", "month"])
     named = (
         per_key.join(star.dim_acquirer, "acquirer_key", "inner")
         .join(star.dim_merchant, "merchant_key", "inner")
-        .join(star.dim_date.select("date_key", "year", "month"), "date_key", "inner")
     )
     monthly = _resum(named, ["acquirer_network_group", "merchant_name", "year", "month"])
     biggest_first = F.struct(
@@ -560,16 +543,14 @@ def acquirer_switchers(star: Star) -> DataFrame:
     merchant and month before the month-over-month window, so the window holds at
     most one row per merchant and calendar month.
     """
-    fact = star.fact_interchange.where(
+    fact = dated_fact(star).where(
         F.col("acquirer_key").isNotNull()
         & F.col("merchant_key").isNotNull()
-        & F.col("date_key").isNotNull()
     )
-    per_key = _sums(fact, ["merchant_key", "acquirer_key", "date_key"])
+    per_key = _sums(fact, ["merchant_key", "acquirer_key", "year", "month"])
     named = (
         per_key.join(star.dim_acquirer, "acquirer_key", "inner")
         .join(star.dim_merchant, "merchant_key", "inner")
-        .join(star.dim_date.select("date_key", "year", "month"), "date_key", "inner")
     )
     monthly = _resum(named, ["merchant_name", "acquirer_network_group", "year", "month"])
     biggest_first = F.struct(
@@ -604,16 +585,14 @@ def merchant_product_mix(star: Star) -> DataFrame:
     The month total is a window over one merchant and month, which holds one row per
     product type seen in it.
     """
-    fact = star.fact_interchange.where(
+    fact = dated_fact(star).where(
         F.col("merchant_key").isNotNull()
         & F.col("category_key").isNotNull()
-        & F.col("date_key").isNotNull()
     )
-    per_key = _sums(fact, ["merchant_key", "category_key", "date_key"])
+    per_key = _sums(fact, ["merchant_key", "category_key", "year", "month"])
     named = (
         per_key.join(star.dim_merchant, "merchant_key", "inner")
         .join(star.dim_category.select("category_key", "product_type"), "category_key", "inner")
-        .join(star.dim_date.select("date_key", "year", "month"), "date_key", "inner")
     )
     mix = _resum(named, ["merchant_name", "year", "month", "product_type"])
     merchant_month = Window.partitionBy("merchant_name", "year", "month")

@@ -227,11 +227,11 @@ def check_foreign_keys(star: Star) -> DataFrame:
     fact = star.fact_interchange
     for fk, dim_name in FOREIGN_KEYS.items():
         dim_keys = getattr(star, dim_name).select(F.col(PRIMARY_KEYS[dim_name]).alias("_k"))
-        orphans = fact.select(fk).where(F.col(fk).isNotNull()).join(
-            dim_keys, F.col(fk) == F.col("_k"), "left_anti"
-        )
+        # Rows are counted per key first, so that each key is looked up once.
+        used = fact.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("_n"))
+        orphans = used.join(dim_keys, F.col(fk) == F.col("_k"), "left_anti")
         parts.append(
-            orphans.agg(F.count(F.lit(1)).alias("orphan_rows")).select(
+            orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows")).select(
                 F.lit(fk).alias("foreign_key"), "orphan_rows"
             )
         )

@@ -278,7 +278,7 @@ def kpi_rank_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_revenue_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.revenue_trend(reports.monthly_rank(star(spark, tables_dir)))
+    return reports.revenue_trend(reports.merchant_month_revenue(star(spark, tables_dir)))
 
 
 def monthly_top_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,7 +287,7 @@ def monthly_top_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merchant_ytd_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.year_to_date(reports.monthly_rank(star(spark, tables_dir)))
+    return reports.year_to_date(reports.merchant_month_revenue(star(spark, tables_dir)))
 
 
 def kpi_card_performance(spark: SparkSession, tables_dir: str) -> DataFrame:

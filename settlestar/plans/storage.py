@@ -70,6 +70,11 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because there is nothing at its path, not because of damage."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 PUBLISH_LOG = "_published"
 _LOG_SCHEMA = "run string, published_at string, note string"
 
@@ -87,7 +92,9 @@ def published_runs(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root.rstrip('/')}/{PUBLISH_LOG}"
     try:
         return spark.read.schema(_LOG_SCHEMA).json(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], _LOG_SCHEMA)
 
 

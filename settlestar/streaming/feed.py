@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from settlestar.functions.money import money_sum
 from settlestar.functions.time import utc_hour_start
 from settlestar.operators import cleaning, quality, versions
+from settlestar.plans.storage import is_missing
 from settlestar.schema import BUSINESS_COLUMNS, FEED_COLUMNS, FEED_SCHEMA, FILE_COLUMNS
 
 # Hash buckets of a stored streaming table; a micro-batch rewrites only the buckets it touches.
@@ -59,7 +60,9 @@ def read_epochs(spark: SparkSession, table_dir: str, schema: str, before: int |
     """All stored epochs of a table (or those before ``before``), with the epoch column."""
     try:
         df = spark.read.schema(f"{schema}, {EPOCH} bigint").parquet(table_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], f"{schema}, {EPOCH} bigint")
     if before is not None:
         df = df.where(F.col(EPOCH) < before)
