@@ -230,9 +230,9 @@ def quarter_performance(star: Star) -> DataFrame:
 
 
 def dated_fact(star: Star) -> DataFrame:
-    """Fact rows with year, quarter and month of their date (undated rows drop out)."""
+    """Fact rows with year and month of their date (undated rows drop out)."""
     return star.fact_interchange.join(
-        star.dim_date.select("date_key", "year", "quarter", "month"), "date_key", "inner"
+        star.dim_date.select("date_key", "year", "month"), "date_key", "inner"
     )
 
 
