@@ -13,18 +13,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlestar.plans.storage import pin
+from settlestar.operators.keys import rank_within
+from settlestar.plans.storage import pin, scratch_root, write_table
 
 REPEATS = 3
 """No document is used more often than this."""
 WEIGHTS = (5, 2, 1)
 SLICES = 4096
 """The seeded order is cut into so many slices, and each pattern's words are summed in each."""
-SPARE = 8
-"""So many documents of each size class may fill what whole slices leave open."""
 
 
 def word_count(text: Column) -> Column:
@@ -99,7 +98,8 @@ class Mix:
     """How often each document is used.
 
     ``sources`` has each source's name, size and target. ``cuts`` has one row per
-    pattern and ``extra`` at most a few hundred documents per pattern.
+    pattern, with the slices it takes whole; ``extra`` has the documents used once
+    more than their slice, each once.
     """
 
     sources: DataFrame
@@ -112,10 +112,10 @@ class Mix:
     def times(self, docs: DataFrame, column: str = "times") -> DataFrame:
         """Add ``column``, 0 to 3, to documents like those the mix was planned for."""
         keyed = docs.withColumns({"_mix": F.to_json(self.members), "_order": _order(self.id_col, self.seed), "_id": F.col(self.id_col).cast("string")})
-        keyed = keyed.join(F.broadcast(self.cuts.select("_mix", "_base", "_cut")), "_mix", "left")
-        keyed = keyed.join(F.broadcast(self.extra.select("_mix", "_id", F.lit(1).alias("_more"))), ["_mix", "_id"], "left")
-        more = (F.col("_order") % SLICES < F.col("_cut")).cast("int")
-        return keyed.withColumn(column, F.col("_base") + more + F.coalesce("_more", F.lit(0))).drop("_mix", "_order", "_id", "_base", "_cut", "_more")
+        keyed = keyed.join(F.broadcast(self.cuts.select("_mix", "_base", "_whole")), "_mix", "left")
+        keyed = keyed.withColumn("_base", F.col("_base") + _taken()).drop("_whole")
+        keyed = keyed.join(self.extra.select("_mix", "_id", F.lit(1).alias("_more")), ["_mix", "_id"], "left")
+        return keyed.withColumn(column, F.col("_base") + F.coalesce("_more", F.lit(0))).drop("_mix", "_order", "_id", "_base", "_more")
 
 
 def _order(id_col: str, seed: int) -> Column:
@@ -123,15 +123,30 @@ def _order(id_col: str, seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.col(id_col).cast("string")), F.lit(SLICES << 32))
 
 
+def _taken() -> Column:
+    """1 for documents in a slice that is taken whole, else 0."""
+    return F.get("_whole", (F.col("_order") % SLICES).cast("int")).cast("int")
+
+
+def _fit_slices(slices: pd.DataFrame) -> pd.DataFrame:
+    """Take one pattern's slices in order, passing over those that don't fit in what is missing."""
+    rest = left = int(slices["_rest"].iloc[0])
+    whole = [False] * SLICES
+    for n, words in slices.sort_values("_slice")[["_slice", "_words"]].itertuples(index=False):
+        if rest and words <= left:
+            whole[n] = True
+            left -= words
+    return pd.DataFrame({"_mix": slices["_mix"].iloc[:1], "_base": slices["_base"].iloc[:1], "_whole": [whole], "_missing": [left]})
+
+
 def _fit_rest(spare: pd.DataFrame) -> pd.DataFrame:
-    """Choose spare documents of one pattern, largest first, that fit in what is missing."""
-    spare = spare.sort_values(["_size", "_order", "_id"], ascending=[False, True, True], ignore_index=True)
-    left, chosen = int(spare["_missing"].iloc[0]), []
-    for n, size in enumerate(spare["_size"]):
-        if size <= left:
-            chosen.append(n)
-            left -= size
-    return spare.loc[chosen, ["_mix", "_id"]]
+    """How many spare documents of each size fit in what one pattern misses, largest first."""
+    spare = spare.sort_values(["_size", "_used"], ascending=[False, True], ignore_index=True)
+    left, quotas = int(spare["_missing"].iloc[0]), []
+    for size, n in spare[["_size", "_n"]].itertuples(index=False):
+        quotas.append(min(n, left // size))
+        left -= quotas[-1] * size
+    return spare.assign(_quota=quotas).loc[lambda x: x["_quota"] > 0, ["_mix", "_size", "_used", "_quota"]]
 
 
 def plan_mix(
@@ -145,15 +160,17 @@ def plan_mix(
     """Plan a mix of ``docs`` by their size in words and the sources each belongs to.
 
     ``members`` is an array of source names; a null name is a source of its own.
-    ``targets`` gets the sources' sizes by code point, null last. Each pattern's
-    words are met to within its smallest spare document or one part in ``SLICES``.
-    Rows that repeat an id in one pattern are used alike.
+    ``targets`` gets the sources' sizes by code point, null last. What a
+    pattern's words miss is less than any of its documents has that could be used
+    once more. Rows that repeat an id in one pattern are used alike, as one document;
+    those without an id are used only as their slice is.
     """
     spark = docs.sparkSession
-    rows = pin(docs.select(
+    rows = docs.select(
         members.alias("_members"), F.to_json(members).alias("_mix"), F.col(id_col).cast("string").alias("_id"),
         F.col(size_col).alias("_size"), _order(id_col, seed).alias("_order"),
-    ))
+    )
+    rows = pin(rows.groupBy("_mix", "_id", "_order").agg(F.coalesce(F.sum("_size"), F.lit(0)).alias("_size"), F.first("_members").alias("_members")))
     slices = pin(rows.groupBy("_mix", (F.col("_order") % SLICES).alias("_slice")).agg(F.sum("_size").alias("_words"), F.first("_members").alias("_members")))
     # One row for each way in which sources overlap.
     patterns = slices.groupBy("_mix").agg(F.sum("_words").alias("_words"), F.first("_members").alias("_members")).orderBy("_mix").collect()
@@ -168,22 +185,21 @@ def plan_mix(
     flow = route([r["_words"] for r in patterns], belongs, [round(t) for t in wanted])
     takes = [(r["_mix"], *divmod(sum(f), max(1, r["_words"]))) for r, f in zip(patterns, flow, strict=True)]
     plan = spark.createDataFrame(takes, "_mix string, _base long, _rest long")
-    before = Window.partitionBy("_mix").orderBy("_slice")
-    whole = F.col("_sum") <= F.col("_rest")
-    # Slices are taken from the first on for as long as they fit whole.
-    over = slices.withColumn("_sum", F.sum("_words").over(before)).join(F.broadcast(plan), "_mix")
-    cuts = pin(over.groupBy("_mix").agg(
-        F.first("_base").alias("_base"),
-        F.coalesce(F.min(F.when(~whole, F.col("_slice"))), F.lit(SLICES)).alias("_cut"),
-        (F.first("_rest") - F.coalesce(F.max(F.when(whole, F.col("_sum"))), F.lit(0))).alias("_missing"),
+    cuts = pin(slices.join(F.broadcast(plan), "_mix").select("_mix", "_slice", "_words", "_base", "_rest").groupBy("_mix").applyInPandas(
+        _fit_slices, "_mix string, _base long, _whole array<boolean>, _missing long"
     ))
     # Documents not used yet come first, but any that may be repeated will do.
-    taken = (F.col("_order") % SLICES < F.col("_cut")).cast("int")
-    kind = Window.partitionBy("_mix", "_class").orderBy(taken, "_order", "_id")
     spare = (
-        rows.where("_size > 0 AND _id IS NOT NULL").join(F.broadcast(cuts), "_mix").where((F.col("_base") + taken < REPEATS) & (F.col("_size") <= F.col("_missing")))
-        .withColumn("_class", F.floor(F.log2("_size"))).withColumn("_n", F.row_number().over(kind)).where(F.col("_n") <= SPARE)
+        rows.where("_size > 0 AND _id IS NOT NULL").join(F.broadcast(cuts), "_mix").withColumn("_used", _taken())
+        .where((F.col("_base") + F.col("_used") < REPEATS) & (F.col("_size") <= F.col("_missing")))
     )
-    extra = pin(spare.select("_mix", "_id", "_size", "_order", "_missing").groupBy("_mix").applyInPandas(_fit_rest, "_mix string, _id string"))
+    kind = ["_mix", "_size", "_used"]
+    sizes_left = spare.groupBy(*kind).agg(F.count(F.lit(1)).alias("_n"), F.first("_missing").alias("_missing"))
+    quotas = pin(sizes_left.groupBy("_mix").applyInPandas(_fit_rest, "_mix string, _size long, _used int, _quota long"))
+    fitting = spare.join(F.broadcast(quotas), kind).select(*kind, "_id", "_quota", F.struct("_order", "_id").alias("_place"))
+    # Stored as a table, so that its size decides how it is joined.
+    stored = f"{scratch_root(spark, 'mix')}/extra"
+    write_table(rank_within(fitting, kind, "_place", "_n", descending=False).where("_n <= _quota").select("_mix", "_id"), stored)
+    extra = spark.read.parquet(stored)
     sources = spark.createDataFrame([(s, z, float(t)) for s, z, t in zip(names, sizes, wanted, strict=True)], "source string, size long, target double")
     return Mix(sources, cuts, extra, id_col, members, seed)

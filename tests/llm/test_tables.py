@@ -37,6 +37,18 @@ def test_mix_meets_its_targets_and_is_repeatable(spark):
     assert mixing.plan_mix(docs.limit(0), "size", F.array("source")).times(docs.limit(0)).count() == 0
 
 
+def test_very_long_documents_leave_no_gap_in_a_mix(spark):
+    # Every slice of the long source holds a document larger than what is wanted of it.
+    rows = [(i, "one", 500) for i in range(10_000)] + [(10_000, "one", 1_000_000)]
+    rows += [(20_000 + i, "all", 40 if i % 8 else 3_000_000) for i in range(60_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long").repartition(4)
+    plan = mixing.plan_mix(docs, "size", F.array("source"), targets=lambda sizes: [1_500_000.0, 2_000_000.0])
+    used = plan.times(docs)
+    assert used.count() == len(rows)
+    taken = {r["source"]: r["words"] for r in used.groupBy("source").agg(F.sum(F.col("times") * F.col("size")).alias("words")).collect()}
+    assert 0 <= 1_500_000 - taken["all"] < 40 and 0 <= 2_000_000 - taken["one"] < 500
+
+
 def test_archives_give_back_what_was_written(spark):
     rows = [("1", "http://a.example/ü?x=1", b"<p>one</p>\r\n\r\ntwo", None), ("2", None, b"", None), ("3", "http://b.example/", None, None), ("4", "u", b"<p>one</p>\r\n\r\ntwo", "1"), ("5", "u", b"\x00" * 3_000_000, None), (None, "u", b"no id", None)]
     records = spark.createDataFrame(rows, "record_id string, uri string, payload binary, refers_to string").withColumn("content_type", F.lit("text/html"))
