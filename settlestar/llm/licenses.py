@@ -1,8 +1,9 @@
 """Finding licence texts and notices by conditional compression.
 
-Text that repeats a template compresses far better when the template is given as
-a dictionary. Blocks around words that licences use are compressed with each
-template; those that save most are compared with it word by word.
+Around each word that licences use, every template with enough of its words there
+is compared word by word, over about its own length. Text that repeats a template
+compresses far better when the template is given as a dictionary; what that saves
+decides between templates that share as many words with the text.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CUE = r"licen[cs]|copyright|permission|redistribut|public domain|spdx|warrant"
-RANKED = 3
-"""So many templates that save most are compared word by word."""
 DIFFERENT = 0.2
 """A match may differ from its template in this share of the template's words."""
 
@@ -92,51 +91,79 @@ def _words(text: str) -> list[str]:
     return [w.lower() for w in _WORD.findall(text)]
 
 
+def _cues(text: str, words: list[re.Match]) -> list[tuple[str, int]]:
+    """The cues in a text, folded, and the word each begins in."""
+    found, w = [], 0
+    for cue in re.finditer(CUE, text, re.IGNORECASE):
+        while words[w].end() <= cue.start():
+            w += 1
+        found.append((cue.group().lower().replace("licenc", "licens"), w))
+    return found
+
+
+class _Template:
+    """A template's words, where its cues stand, and a compressor that has it as dictionary."""
+
+    def __init__(self, text: str):
+        self.words = _words(text)
+        self.known = frozenset(self.words)
+        self.different = int(DIFFERENT * len(self.words))
+        self.cues: dict[str, list[int]] = {}
+        for cue, at in _cues(text, list(_WORD.finditer(text))):
+            self.cues.setdefault(cue, []).append(at)
+        given = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        self.compressor = zstandard.ZstdCompressor(level=3, dict_data=given)
+
+
 @cache
-def _compressors(templates: tuple[tuple[str, str], ...]) -> tuple:
-    """A compressor without a dictionary, and one with each template as its dictionary."""
-    given = [zstandard.ZstdCompressionDict(t.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) for _, t in templates]
-    return zstandard.ZstdCompressor(level=3), [zstandard.ZstdCompressor(level=3, dict_data=d) for d in given], [_words(t) for _, t in templates]
+def _prepared(templates: tuple[tuple[str, str], ...]) -> tuple[zstandard.ZstdCompressor, list[_Template]]:
+    return zstandard.ZstdCompressor(level=3), [_Template(t) for _, t in templates]
 
 
 def scan(text: str, templates: tuple[tuple[str, str], ...]) -> list[dict]:
     """All templates found in a text, in order, without overlaps."""
-    plain, given, wordings = _compressors(templates)
+    plain, prepared = _prepared(templates)
     words = list(_WORD.finditer(text))
-    cues = [m.start() for m in re.finditer(CUE, text, re.IGNORECASE)]
-    longest, found, done, w = max(map(len, wordings)), [], 0, 0
-    for cue in cues:
-        if cue < done:
+    lowered = [m.group().lower() for m in words]
+    found, free = [], 0
+    for cue, w in _cues(text, words):
+        if w < free:
             continue
-        while w + 1 < len(words) and words[w].end() <= cue:
-            w += 1
-        block = words[max(0, w - longest // 2) : w + longest]
-        block = [m for m in block if m.start() >= done]
-        said = text[block[0].start() : block[-1].end()].lower().encode()
-        size, matches = len(plain.compress(said)), []
-        saved = sorted(((size - len(c.compress(said)), n) for n, c in enumerate(given)), key=lambda x: (-x[0], x[1]))
-        lowered = [m.group().lower() for m in block]
-        for saving, n in saved[:RANKED]:
-            same = _aligned(lowered, wordings[n], next(k for k, m in enumerate(block) if m.end() > cue))
-            if saving > 0 and same and same[2] <= DIFFERENT * len(wordings[n]):
-                matches.append((len(wordings[n]) - same[2], saving, n, same))
+        matches = []
+        for n, t in enumerate(prepared):
+            best = None
+            for at in t.cues.get(cue, ()):
+                # The template's cue is laid on the text's, with room for words put in or left out.
+                first = max(free, w - at - t.different)
+                near = lowered[first : w - at + len(t.words) + t.different]
+                if len(t.known.difference(near)) > t.different:
+                    continue
+                same = _aligned(near, t.words)
+                if same and same[2] <= t.different and first + same[0] <= w < first + same[1] and (best is None or same[2] < best[2]):
+                    best = first + same[0], first + same[1], same[2]
+            if best:
+                said = text[words[best[0]].start() : words[best[1] - 1].end()].lower().encode()
+                saving = len(plain.compress(said)) - len(t.compressor.compress(said))
+                matches.append((len(t.words) - best[2], saving, -n, best))
         if matches:
-            _, saving, n, (a, b, differences) = max(matches, key=lambda m: (m[0], m[1], -m[2]))
-            done = block[b - 1].end()
-            found.append({"license": templates[n][0], "start": block[a].start(), "end": done, "saved_bytes": saving, "differences": differences})
+            _, saving, n, (a, free, differences) = max(matches)
+            found.append({"license": templates[-n][0], "start": words[a].start(), "end": words[free - 1].end(), "saved_bytes": saving, "differences": differences})
     return found
 
 
-def _aligned(block: list[str], wording: list[str], cue: int) -> tuple[int, int, int] | None:
-    """The part of the block around the cue that matches a wording, and how many words differ."""
-    first = max(0, cue - len(wording))
-    near = block[first : cue + len(wording)]
+def _aligned(near: list[str], wording: list[str]) -> tuple[int, int, int] | None:
+    """The part of some words that matches a wording best, and how many words differ."""
     pairs = [m for m in SequenceMatcher(None, near, wording, autojunk=False).get_matching_blocks() if m.size]
     if not pairs:
         return None
-    a, b = pairs[0].a, pairs[-1].a + pairs[-1].size
-    same = sum(m.size for m in pairs)
-    return first + a, first + b, max(b - a, len(wording)) - same
+
+    def differences(pairs: list) -> int:
+        return max(pairs[-1].a + pairs[-1].size - pairs[0].a, len(wording)) - sum(m.size for m in pairs)
+
+    # Single words far from the rest match by chance.
+    while len(pairs) > 1 and (fewer := min(pairs[1:], pairs[:-1], key=differences)) and differences(fewer) < differences(pairs):
+        pairs = fewer
+    return pairs[0].a, pairs[-1].a + pairs[-1].size, differences(pairs)
 
 
 _FOUND = pa.schema([("id", pa.int64()), ("license", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("saved_bytes", pa.int64()), ("differences", pa.int64())])

@@ -87,6 +87,15 @@ def test_licences_are_found_where_they_stand(spark):
     assert 0 < got[0]["differences"] < 5 and got[1]["differences"] == 0
 
 
+def test_short_notices_beside_long_licences_are_found():
+    known = tuple(licenses.TEMPLATES)
+    mit, bsd = licenses.TEMPLATES[3][1], next(t for name, t in known if name == "BSD-3-Clause")
+    text = f"{prose(1, 30)}. Licensed under CC BY 4.0. {mit} Licensed under the Apache License, Version 2.0. {bsd} Released under the MIT License."
+    got = licenses.scan(text, known)
+    assert [r["license"] for r in got] == ["CC-BY-4.0", "MIT", "Apache-2.0", "BSD-3-Clause", "MIT"]
+    assert {r["differences"] for r in got} == {0} and text[got[1]["start"] :].startswith(mit[:-1])
+
+
 def test_ids_are_those_of_the_tokenizer_file(spark):
     folder = os.environ["TOKENIZER_DIR"]
     known = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
