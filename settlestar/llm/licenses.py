@@ -20,12 +20,47 @@ from pyspark.sql import functions as F
 
 CUE = r"licen[cs]|copyright|permission|redistribut|public domain|spdx|warrant"
 DIFFERENT = 0.2
-"""A match may differ from its template in this share of the template's words."""
+"""A match may differ from its template in this share of the template's words, but not in what tells licences apart."""
+TELLING = re.compile(
+    r"\bgnu \w+|\b(?:mit(?: 0)?|apache|mozilla|bsd|isc|cc0)\b|\bnon ?commercial|\bno ?deriv|\bshare ?alike|\b(?:nc|nd|sa)\b"
+    r"|\bendorse|\badvertising materials"
+)
+"""Names of licences and of their terms, in words parted by single spaces."""
+VERSION = re.compile(r"\bv?(\d+(?: [1-9]\d*)?)\b(?: 0\b)*")
 
 _WARRANTY = (
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE '
     "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."
 )
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_ADVERTISE = (
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement: This product "
+    "includes software developed by the organization."
+)
+_ENDORSE = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from "
+    "this software without specific prior written permission."
+)
+_BSD_WARRANTY = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
+_GNU = [
+    ("GPL", "General Public", ("3.0", "2.0")),
+    ("LGPL", "Lesser General Public", ("3.0", "2.1")),
+    ("LGPL", "Library General Public", ("2.0",)),
+    ("AGPL", "Affero General Public", ("3.0",)),
+]
+_COMMONS = [
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]
 # Public licence notices and texts, by SPDX identifier.
 TEMPLATES: list[tuple[str, str]] = [
     ("MIT", "Released under the MIT License."),
@@ -47,30 +82,34 @@ TEMPLATES: list[tuple[str, str]] = [
         'in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY '
         "KIND, either express or implied.",
     ),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "Licensed under the GNU General Public License v3.0."),
-    (
-        "GPL-3.0",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    *(
+        (f"{short}-{version}", notice.format(name, version))
+        for short, name, versions in _GNU
+        for version in versions
+        for notice in (
+            "This work is licensed under the GNU {} License, version {}.", "Licensed under the GNU {} License, version {}.", "Licensed under the GNU {} License v{}."
+        )
     ),
-    (
-        "GPL-2.0",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-        "published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    *(
+        (
+            f"{short}-{version}",
+            f"This {'library' if short == 'LGPL' else 'program'} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+            f"License as published by the Free Software Foundation, either version {version.removesuffix('.0')} of the License, or (at your option) any later version.",
+        )
+        for short, name, versions in _GNU
+        for version in versions
     ),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    (
-        "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
-        "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
-        "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
-        "following disclaimer in the documentation and/or other materials provided with the distribution.",
+    *(
+        (f"CC-{short}-{version}", notice)
+        for short, name in _COMMONS
+        for version, ported in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"))
+        for notice in (f"Licensed under CC {short} {version}.", f"This work is licensed under a Creative Commons {name} {version} {ported} License.")
     ),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", f"{_BSD} {_ENDORSE} {_BSD_WARRANTY}"),
+    ("BSD-2-Clause", f"{_BSD} {_BSD_WARRANTY}"),
+    ("BSD-4-Clause", f"{_BSD} {_ADVERTISE} {_ENDORSE} {_BSD_WARRANTY}"),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided "
@@ -85,12 +124,19 @@ TEMPLATES: list[tuple[str, str]] = [
 ]
 
 _WORD = re.compile(r"\w+")
+_TAIL = re.compile(r"(?:[.-]\d+)*")
 
 
 def _words(text: str) -> list[str]:
     return [w.lower() for w in _WORD.findall(text)]
 
 
+def _telling(text: str) -> tuple[set[str], set[str]]:
+    """The names of licences and terms in a text, and the versions, without a final 0."""
+    said = " ".join(_words(text))
+    return {t.replace(" ", "") for t in TELLING.findall(said)}, set(VERSION.findall(said))
+
+
 def _cues(text: str, words: list[re.Match]) -> list[tuple[str, int]]:
     """The cues in a text, folded, and the word each begins in."""
     found, w = [], 0
@@ -102,11 +148,12 @@ def _cues(text: str, words: list[re.Match]) -> list[tuple[str, int]]:
 
 
 class _Template:
-    """A template's words, where its cues stand, and a compressor that has it as dictionary."""
+    """A template's words, where its cues stand, what tells it apart, and a compressor that has it as dictionary."""
 
     def __init__(self, text: str):
         self.words = _words(text)
         self.known = frozenset(self.words)
+        self.terms, self.versions = _telling(text)
         self.different = int(DIFFERENT * len(self.words))
         self.cues: dict[str, list[int]] = {}
         for cue, at in _cues(text, list(_WORD.finditer(text))):
@@ -115,6 +162,12 @@ class _Template:
         self.compressor = zstandard.ZstdCompressor(level=3, dict_data=given)
 
 
+    def is_meant(self, said: str) -> bool:
+        """Whether a text names the same licence, terms and version. Without a version, numbers only count clauses."""
+        terms, versions = _telling(said)
+        return terms == self.terms and (not self.versions or versions == self.versions)
+
+
 @cache
 def _prepared(templates: tuple[tuple[str, str], ...]) -> tuple[zstandard.ZstdCompressor, list[_Template]]:
     return zstandard.ZstdCompressor(level=3), [_Template(t) for _, t in templates]
@@ -141,7 +194,8 @@ def scan(text: str, templates: tuple[tuple[str, str], ...]) -> list[dict]:
                 same = _aligned(near, t.words)
                 if same and same[2] <= t.different and first + same[0] <= w < first + same[1] and (best is None or same[2] < best[2]):
                     best = first + same[0], first + same[1], same[2]
-            if best:
+            # A version may go on after the last word that matches.
+            if best and t.is_meant(text[words[best[0]].start() : _TAIL.match(text, words[best[1] - 1].end()).end()]):
                 said = text[words[best[0]].start() : words[best[1] - 1].end()].lower().encode()
                 saving = len(plain.compress(said)) - len(t.compressor.compress(said))
                 matches.append((len(t.words) - best[2], saving, -n, best))
@@ -184,7 +238,7 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
 
     Returns a row per finding: ``id_col``, ``license``, ``start`` and ``end`` (in code
     points), ``saved_bytes`` by the template, and ``differences`` in words. Texts that
-    are null or have no word of a licence give none.
+    are null or have no word of a licence give none. Each template needs such a word.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where(F.col("text").rlike(f"(?i){CUE}"))
     found = rows.mapInArrow(_scanned(tuple(templates)), "id long, license string, start long, end long, saved_bytes long, differences long")

@@ -96,6 +96,30 @@ def test_short_notices_beside_long_licences_are_found():
     assert {r["differences"] for r in got} == {0} and text[got[1]["start"] :].startswith(mit[:-1])
 
 
+def test_near_relatives_are_told_apart():
+    known = tuple(licenses.TEMPLATES)
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = next(t for name, t in known if name == "BSD-3-Clause" and "endorse" in t)
+    clause = bsd[bsd.index("Neither") : bsd.index("THIS SOFTWARE")]
+    texts = {
+        gnu.format("program", "General Public", "2"): ["GPL-2.0"],
+        gnu.format("program", "General Public", "3"): ["GPL-3.0"],
+        gnu.format("library", "Lesser General Public", "2.1"): ["LGPL-2.1"],
+        gnu.format("program", "Affero General Public", "3"): ["AGPL-3.0"],
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": ["CC-BY-ND-4.0"],
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": ["CC-BY-3.0"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "Licensed under the GNU General Public License, version 3.0.": ["GPL-3.0"],
+        "Licensed under the GNU General Public License v3.7.": [],
+        "Released under the Made-up License.": [],
+        "Licensed under the MIT-0 License.": [],
+        bsd: ["BSD-3-Clause"],
+        bsd.replace(clause, ""): ["BSD-2-Clause"],
+        bsd.replace("met: ", "met: 1. ").replace("disclaimer. ", "disclaimer. 2. ").replace(clause, "3. " + clause): ["BSD-3-Clause"],
+    }
+    assert {t: [r["license"] for r in licenses.scan(t, known)] for t in texts} == texts
+
+
 def test_ids_are_those_of_the_tokenizer_file(spark):
     folder = os.environ["TOKENIZER_DIR"]
     known = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
