@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, tables_dir)`` and works on what the one before
-kept. All but the last return documents with the columns they came with.
+kept. All but the last return documents with the columns they came with, and decide
+on each row by itself: ids may be missing, or shared by different documents.
 """
 
 from __future__ import annotations
@@ -11,25 +12,40 @@ from pyspark.sql import functions as F
 
 from settlestar.llm import queries
 from settlestar.llm.near_copies import near_copies
-from settlestar.plans.storage import scratch_root
+from settlestar.plans.storage import scratch_root, write_table
+
+
+def _stored(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The rows as a table of their own, so that they stay the same and their size decides how they are joined."""
+    path = f"{scratch_root(spark, 'corpus')}/rows"
+    write_table(rows, path)
+    return spark.read.parquet(path)
+
+
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Documents with a number of their own in ``_row``."""
+    return _stored(spark, docs.withColumn("_row", F.monotonically_increasing_id()))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Reject documents that the classifier chain calls toxic."""
-    toxic = queries.judge_toxicity(docs, tables_dir).where("toxic").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(spark, docs)
+    toxic = _stored(spark, queries.judge_toxicity(rows, tables_dir, "_row").where("toxic").select("_row"))
+    return rows.join(toxic, "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    surplus = near_copies(docs).where("NOT kept").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(spark, docs)
+    surplus = _stored(spark, near_copies(rows, "_row").where("NOT kept").select("_row"))
+    return rows.join(surplus, "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
-    plan, _ = queries.plan_sources(docs)
-    used = plan.times(docs, "_times")
+    rows = _numbered(spark, docs)
+    plan, _ = queries.plan_sources(rows, "_row")
+    used = plan.times(rows, "_times")
     return used.where("_times > 0").withColumn("_use", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))).select(docs.columns)
 
 

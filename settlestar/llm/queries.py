@@ -19,7 +19,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def judge_toxicity(docs: DataFrame, tables_dir: str) -> DataFrame:
+def judge_toxicity(docs: DataFrame, tables_dir: str, id_col: str = "doc_id") -> DataFrame:
     """Each document's probability of being poor text and of being toxic.
 
     The labels name two categories. Poor text comes first in the chain, since what
@@ -28,7 +28,7 @@ def judge_toxicity(docs: DataFrame, tables_dir: str) -> DataFrame:
     spark = docs.sparkSession
     labels = _table(spark, tables_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("poor"), "toxic")
     models = toxicity.fit_chain(_table(spark, tables_dir, "documents"), labels, ["poor", "toxic"])
-    found = toxicity.score(docs, models, ["p_poor", "p_toxic"])
+    found = toxicity.score(docs, models, ["p_poor", "p_toxic"], id_col)
     return found.withColumn("toxic", F.coalesce(F.col("p_toxic") > TOXIC, F.lit(False)))
 
 
@@ -42,10 +42,10 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return copies.near_copies(_table(spark, tables_dir, "documents"))
 
 
-def plan_sources(docs: DataFrame) -> tuple[mixing.Mix, DataFrame]:
+def plan_sources(docs: DataFrame, id_col: str = "doc_id") -> tuple[mixing.Mix, DataFrame]:
     """Plan the mix of documents by their one source, and return their sizes too."""
-    sized = pin(docs.select("doc_id", F.col("source").cast("string").alias("source"), mixing.word_count(F.col("text")).alias("size")))
-    return mixing.plan_mix(sized, "size", F.array(F.col("source").cast("string"))), sized
+    sized = pin(docs.select(id_col, F.col("source").cast("string").alias("source"), mixing.word_count(F.col("text")).alias("size")))
+    return mixing.plan_mix(sized, "size", F.array(F.col("source").cast("string")), id_col), sized
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
