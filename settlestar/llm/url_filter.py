@@ -1,9 +1,10 @@
 """Judging web addresses by rules and by how their hosts are linked.
 
 Addresses that a rule fits take its verdict. For the others, trust spreads from
-allowed hosts along the links, and distrust from blocked hosts against them,
-both as personalised PageRank over the host graph. A subdomain and the host
-right above it count as linked both ways, as one owner runs them.
+allowed hosts along the links, and distrust from blocked hosts against them. Both
+are shares of a host's personalised PageRank over the host graph, so one bad link
+among many weighs little. A subdomain and the host right above it count as linked
+both ways, as one owner runs them.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from pyspark.sql import functions as F
 from settlestar.plans.storage import pin
 
 DAMPING = 0.85
-ROUNDS = 20
 CHANGE = 1e-6
-"""Ranks are final once their sum changes less than this in a round."""
-MARGIN = 0.0
-"""A host is blocked where the distrust sent to it exceeds the trust by more than this."""
+"""Ranks are final once none changes more than this in a round."""
+ROUNDS = 20
+MARGIN = 0.1
+"""A host is blocked where its share of distrust exceeds that of trust by more than this."""
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)\bhref\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
@@ -55,38 +56,42 @@ def _first_fitting(rules: list[Rule], host: str, path: str) -> Column:
 
 
 def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Personalised PageRank of several kinds at once.
+    """The share of each host's own personalised PageRank that lies on seeds, for several kinds at once.
 
     ``edges`` has ``kind``, ``source``, ``target``, each pair once; ``seeds`` has
-    ``kind``, ``host`` and ``seed`` for every host. Returns ``kind``, ``host`` and
-    ``received``, the part of the host's rank that came over links and not from its
-    own seed. A host without links to others passes nothing on.
+    ``kind``, ``host`` and ``seed``, from 0 to 1, for every host. Returns ``kind``,
+    ``host`` and ``received``: of the rank that a walk from the host along its edges
+    leaves on other steps than the first, the part on seeds, from 0 to 1. Each of a
+    host's edges counts alike, however many others lead to its target.
     """
     degree = edges.groupBy("kind", "source").agg(F.count(F.lit(1)).alias("_n"))
     edges = pin(edges.join(degree, ["kind", "source"]).withColumn("_part", DAMPING / F.col("_n")))
-    total = seeds.groupBy("kind").agg(F.sum("seed").alias("_all"))
-    seeds = pin(seeds.join(F.broadcast(total), "kind").withColumn("_seed", F.when(F.col("_all") > 0, F.col("seed") / F.col("_all")).otherwise(0.0)).select("kind", "host", "_seed"))
-    ranks = seeds.withColumn("rank", F.col("_seed"))
+    seeds = pin(seeds.select("kind", "host", F.col("seed").alias("_seed")))
     if edges.isEmpty():
-        return ranks.select("kind", "host", F.lit(0.0).alias("received"))
+        return seeds.select("kind", "host", F.lit(0.0).alias("received"))
+    # ``_all`` is the rank if every host were a seed.
+    ranks = seeds.select("*", (F.col("_seed") * (1 - DAMPING)).alias("rank"), F.lit(1 - DAMPING).alias("_all"))
     for _ in range(ROUNDS):
-        sent = edges.join(ranks.select("kind", F.col("host").alias("source"), "rank"), ["kind", "source"])
-        got = sent.groupBy("kind", F.col("target").alias("host")).agg(F.sum(F.col("rank") * F.col("_part")).alias("_got"))
-        then = ranks.withColumnRenamed("rank", "_before").join(got, ["kind", "host"], "left")
-        then = pin(then.withColumn("rank", F.col("_seed") * (1 - DAMPING) + F.coalesce("_got", F.lit(0.0))))
-        change = then.agg(F.sum(F.abs(F.col("rank") - F.col("_before")))).first()[0] or 0.0
-        ranks = then.select("kind", "host", "_seed", "rank")
+        sent = edges.join(ranks.select("kind", F.col("host").alias("target"), "rank", "_all"), ["kind", "target"])
+        got = sent.groupBy("kind", F.col("source").alias("host")).agg(F.sum(F.col("rank") * F.col("_part")).alias("_got"), F.sum(F.col("_all") * F.col("_part")).alias("_got_all"))
+        then = ranks.withColumnsRenamed({"rank": "_before", "_all": "_before_all"}).join(got, ["kind", "host"], "left")
+        then = pin(then.withColumns({
+            "rank": F.col("_seed") * (1 - DAMPING) + F.coalesce("_got", F.lit(0.0)), "_all": 1 - DAMPING + F.coalesce("_got_all", F.lit(0.0)),
+        }))
+        change = then.agg(F.max(F.greatest(F.abs(F.col("rank") - F.col("_before")), F.abs(F.col("_all") - F.col("_before_all"))))).first()[0] or 0.0
+        ranks = then.select("kind", "host", "_seed", "rank", "_all")
         if change < CHANGE:
             break
-    return ranks.select("kind", "host", (F.col("rank") - F.col("_seed") * (1 - DAMPING)).alias("received"))
+    came, most = F.col("rank") - F.col("_seed") * (1 - DAMPING), F.col("_all") - (1 - DAMPING)
+    return ranks.select("kind", "host", F.when(most > CHANGE, came / most).otherwise(0.0).alias("received"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", html_col: str = "html", id_col: str = "page_id") -> DataFrame:
     """Return ``id_col``, ``host``, ``path``, ``rule`` and ``verdict`` for every page.
 
     ``rule`` is the longest one that fits, or null. Without one, a page is blocked
-    if more distrust than trust reaches its host over links; a host that no links tie
-    to a ruled one is allowed. A rule for one section of a host is not held against
+    if clearly more distrust than trust reaches its host over links; a host that no
+    links tie to a ruled one is allowed. A rule for one section of a host is not held against
     its other pages. Null addresses have an empty host and path.
     """
     named = pages.select(F.col(id_col), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
@@ -98,8 +103,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", html_c
     above = above.join(hosts.select(F.col("host").alias("target")), "target", "left_semi").select("source", "target")
     links = links.union(above).union(above.select("target", "source"))
     links = pin(links.where("source != target AND source != '' AND target != ''").distinct())
-    both = links.select(F.lit("trust").alias("kind"), "source", "target").union(
-        links.select(F.lit("distrust"), F.col("target"), F.col("source"))
+    # A host is distrusted for the hosts it links to, and trusted for those that link to it.
+    both = links.select(F.lit("distrust").alias("kind"), "source", "target").union(
+        links.select(F.lit("trust"), F.col("target"), F.col("source"))
     )
     # A host is a seed as far as rules allow or block its pages.
     counts = ruled.groupBy("host").agg(

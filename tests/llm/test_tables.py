@@ -112,3 +112,12 @@ def test_addresses_follow_rules_or_links(spark):
     ]
     assert got[0][1:3] == ("bad.example", "/x") and got[3][1:3] == ("", "")
     assert url_filter.judge_urls(pages.limit(0), RULES).count() == 0
+
+
+def test_one_bad_link_among_many_blocks_no_host(spark):
+    many = "".join(f'<a href="http://site{i}.example/">' for i in range(200))
+    rows = [(1, "http://clean.example/", many + '<a href="http://bad.example/">'), (2, "http://farm.example/", '<a href="http://bad.example/"><a href="http://site1.example/">')]
+    rows += [(3, "http://bad.example/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, RULES).collect()}
+    assert (got[1], got[2]) == ("allow", "block")
