@@ -9,6 +9,7 @@ both ways, as one owner runs them.
 
 from __future__ import annotations
 
+from math import ceil, log
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,8 @@ from settlestar.plans.storage import pin
 DAMPING = 0.85
 CHANGE = 1e-6
 """Ranks are final once none changes more than this in a round."""
-ROUNDS = 20
+ROUNDS = ceil(log(CHANGE) / log(DAMPING))
+"""After so many rounds no rank can change more, whatever the links."""
 MARGIN = 0.1
 """A host is blocked where its share of distrust exceeds that of trust by more than this."""
 

@@ -121,3 +121,11 @@ def test_one_bad_link_among_many_blocks_no_host(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, RULES).collect()}
     assert (got[1], got[2]) == ("allow", "block")
+
+
+def test_ranks_settle_where_links_form_a_circle(spark):
+    edges = spark.createDataFrame([("k", "a", "b"), ("k", "b", "a")], "kind string, source string, target string")
+    seeds = spark.createDataFrame([("k", "a", 0.0), ("k", "b", 1.0)], "kind string, host string, seed double")
+    got = {r["host"]: r["received"] for r in url_filter.spread(edges, seeds).collect()}
+    # The rank of a is 0.85 of b's, and b's is 0.15 + 0.85 of a's.
+    assert abs(got["a"] - 0.15 / (1 - 0.85**2)) < 1e-5
