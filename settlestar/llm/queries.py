@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlestar.llm import archives, chat, embedding_groups, licenses, mixing, nearest, packing, toxicity, url_filter
+from settlestar.llm import archives, chat, embedding_groups, fill_middle, hard_negatives, licenses, mixing, nearest, packing, toxicity, url_filter
 from settlestar.llm import near_copies as copies
 from settlestar.plans.storage import pin, scratch_root, write_table
 
@@ -131,3 +131,16 @@ def embedding_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence notice or text in the documents."""
     return licenses.find_licenses(_table(spark, tables_dir, "documents"))
+
+
+def middle_filled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange every document to fill in its middle, restore it, and return digests of both texts."""
+    made = fill_middle.restore(fill_middle.fill_middle(_table(spark, tables_dir, "documents")))
+    return made.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256")
+    )
+
+
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth embedding."""
+    return hard_negatives.hard_negatives(embeddings, F.col("vec_id") % 50 == 0)
