@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlestar.llm import archives, chat, embedding_groups, fill_middle, hard_negatives, licenses, mixing, nearest, packing, toxicity, url_filter
+from settlestar.llm import archives, chat, embedding_groups, fill_middle, hard_negatives, language_model, licenses, mixing, nearest, packing, toxicity, url_filter
 from settlestar.llm import near_copies as copies
 from settlestar.plans.storage import pin, scratch_root, write_table
 
@@ -144,3 +144,8 @@ def middle_filled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mined_negatives(embeddings: DataFrame) -> DataFrame:
     """Hard negatives for every fiftieth embedding."""
     return hard_negatives.hard_negatives(embeddings, F.col("vec_id") % 50 == 0)
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents by a language model of six in seven of them."""
+    return language_model.score_texts(_table(spark, tables_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
