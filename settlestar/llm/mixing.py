@@ -110,12 +110,13 @@ class Mix:
     seed: int
 
     def times(self, docs: DataFrame, column: str = "times") -> DataFrame:
-        """Add ``column``, 0 to 3, to documents like those the mix was planned for."""
-        keyed = docs.withColumns({"_mix": F.to_json(self.members), "_order": _order(self.id_col, self.seed), "_id": F.col(self.id_col).cast("string")})
+        """Add ``column``, 0 to 3, to documents like those the mix was planned for; an earlier column of that name is replaced."""
+        keyed = docs.drop(column).select(
+            F.struct("*").alias("_doc"), F.to_json(self.members).alias("_mix"), _order(self.id_col, self.seed).alias("_order"), F.col(self.id_col).cast("string").alias("_id")
+        )
         keyed = keyed.join(F.broadcast(self.cuts.select("_mix", "_base", "_whole")), "_mix", "left")
-        keyed = keyed.withColumn("_base", F.col("_base") + _taken()).drop("_whole")
         keyed = keyed.join(self.extra.select("_mix", "_id", F.lit(1).alias("_more")), ["_mix", "_id"], "left")
-        return keyed.withColumn(column, F.col("_base") + F.coalesce("_more", F.lit(0))).drop("_mix", "_order", "_id", "_base", "_more")
+        return keyed.select("_doc.*", (F.col("_base") + _taken() + F.coalesce("_more", F.lit(0))).alias(column))
 
 
 def _order(id_col: str, seed: int) -> Column:

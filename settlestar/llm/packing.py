@@ -18,6 +18,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from settlestar.plans.storage import pin
 
@@ -39,17 +40,29 @@ def byte_bpe(tokenizer_dir: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
+@cache
+def _patient_bpe(tokenizer_dir: str) -> Tokenizer:
+    return Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+
+
+def token_ids(text: str, tokenizer_dir: str) -> np.ndarray:
+    """The ids of a text. Those with very long runs of white space, which the fast tokenizer refuses, take the slower one."""
+    try:
+        return byte_bpe(tokenizer_dir).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_patient_bpe(tokenizer_dir).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64())])
 
 
 def _tokenise(tokenizer_dir: str, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_bpe(tokenizer_dir)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part, rows = batch.slice(at, 256), []
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END).astype("<u4")
+                    ids = np.append(token_ids(text or "", tokenizer_dir), END).astype("<u4")
                     rows += [(doc, k, len(x := ids[k : k + length]), x.tobytes(), len(ids)) for k in range(0, len(ids), length)]
                 yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), PIECE)], schema=PIECE)
 
