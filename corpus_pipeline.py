@@ -23,30 +23,30 @@ def _stored(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 
 def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Documents with a number of their own in ``_row``."""
-    return _stored(spark, docs.withColumn("_row", F.monotonically_increasing_id()))
+    """Documents with a number of their own in ``row``, their columns together in ``doc``, so that no names can clash."""
+    return _stored(spark, docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Reject documents that the classifier chain calls toxic."""
     rows = _numbered(spark, docs)
-    toxic = _stored(spark, queries.judge_toxicity(rows, tables_dir, "_row").where("toxic").select("_row"))
-    return rows.join(toxic, "_row", "left_anti").select(docs.columns)
+    toxic = _stored(spark, queries.judge_toxicity(rows.select("row", "doc.text"), tables_dir, "row").where("toxic").select("row"))
+    return rows.join(toxic, "row", "left_anti").select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
     rows = _numbered(spark, docs)
-    surplus = _stored(spark, near_copies(rows, "_row").where("NOT kept").select("_row"))
-    return rows.join(surplus, "_row", "left_anti").select(docs.columns)
+    surplus = _stored(spark, near_copies(rows.select("row", "doc.text"), "row").where("NOT kept").select("row"))
+    return rows.join(surplus, "row", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights."""
     rows = _numbered(spark, docs)
-    plan, _ = queries.plan_sources(rows, "_row")
-    used = plan.times(rows, "_times")
-    return used.where("_times > 0").withColumn("_use", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))).select(docs.columns)
+    plan, _ = queries.plan_sources(rows.select("row", "doc.source", "doc.text"), "row")
+    used = plan.times(rows.select("row", "doc.source", "doc"), "times")
+    return used.where("times > 0").select("doc", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
