@@ -44,24 +44,24 @@ def build_dim_date(rows: DataFrame, col: str = "reporting_date") -> DataFrame:
     )
 
 
-def _members(rows: DataFrame, col: str, alias: str) -> DataFrame:
+def members(rows: DataFrame, col: str, alias: str) -> DataFrame:
     return rows.select(present_or_null(col).alias(alias)).where(F.col(alias).isNotNull())
 
 
 def build_dim_merchant(rows: DataFrame) -> DataFrame:
     """One row per merchant name that is neither NULL nor '', keyed 1..n by name."""
-    return dense_keys(_members(rows, "merchant", "merchant_name"), ["merchant_name"], "merchant_key")
+    return dense_keys(members(rows, "merchant", "merchant_name"), ["merchant_name"], "merchant_key")
 
 
 def build_dim_card(rows: DataFrame) -> DataFrame:
     """One row per card number that is neither NULL nor '', keyed 1..n by number as text."""
-    return dense_keys(_members(rows, "card_number", "card_number"), ["card_number"], "card_key")
+    return dense_keys(members(rows, "card_number", "card_number"), ["card_number"], "card_key")
 
 
 def build_dim_acquirer(rows: DataFrame) -> DataFrame:
     """One row per acquirer network group that is neither NULL nor '', keyed 1..n."""
     return dense_keys(
-        _members(rows, "acquirer_network_group", "acquirer_network_group"),
+        members(rows, "acquirer_network_group", "acquirer_network_group"),
         ["acquirer_network_group"],
         "acquirer_key",
     )
@@ -160,36 +160,42 @@ def build_star(rows: DataFrame) -> Star:
     return Star(**dims, fact_interchange=build_fact(rows, dims))
 
 
-def extend_dimension(
-    prior: DataFrame, members: DataFrame, natural_key: list[str], key: str
+def new_members(
+    prior: DataFrame, found: DataFrame, natural_key: list[str], key: str
 ) -> DataFrame:
-    """Add members not already in ``prior`` (compared exactly, NULL equal to NULL).
+    """Members not already in ``prior`` (compared exactly, NULL equal to NULL).
 
-    Prior rows are kept as they are; new members get keys max(prior key)+1, +2,
-    ... in ascending natural-key order. The new-member table is numbered with the
-    same distributed offsets as a fresh dimension.
+    They get keys max(prior key)+1, +2, ... in ascending natural-key order, numbered
+    with the same distributed offsets as a fresh dimension.
     """
-    candidates = members.select(*natural_key).distinct()
+    candidates = found.select(*natural_key).distinct()
     condition = None
     for c in natural_key:
         part = candidates[c].eqNullSafe(prior[c])
         condition = part if condition is None else condition & part
     new = candidates.join(prior.select(*natural_key), condition, "left_anti")
     start = prior.agg(F.coalesce(F.max(key), F.lit(0)).cast("bigint") + 1).first()[0]
-    added = dense_keys(new, natural_key, key, start=int(start))
+    return dense_keys(new, natural_key, key, start=int(start))
+
+
+def extend_dimension(
+    prior: DataFrame, found: DataFrame, natural_key: list[str], key: str
+) -> DataFrame:
+    """``prior``, whose rows are kept as they are, and the members it lacks."""
+    added = new_members(prior, found, natural_key, key)
     return prior.unionByName(added, allowMissingColumns=True)
 
 
 def extend_merchants(prior: DataFrame, rows: DataFrame) -> DataFrame:
     return extend_dimension(
-        prior, _members(rows, "merchant", "merchant_name"), ["merchant_name"], "merchant_key"
+        prior, members(rows, "merchant", "merchant_name"), ["merchant_name"], "merchant_key"
     ).select("merchant_key", "merchant_name")
 
 
 def extend_acquirers(prior: DataFrame, rows: DataFrame) -> DataFrame:
-    members = _members(rows, "acquirer_network_group", "acquirer_network_group")
+    found = members(rows, "acquirer_network_group", "acquirer_network_group")
     return extend_dimension(
-        prior, members, ["acquirer_network_group"], "acquirer_key"
+        prior, found, ["acquirer_network_group"], "acquirer_key"
     ).select("acquirer_key", "acquirer_network_group")
 
 
@@ -255,9 +261,9 @@ def conformance(rows: DataFrame, prior: dict[str, DataFrame]) -> DataFrame:
         )
 
     seen = {
-        "merchant": (_members(rows, "merchant", "m").groupBy("m").count(), ["m"]),
+        "merchant": (members(rows, "merchant", "m").groupBy("m").count(), ["m"]),
         "acquirer": (
-            _members(rows, "acquirer_network_group", "m").groupBy("m").count(),
+            members(rows, "acquirer_network_group", "m").groupBy("m").count(),
             ["m"],
         ),
         "category": (

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlestar.operators import approx, cleaning, quality, reports, star as star_ops, versions
-from settlestar.plans import jobs
+from settlestar.operators import analysis, approx, cleaning, quality, reports, star as star_ops, versions
+from settlestar.functions.time import utc_date
+from settlestar.plans import jobs, upkeep
 from settlestar.plans.storage import new_run_dir, scratch_root
 from settlestar.schema import BUSINESS_COLUMNS, FACT_COLUMNS, TYPED_COLUMNS, Star
 from settlestar.sources.feed import read_feed, read_prior_dimension, table_path
@@ -395,3 +396,60 @@ def acquirer_switchers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merchant_product_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.merchant_product_mix(star(spark, tables_dir))
+
+
+# Corrections, closing and publishing -----------------------------------------------------
+
+
+def consolidate_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every merchant name with the merchant and key it is merged into, after storing both."""
+    earlier = _prior(spark, tables_dir)["merchant_keys"]
+    return upkeep.consolidate_merchants(
+        spark, earlier, accepted_rows(spark, tables_dir), star(spark, tables_dir), scratch_root(spark, "merchants")
+    )
+
+
+def withdraw_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge all files, withdraw those received in December 2024, and list what changed."""
+    root, path = scratch_root(spark, "withdrawal"), table_path(tables_dir, "settlement_feed")
+    jobs.merge_feed_files(spark, path, root)
+    december = F.date_trunc("month", utc_date("received_at")) == F.lit("2024-12-01").cast("date")
+    return upkeep.withdraw_files(spark, path, root, feed(spark, tables_dir).where(december).select("batch_id").distinct())
+
+
+def close_month_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upkeep.close_books(spark, table_path(tables_dir, "settlement_feed"), scratch_root(spark, "books"))
+
+
+def publish_flat_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the star as one flat table with masked card numbers, and read it back."""
+    path = f"{scratch_root(spark, 'extract')}/settlement_lines"
+    jobs.write_table(analysis.flat_extract(star(spark, tables_dir)), path)
+    return jobs.read_table(spark, path)
+
+
+# Analyses --------------------------------------------------------------------------------
+
+
+def merchant_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.revenue_forecast(star(spark, tables_dir))
+
+
+def revenue_change_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.revenue_bridge(star(spark, tables_dir))
+
+
+def card_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.card_retention(star(spark, tables_dir))
+
+
+def interchange_fee_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.fee_audit(star(spark, tables_dir))
+
+
+def match_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.matched_refunds(star(spark, tables_dir))
+
+
+def find_double_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.double_settlements(star(spark, tables_dir))

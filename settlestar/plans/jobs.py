@@ -22,7 +22,7 @@ from settlestar.plans.storage import (
     read_table,
     write_table,
 )
-from settlestar.schema import FACT_COLUMNS, FACT_TYPES, Star
+from settlestar.schema import FACT_COLUMNS, FACT_TYPES, FEED_COLUMNS, Star
 from settlestar.sources.feed import read_feed
 
 DIMENSIONS = ["dim_date", "dim_merchant", "dim_card", "dim_acquirer", "dim_category"]
@@ -243,10 +243,16 @@ def merge_feed_files(spark: SparkSession, feed_path: str, root: str) -> DataFram
     equals applying them one by one in receipt order, and reapplying a file
     changes nothing. Each merge writes the new state and the list of applied
     files to a new folder and then publishes it; a merge stopped before
-    publishing is simply redone from the last published state.
+    publishing is simply redone from the last published state. Files that were
+    withdrawn (see ``upkeep.withdraw_files``) are skipped.
     """
-    feed = read_feed(spark, feed_path)
-    previous, files, run_dir = latest_published(spark, root), _feed_files(feed), new_run_dir(root, "merge")
+    previous, run_dir = latest_published(spark, root), new_run_dir(root, "merge")
+    if previous:
+        withdrawn = read_table(spark, f"{previous}/withdrawn_files")
+    else:
+        withdrawn = spark.createDataFrame([], "batch_id string")
+    feed = read_feed(spark, feed_path).join(withdrawn, "batch_id", "left_anti").select(*FEED_COLUMNS)
+    files = _feed_files(feed)
     pending = _pending(feed, files, previous)
     if previous:
         merged = versions.merge_files(read_table(spark, f"{previous}/candidates"), pending)
@@ -254,6 +260,7 @@ def merge_feed_files(spark: SparkSession, feed_path: str, root: str) -> DataFram
         merged = versions.latest_candidates(versions.receipts(versions.loadable_lines(pending)))
     write_table(merged, f"{run_dir}/candidates")
     write_table(files, f"{run_dir}/applied_files")
+    write_table(withdrawn, f"{run_dir}/withdrawn_files")
     mark_published(spark, root, run_dir, "merge")
     return versions.current_state(read_table(spark, f"{run_dir}/candidates"))
 

@@ -940,6 +940,205 @@ UNION ALL SELECT 'merchant_rank', count(*) FROM merchant_totals
 UNION ALL SELECT 'reconciliation', 1"""
 )
 
+CLEAN_NAME = "trim(nfc_normalize({}), chr(32) || chr(9) || chr(10) || chr(13) || chr(160))"
+
+CONSOLIDATE_MERCHANTS = (
+    LABELLED_CTES
+    + f""",
+used AS (SELECT merchant AS name, count(*) AS n FROM accepted WHERE merchant IS NOT NULL GROUP BY 1),
+listed AS (
+  SELECT k.merchant_key AS old_key, coalesce(k.merchant_name, u.name) AS name, coalesce(u.n, 0) AS n
+  FROM merchant_keys k FULL JOIN used u ON k.merchant_name = u.name
+),
+formed AS (SELECT *, {CLEAN_NAME.format("name")} AS form FROM listed),
+folded AS (SELECT *, lower(form) AS fold FROM formed WHERE form <> ''),
+forms AS (
+  SELECT fold, form, sum(n) AS n, min(old_key) AS old_key
+  FROM (SELECT fold, form, name, max(n) AS n, min(old_key) AS old_key FROM folded GROUP BY ALL) GROUP BY ALL
+),
+best AS (
+  SELECT fold, form AS merchant_name FROM forms
+  QUALIFY row_number() OVER (PARTITION BY fold ORDER BY n DESC, CASE WHEN n = 0 THEN old_key END, form) = 1
+),
+keyed AS (
+  SELECT b.*, (SELECT min(old_key) FROM folded f WHERE f.fold = b.fold) AS key FROM best b
+),
+merged AS (
+  SELECT fold, merchant_name, coalesce(key, (SELECT max(merchant_key) FROM merchant_keys)
+    + row_number() OVER (PARTITION BY key IS NULL ORDER BY merchant_name)) AS merchant_key FROM keyed
+)
+SELECT f.old_key, f.name AS source_name, CAST(f.n AS BIGINT) AS rows,
+       CAST(m.merchant_key AS BIGINT) AS merchant_key, m.merchant_name
+FROM folded f JOIN merged m ON f.fold = m.fold"""
+)
+
+STATE = """
+  SELECT * FROM (
+    SELECT *, count(*) OVER (PARTITION BY id) AS k FROM (
+      SELECT DISTINCT {columns} FROM (
+        SELECT *, max(received_at) OVER (PARTITION BY id) AS last_at FROM lines WHERE {seen}
+      ) WHERE received_at = last_at)
+  ) WHERE k = 1"""
+
+WITHDRAWN = "date_trunc('month', timezone('UTC', received_at)) = DATE '2024-12-01'"
+
+WITHDRAW_FEED_FILES = (
+    LINES_CTE
+    + f""",
+gone AS (SELECT DISTINCT batch_id FROM settlement_feed WHERE {WITHDRAWN}),
+before AS ({STATE.format(columns=VCOLS, seen="true")}),
+after AS ({STATE.format(columns=VCOLS, seen="batch_id NOT IN (SELECT batch_id FROM gone)")}),
+ids AS (SELECT DISTINCT id FROM lines WHERE batch_id IN (SELECT batch_id FROM gone))
+SELECT i.id AS interchange_id,
+       CASE WHEN b.id IS NOT NULL AND a.id IS NULL THEN 'removed'
+            WHEN a.id IS NOT NULL AND (b.id IS NULL OR b IS DISTINCT FROM a) THEN 'restored'
+            ELSE 'unchanged' END AS outcome,
+       b.settlement_amount AS settlement_before, b.interchange_revenue AS revenue_before,
+       a.settlement_amount AS settlement_after, a.interchange_revenue AS revenue_after
+FROM ids i LEFT JOIN before b ON i.id = b.id LEFT JOIN after a ON i.id = a.id"""
+)
+
+CLOSE_MONTH_BOOKS = (
+    LINES_CTE
+    + f""",
+months AS (
+  SELECT DISTINCT date_trunc('month', reporting_date) AS first_day,
+         timezone('UTC', date_trunc('month', reporting_date) + INTERVAL 1 MONTH + INTERVAL 5 DAY) AS closes
+  FROM lines WHERE reporting_date IS NOT NULL
+),
+seen AS (
+  SELECT m.first_day, l.* FROM months m JOIN lines l ON l.received_at < m.closes
+  QUALIFY l.received_at = max(l.received_at) OVER (PARTITION BY m.first_day, l.id)
+),
+closed_versions AS (SELECT DISTINCT first_day, {VCOLS} FROM seen),
+closed AS (
+  SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY first_day, id) AS k FROM closed_versions)
+  WHERE k = 1 AND date_trunc('month', reporting_date) = first_day
+),
+now AS ({STATE.format(columns=VCOLS, seen="true")}),
+both_sides AS (
+  SELECT reporting_date, acquirer_network_group AS g, 1 AS cl, settlement_amount AS cs, interchange_revenue AS cr,
+         0 AS nl, 0 AS ns, 0 AS nr FROM closed
+  UNION ALL SELECT reporting_date, acquirer_network_group, 0, 0, 0, 1, settlement_amount, interchange_revenue
+  FROM now WHERE reporting_date IS NOT NULL
+)
+SELECT CAST(year(reporting_date) AS INTEGER) AS year, CAST(month(reporting_date) AS INTEGER) AS month,
+       g AS acquirer_network_group, CAST(sum(cl) AS BIGINT) AS closed_lines,
+       CAST(coalesce(sum(cs), 0) AS {M28}) AS closed_settlement, CAST(coalesce(sum(cr), 0) AS {M28}) AS closed_revenue,
+       CAST(sum(nl) AS BIGINT) AS current_lines,
+       CAST(coalesce(sum(ns), 0) AS {M28}) AS current_settlement, CAST(coalesce(sum(nr), 0) AS {M28}) AS current_revenue,
+       CAST(coalesce(sum(nr), 0) - coalesce(sum(cr), 0) AS DECIMAL(29,2)) AS revenue_adjustment
+FROM both_sides GROUP BY 1, 2, 3"""
+)
+
+REVENUE_CHANGE_BRIDGE = (
+    STAR_CTES
+    + f""",
+cells AS (
+  SELECT d.year * 12 + d.month AS mon, d.year, d.month, f.category_key AS c,
+         coalesce(sum(f.settlement_amount), 0) AS v, coalesce(sum(f.interchange_revenue), 0) AS r
+  FROM fact_interchange f JOIN dim_date d ON f.date_key = d.date_key
+  JOIN dim_category g ON f.category_key = g.category_key GROUP BY ALL
+),
+months AS (SELECT mon, year, month, sum(v) AS v, sum(r) AS r FROM cells GROUP BY ALL),
+effects AS (
+  SELECT n.*, p.v AS v0, p.r AS r0, CAST(p.r AS DOUBLE) / nullif(CAST(p.v AS DOUBLE), 0) AS q0,
+         (SELECT sum(CAST(a.v AS DOUBLE) * coalesce(CAST(b.r AS DOUBLE) / nullif(CAST(b.v AS DOUBLE), 0),
+                                                    CAST(p.r AS DOUBLE) / nullif(CAST(p.v AS DOUBLE), 0)))
+          FROM cells a LEFT JOIN cells b ON b.mon = a.mon - 1 AND b.c = a.c WHERE a.mon = n.mon) AS e
+  FROM months n JOIN months p ON p.mon = n.mon - 1
+)
+SELECT year, month, CAST(r0 AS {M28}) AS prev_revenue, CAST(r AS {M28}) AS total_revenue,
+       CAST(v - v0 AS DOUBLE) * q0 AS volume_effect,
+       CASE WHEN v0 <> 0 THEN e - CAST(v AS DOUBLE) * q0 END AS mix_effect,
+       CASE WHEN v0 <> 0 THEN CAST(r AS DOUBLE) - e END AS rate_effect
+FROM effects"""
+)
+
+CARD_COHORT_RETENTION = (
+    STAR_CTES
+    + f""",
+used AS (
+  SELECT c.card_key, d.year * 12 + d.month - 1 AS mon, f.interchange_revenue AS r
+  FROM fact_interchange f JOIN dim_date d ON f.date_key = d.date_key JOIN dim_card c ON f.card_key = c.card_key
+),
+cohorts AS (SELECT card_key, min(mon) AS began FROM used GROUP BY 1),
+sizes AS (SELECT began, count(*) AS n FROM cohorts GROUP BY 1),
+cells AS (
+  SELECT began, mon, count(DISTINCT card_key) AS active, sum(r) AS r FROM used JOIN cohorts USING (card_key) GROUP BY 1, 2
+)
+SELECT CAST(began // 12 AS INTEGER) AS cohort_year, CAST(began % 12 + 1 AS INTEGER) AS cohort_month,
+       CAST(mon - began AS INTEGER) AS months_since, CAST(n AS BIGINT) AS cohort_cards,
+       CAST(active AS BIGINT) AS active_cards, {bps("active", "n")} AS retention_bps, CAST(r AS {M28}) AS revenue
+FROM cells JOIN sizes USING (began)"""
+)
+
+INTERCHANGE_FEE_AUDIT = (
+    STAR_CTES
+    + f""",
+rates AS (
+  SELECT category_key, {bps("sum(interchange_revenue)", "sum(settlement_amount)")} AS rate_bps
+  FROM fact_interchange WHERE category_key IS NOT NULL GROUP BY 1
+),
+judged AS (
+  SELECT f.*, r.rate_bps, CAST(round(CAST(f.settlement_amount * r.rate_bps AS DECIMAL(32,2)) * 0.0001, 2) AS {M28}) AS expected
+  FROM fact_interchange f JOIN rates r ON f.category_key = r.category_key
+  WHERE r.rate_bps IS NOT NULL AND f.settlement_amount IS NOT NULL AND f.interchange_revenue IS NOT NULL
+)
+SELECT j.interchange_id, a.acquirer_network_group, g.combined_category, j.settlement_amount, j.interchange_revenue,
+       j.rate_bps, j.expected AS expected_revenue, CAST(j.interchange_revenue - j.expected AS DECIMAL(29,2)) AS revenue_gap
+FROM judged j JOIN dim_category g ON j.category_key = g.category_key
+LEFT JOIN dim_acquirer a ON j.acquirer_key = a.acquirer_key
+WHERE abs(j.interchange_revenue - j.expected) > 0.01 + 0.01 * abs(j.settlement_amount)"""
+)
+
+FLAT_LINES = """
+FROM fact_interchange f LEFT JOIN dim_date d ON f.date_key = d.date_key
+LEFT JOIN dim_merchant m ON f.merchant_key = m.merchant_key LEFT JOIN dim_card c ON f.card_key = c.card_key
+LEFT JOIN dim_acquirer a ON f.acquirer_key = a.acquirer_key LEFT JOIN dim_category g ON f.category_key = g.category_key"""
+
+PUBLISH_FLAT_EXTRACT = (
+    STAR_CTES
+    + f"""
+SELECT f.interchange_id, d.full_date, d.year, d.month, d.month_name, d.quarter, m.merchant_name, f.card_key,
+       CASE WHEN length(c.card_number) >= 16
+            THEN left(c.card_number, 6) || repeat('*', length(c.card_number) - 10) || right(c.card_number, 4)
+            ELSE repeat('*', length(c.card_number)) END AS masked_card,
+       a.acquirer_network_group, g.usage_type, g.product_type, g.combined_category,
+       f.settlement_amount, f.interchange_revenue, f.transaction_count {FLAT_LINES}"""
+)
+
+MATCH_REFUNDS = (
+    STAR_CTES
+    + """,
+dated AS (SELECT f.*, d.full_date FROM fact_interchange f LEFT JOIN dim_date d ON f.date_key = d.date_key),
+fitting AS (
+  SELECT r.interchange_id AS id, p.interchange_id AS purchase_id, p.full_date AS purchase_date, p.settlement_amount AS purchase_amount
+  FROM dated r JOIN dated p ON r.card_key = p.card_key AND r.merchant_key = p.merchant_key
+  WHERE r.settlement_amount < 0 AND p.full_date <= r.full_date AND p.settlement_amount >= -r.settlement_amount
+  QUALIFY row_number() OVER (PARTITION BY r.interchange_id ORDER BY p.full_date DESC, p.interchange_id) = 1
+)
+SELECT r.interchange_id, r.full_date AS refund_date, r.settlement_amount, r.interchange_revenue,
+       p.purchase_id, p.purchase_date, p.purchase_amount
+FROM dated r LEFT JOIN fitting p ON r.interchange_id = p.id WHERE r.settlement_amount < 0"""
+)
+
+FIND_DOUBLE_SETTLEMENTS = (
+    STAR_CTES
+    + """,
+named AS (
+  SELECT f.interchange_id AS id, d.full_date AS day, f.card_key, f.settlement_amount, lower(m.merchant_name) AS shop,
+         a.acquirer_network_group AS acquirer
+  FROM fact_interchange f JOIN dim_date d ON f.date_key = d.date_key JOIN dim_merchant m ON f.merchant_key = m.merchant_key
+  LEFT JOIN dim_acquirer a ON f.acquirer_key = a.acquirer_key WHERE f.settlement_amount <> 0
+)
+SELECT b.id AS interchange_id, b.day AS full_date, b.acquirer AS acquirer_network_group, b.settlement_amount,
+       a.id AS earlier_id, a.day AS earlier_date, a.acquirer AS earlier_acquirer
+FROM named b JOIN named a ON a.card_key = b.card_key AND a.settlement_amount = b.settlement_amount AND a.shop = b.shop
+ AND b.day - a.day <= 3 AND (a.day < b.day OR (a.day = b.day AND a.id < b.id))
+QUALIFY row_number() OVER (PARTITION BY b.id ORDER BY a.day DESC, a.id DESC) = 1"""
+)
+
 # Query name -> reference SQL, for the queries whose result the SQL states exactly.
 BY_QUERY = {
     "scan_staging": SCAN_STAGING,
@@ -1009,4 +1208,13 @@ BY_QUERY = {
     "acquirer_switchers": ACQUIRER_SWITCHERS,
     "merchant_product_mix": MERCHANT_PRODUCT_MIX,
     "nightly_settlement_run": NIGHTLY_SETTLEMENT_RUN,
+    "consolidate_merchants": CONSOLIDATE_MERCHANTS,
+    "withdraw_feed_files": WITHDRAW_FEED_FILES,
+    "close_month_books": CLOSE_MONTH_BOOKS,
+    "revenue_change_bridge": REVENUE_CHANGE_BRIDGE,
+    "card_cohort_retention": CARD_COHORT_RETENTION,
+    "interchange_fee_audit": INTERCHANGE_FEE_AUDIT,
+    "publish_flat_extract": PUBLISH_FLAT_EXTRACT,
+    "match_refunds": MATCH_REFUNDS,
+    "find_double_settlements": FIND_DOUBLE_SETTLEMENTS,
 }

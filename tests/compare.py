@@ -20,13 +20,13 @@ def duckdb_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, places=9):
     if v is None:
         return None
     if isinstance(v, float):
         if v != v:
             return None
-        return round(v, 9)
+        return round(v, places)
     if isinstance(v, decimal.Decimal):
         return str(v.quantize(decimal.Decimal("0.01"))) if v == v.to_integral() or True else str(v)
     if isinstance(v, dt.datetime):
@@ -42,14 +42,14 @@ def _norm(v):
     return v
 
 
-def spark_rows(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
+def spark_rows(df, places: int = 9) -> list[tuple]:
+    return [tuple(_norm(x, places) for x in r) for r in df.collect()]
 
 
-def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+def duck_rows(con, sql: str, places: int = 9) -> tuple[list[str], list[tuple]]:
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
-    return cols, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
+    return cols, [tuple(_norm(x, places) for x in r) for r in cur.fetchall()]
 
 
 def _key(row):

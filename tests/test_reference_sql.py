@@ -9,6 +9,8 @@ from compare import diff, duck_rows, duckdb_connection, spark_rows
 from settlestar.plans import entrypoints
 from settlestar.plans.reference_sql import BY_QUERY
 
+# Money computed in floating point, in another order of adding up.
+PLACES = {"revenue_change_bridge": 4}
 ORDERED = {"kpi_top_merchants", "kpi_interchange_rate", "kpi_merchant_rank"}
 
 
@@ -25,6 +27,6 @@ def _folders():
 def test_matches_reference_sql(spark, folder, name):
     df = getattr(entrypoints, name)(spark, folder)
     con = duckdb_connection(folder)
-    cols, expected = duck_rows(con, BY_QUERY[name])
+    cols, expected = duck_rows(con, BY_QUERY[name], PLACES.get(name, 9))
     assert df.columns == cols
-    assert diff(spark_rows(df), expected, ordered=name in ORDERED) == ""
+    assert diff(spark_rows(df, PLACES.get(name, 9)), expected, ordered=name in ORDERED) == ""
