@@ -1,9 +1,9 @@
 """Finding licence texts and notices by conditional compression.
 
-Around each word that licences use, every template with enough of its words there
-is compared word by word, over about its own length. Text that repeats a template
-compresses far better when the template is given as a dictionary; what that saves
-decides between templates that share as many words with the text.
+Text that repeats a template compresses far better when the template is given as a
+dictionary. Around each word that licences use, a block of about each template's
+length is compressed with and without it, and the templates are ranked by the bytes
+they save. The first whose wording is close enough, word by word, is what stands there.
 """
 
 from __future__ import annotations
@@ -18,20 +18,19 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LEVEL = 3
 CUE = r"licen[cs]|copyright|permission|redistribut|public domain|spdx|warrant"
 DIFFERENT = 0.2
 """A match may differ from its template in this share of the template's words, but not in what tells licences apart."""
+SAVED = 0.4
+"""A template comes into question if it saves at least this share of what it saves on itself."""
 TELLING = re.compile(
     r"\bgnu \w+|\b(?:mit(?: 0)?|apache|mozilla|bsd|isc|cc0)\b|\bnon ?commercial|\bno ?deriv|\bshare ?alike|\b(?:nc|nd|sa)\b"
-    r"|\bendorse|\badvertising materials"
+    r"|\bendorse|\badvertising materials|\bidentifier \w+"
 )
 """Names of licences and of their terms, in words parted by single spaces."""
 VERSION = re.compile(r"\bv?(\d+(?: [1-9]\d*)?)\b(?: 0\b)*")
 
-_WARRANTY = (
-    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE '
-    "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."
-)
 _BSD = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
     "conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
@@ -72,7 +71,9 @@ TEMPLATES: list[tuple[str, str]] = [
         'files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, '
         "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software "
         "is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be "
-        "included in all copies or substantial portions of the Software. " + _WARRANTY,
+        "included in all copies or substantial portions of the Software. "
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE '
+        "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
     ),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
@@ -121,7 +122,18 @@ TEMPLATES: list[tuple[str, str]] = [
         "this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("MIT", "The MIT License (MIT)"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    *((f"{short}-{version}", f"Licensed under the {short}v{version.removesuffix('.0')}.") for short, _, versions in _GNU for version in versions),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    (
+        "Zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages "
+        "arising from the use of this software. Permission is granted to anyone to use this software for any purpose, including commercial "
+        "applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    ),
 ]
+TEMPLATES += [(name, f"SPDX-License-Identifier: {name}") for name in dict(TEMPLATES)]
 
 _WORD = re.compile(r"\w+")
 _TAIL = re.compile(r"(?:[.-]\d+)*")
@@ -159,8 +171,13 @@ class _Template:
         for cue, at in _cues(text, list(_WORD.finditer(text))):
             self.cues.setdefault(cue, []).append(at)
         given = zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self.compressor = zstandard.ZstdCompressor(level=3, dict_data=given)
+        given.precompute_compress(level=LEVEL)
+        self.compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=given)
+        self.least = SAVED * self.saving(zstandard.ZstdCompressor(level=LEVEL), text.lower().encode())
 
+    def saving(self, plain: zstandard.ZstdCompressor, block: bytes) -> int:
+        """Bytes by which a block is smaller when compressed with the template at hand."""
+        return len(plain.compress(block)) - len(self.compressor.compress(block))
 
     def is_meant(self, said: str) -> bool:
         """Whether a text names the same licence, terms and version. Without a version, numbers only count clauses."""
@@ -170,7 +187,7 @@ class _Template:
 
 @cache
 def _prepared(templates: tuple[tuple[str, str], ...]) -> tuple[zstandard.ZstdCompressor, list[_Template]]:
-    return zstandard.ZstdCompressor(level=3), [_Template(t) for _, t in templates]
+    return zstandard.ZstdCompressor(level=LEVEL), [_Template(t) for _, t in templates]
 
 
 def scan(text: str, templates: tuple[tuple[str, str], ...]) -> list[dict]:
@@ -182,29 +199,38 @@ def scan(text: str, templates: tuple[tuple[str, str], ...]) -> list[dict]:
     for cue, w in _cues(text, words):
         if w < free:
             continue
-        matches = []
+        ranked = []
         for n, t in enumerate(prepared):
-            best = None
             for at in t.cues.get(cue, ()):
-                # The template's cue is laid on the text's, with room for words put in or left out.
-                first = max(free, w - at - t.different)
-                near = lowered[first : w - at + len(t.words) + t.different]
-                if len(t.known.difference(near)) > t.different:
-                    continue
-                same = _aligned(near, t.words)
-                if same and same[2] <= t.different and first + same[0] <= w < first + same[1] and (best is None or same[2] < best[2]):
-                    best = first + same[0], first + same[1], same[2]
-            # A version may go on after the last word that matches.
-            if best and t.is_meant(text[words[best[0]].start() : _TAIL.match(text, words[best[1] - 1].end()).end()]):
-                said = text[words[best[0]].start() : words[best[1] - 1].end()].lower().encode()
-                saving = len(plain.compress(said)) - len(t.compressor.compress(said))
-                matches.append((len(t.words) - best[2], saving, -n, best))
-        if matches:
-            _, saving, n, (a, free, differences) = max(matches)
-            found.append({"license": templates[-n][0], "start": words[a].start(), "end": words[free - 1].end(), "saved_bytes": saving, "differences": differences})
+                # The template's cue is laid on the text's.
+                first, last = max(free, w - at), min(len(words), w - at + len(t.words))
+                saved = t.saving(plain, text[words[first].start() : words[last - 1].end()].lower().encode())
+                if saved > 0 and saved >= t.least:
+                    ranked.append((-saved, n, at))
+        for saved, n, at in sorted(ranked):
+            match = _confirmed(prepared[n], at, w, free, text, words, lowered)
+            if match:
+                a, free, differences = match
+                found.append({"license": templates[n][0], "start": words[a].start(), "end": words[free - 1].end(), "saved_bytes": -saved, "differences": differences})
+                break
     return found
 
 
+def _confirmed(t: _Template, at: int, w: int, free: int, text: str, words: list[re.Match], lowered: list[str]) -> tuple[int, int, int] | None:
+    """First and last word and differences of a template whose word ``at`` is the text's word ``w``, if close enough."""
+    # There is room for words put in or left out.
+    first = max(free, w - at - t.different)
+    near = lowered[first : w - at + len(t.words) + t.different]
+    if len(t.known.difference(near)) > t.different:
+        return None
+    same = _aligned(near, t.words)
+    if not same or same[2] > t.different or not first + same[0] <= w < first + same[1]:
+        return None
+    a, b = first + same[0], first + same[1]
+    # A version may go on after the last word that matches.
+    return (a, b, same[2]) if t.is_meant(text[words[a].start() : _TAIL.match(text, words[b - 1].end()).end()]) else None
+
+
 def _aligned(near: list[str], wording: list[str]) -> tuple[int, int, int] | None:
     """The part of some words that matches a wording best, and how many words differ."""
     pairs = [m for m in SequenceMatcher(None, near, wording, autojunk=False).get_matching_blocks() if m.size]

@@ -1,9 +1,9 @@
 """Judging web addresses by rules and by how their hosts are linked.
 
 Addresses that a rule fits take its verdict. For the others, trust spreads from
-allowed hosts along the links, and distrust from blocked hosts against them. Both
-are shares of a host's personalised PageRank over the host graph, so one bad link
-among many weighs little. A subdomain and the host right above it count as linked
+allowed hosts along the links, and distrust from blocked hosts against them, each
+host dividing what it has among its links. Both are judged as parts of the host's
+ordinary PageRank, so one bad link among many weighs little. A subdomain and the host right above it count as linked
 both ways, as one owner runs them.
 """
 
@@ -20,8 +20,6 @@ from settlestar.plans.storage import pin
 DAMPING = 0.85
 CHANGE = 1e-6
 """Ranks are final once none changes more than this in a round."""
-ROUNDS = ceil(log(CHANGE) / log(DAMPING))
-"""After so many rounds no rank can change more, whatever the links."""
 MARGIN = 0.1
 """A host is blocked where its share of distrust exceeds that of trust by more than this."""
 
@@ -58,24 +56,25 @@ def _first_fitting(rules: list[Rule], host: str, path: str) -> Column:
 
 
 def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The share of each host's own personalised PageRank that lies on seeds, for several kinds at once.
+    """The share of each host's PageRank that came from seeds, for several kinds of rank at once.
 
     ``edges`` has ``kind``, ``source``, ``target``, each pair once; ``seeds`` has
-    ``kind``, ``host`` and ``seed``, from 0 to 1, for every host. Returns ``kind``,
-    ``host`` and ``received``: of the rank that a walk from the host along its edges
-    leaves on other steps than the first, the part on seeds, from 0 to 1. Each of a
-    host's edges counts alike, however many others lead to its target.
+    ``kind``, ``host`` and ``seed``, from 0 to 1, for every host. Seeds start with
+    rank, and every host divides what it passes on evenly among its targets. Returns
+    ``kind``, ``host`` and ``received``: the rank that reached the host from seeds
+    over links, as a part of the rank it has when every host is a seed.
     """
     degree = edges.groupBy("kind", "source").agg(F.count(F.lit(1)).alias("_n"))
     edges = pin(edges.join(degree, ["kind", "source"]).withColumn("_part", DAMPING / F.col("_n")))
     seeds = pin(seeds.select("kind", "host", F.col("seed").alias("_seed")))
     if edges.isEmpty():
         return seeds.select("kind", "host", F.lit(0.0).alias("received"))
-    # ``_all`` is the rank if every host were a seed.
+    # ``_all`` is the ordinary rank, where every host is a seed.
     ranks = seeds.select("*", (F.col("_seed") * (1 - DAMPING)).alias("rank"), F.lit(1 - DAMPING).alias("_all"))
-    for _ in range(ROUNDS):
-        sent = edges.join(ranks.select("kind", F.col("host").alias("target"), "rank", "_all"), ["kind", "target"])
-        got = sent.groupBy("kind", F.col("source").alias("host")).agg(F.sum(F.col("rank") * F.col("_part")).alias("_got"), F.sum(F.col("_all") * F.col("_part")).alias("_got_all"))
+    # All changes together shrink by the damping in each round, from at most the number of hosts.
+    for _ in range(ceil(log(CHANGE / seeds.count()) / log(DAMPING))):
+        sent = edges.join(ranks.select("kind", F.col("host").alias("source"), "rank", "_all"), ["kind", "source"])
+        got = sent.groupBy("kind", F.col("target").alias("host")).agg(F.sum(F.col("rank") * F.col("_part")).alias("_got"), F.sum(F.col("_all") * F.col("_part")).alias("_got_all"))
         then = ranks.withColumnsRenamed({"rank": "_before", "_all": "_before_all"}).join(got, ["kind", "host"], "left")
         then = pin(then.withColumns({
             "rank": F.col("_seed") * (1 - DAMPING) + F.coalesce("_got", F.lit(0.0)), "_all": 1 - DAMPING + F.coalesce("_got_all", F.lit(0.0)),
@@ -84,8 +83,7 @@ def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         ranks = then.select("kind", "host", "_seed", "rank", "_all")
         if change < CHANGE:
             break
-    came, most = F.col("rank") - F.col("_seed") * (1 - DAMPING), F.col("_all") - (1 - DAMPING)
-    return ranks.select("kind", "host", F.when(most > CHANGE, came / most).otherwise(0.0).alias("received"))
+    return ranks.select("kind", "host", ((F.col("rank") - F.col("_seed") * (1 - DAMPING)) / F.col("_all")).alias("received"))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", html_col: str = "html", id_col: str = "page_id") -> DataFrame:
@@ -105,10 +103,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", html_c
     above = above.join(hosts.select(F.col("host").alias("target")), "target", "left_semi").select("source", "target")
     links = links.union(above).union(above.select("target", "source"))
     links = pin(links.where("source != target AND source != '' AND target != ''").distinct())
-    # A host is distrusted for the hosts it links to, and trusted for those that link to it.
-    both = links.select(F.lit("distrust").alias("kind"), "source", "target").union(
-        links.select(F.lit("trust"), F.col("target"), F.col("source"))
-    )
+    # Trust goes to the hosts that are linked to, distrust to those that link.
+    both = links.select(F.lit("trust").alias("kind"), "source", "target").union(links.select(F.lit("distrust"), F.col("target"), F.col("source")))
     # A host is a seed as far as rules allow or block its pages.
     counts = ruled.groupBy("host").agg(
         F.avg((F.coalesce(F.col("_rule.verdict"), F.lit("")) == "allow").cast("double")).alias("trust"),

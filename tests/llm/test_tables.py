@@ -127,5 +127,14 @@ def test_ranks_settle_where_links_form_a_circle(spark):
     edges = spark.createDataFrame([("k", "a", "b"), ("k", "b", "a")], "kind string, source string, target string")
     seeds = spark.createDataFrame([("k", "a", 0.0), ("k", "b", 1.0)], "kind string, host string, seed double")
     got = {r["host"]: r["received"] for r in url_filter.spread(edges, seeds).collect()}
-    # The rank of a is 0.85 of b's, and b's is 0.15 + 0.85 of a's.
-    assert abs(got["a"] - 0.15 / (1 - 0.85**2)) < 1e-5
+    # The rank of a is 0.85 of b's, and b's is 0.15 + 0.85 of a's. With both as seeds, each has 1.
+    assert abs(got["a"] - 0.85 * 0.15 / (1 - 0.85**2)) < 1e-5
+
+
+def test_a_seed_divides_its_rank_among_its_links(spark):
+    links = [("k", "single", "only")] + [("k", "portal", f"one of 50, {i}") for i in range(50)]
+    hosts = sorted({h for link in links for h in link[1:]})
+    edges = spark.createDataFrame(links, "kind string, source string, target string")
+    seeds = spark.createDataFrame([("k", h, float(h in ("single", "portal"))) for h in hosts], "kind string, host string, seed double")
+    got = {r["host"]: r["received"] for r in url_filter.spread(edges, seeds).collect()}
+    assert abs(got["only"] - 0.85 / 1.85) < 1e-5 and abs(got["one of 50, 7"] - 0.85 / 50 / (1 + 0.85 / 50)) < 1e-5

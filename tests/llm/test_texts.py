@@ -96,6 +96,25 @@ def test_short_notices_beside_long_licences_are_found():
     assert {r["differences"] for r in got} == {0} and text[got[1]["start"] :].startswith(mit[:-1])
 
 
+def test_common_short_forms_are_found():
+    texts = {
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: LGPL-3.0": ["LGPL-3.0"],
+        "The MIT License (MIT)": ["MIT"],
+        "Licensed under the GPLv3": ["GPL-3.0"],
+        "Available under the terms of the MIT License (see below), or licensed under the Apache License, Version 2.0": ["Apache-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+    }
+    assert {t: [r["license"] for r in licenses.scan(t, tuple(licenses.TEMPLATES))] for t in texts} == texts
+
+
+def test_nothing_is_found_without_compression(monkeypatch):
+    text = f"{prose(1)}. {licenses.TEMPLATES[3][1]}"
+    assert [r["license"] for r in licenses.scan(text, tuple(licenses.TEMPLATES))] == ["MIT"]
+    monkeypatch.setattr(licenses._Template, "saving", lambda *_: 0)
+    assert licenses.scan(text, tuple(licenses.TEMPLATES)) == []
+
+
 def test_near_relatives_are_told_apart():
     known = tuple(licenses.TEMPLATES)
     gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
