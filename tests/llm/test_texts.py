@@ -3,12 +3,14 @@
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from settlestar.llm import licenses, packing, toxicity
+from settlestar.llm import licenses, packing, shingles, toxicity
 from settlestar.llm.near_copies import near_copies
 from settlestar.llm.sampling import samples
 from settlestar.llm.shingles import mix
@@ -41,6 +43,52 @@ def test_near_copies_are_grouped_and_others_left_alone(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 8: 8, 9: 9, 10: 10, 11: 10, 20: 20, 21: 20}
 
 
+def hashed(text):
+    return next(shingles.words(pa.array([text]))).tolist()
+
+
+def test_words_of_all_scripts():
+    assert hashed("Don’t — “STOP”, ÉTÉ à\u00a0Ürümqi…") == hashed("don't stop été à ürümqi")
+    assert len(hashed("don't stop été à ürümqi")) == 6
+    assert hashed("今天天气很好。我们去公园!") == [h for c in "今天天气很好我们去公园" for h in hashed(c)]
+    assert hashed("Tokyo東京 2024年") == hashed("tokyo 東 京 2024 年")
+    assert hashed("𠀀a") == hashed("𠀀 a") and hashed("Привет, МИР") == hashed("привет мир")
+    texts = ["", None, "été", "x", "東京", "a b", "—", "é"]
+    assert [w.tolist() for w in shingles.words(pa.array(texts))] == [hashed(t) if t else [] for t in texts]
+
+
+def test_long_texts_are_cut_between_words(monkeypatch):
+    texts = ["naïve words and others " * 30, "東京は大きい" * 60, "a東 " * 100]
+    whole = [hashed(t) for t in texts]
+    monkeypatch.setattr(shingles, "SEGMENT", 100)
+    assert [hashed(t) for t in texts] == whole
+
+
+def test_chinese_near_copies_are_grouped(spark):
+    rng = random.Random(9)
+    text = "".join(rng.choice("天地人山水火木金土日月星云风雨雪花草树鸟鱼虫马牛羊门户车船米") for _ in range(300))
+    other = "".join(rng.sample(text, 300))
+    rows = [(1, text), (2, text[:150] + "新" + text[151:]), (3, f"{text[:100]}。{text[100:]}"), (4, other)]
+    got = {r["doc_id"]: r["group_id"] for r in near_copies(table(spark, rows)).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 4}
+
+
+def test_nearly_all_similar_pairs_are_found(spark):
+    """Against all pairs of weighted shingle sets, computed plainly."""
+    rng, rows = random.Random(5), []
+    for base in range(90):
+        words = prose(base, 120).split()
+        for _ in range(4):
+            copy = list(words)
+            for k in rng.sample(range(120), rng.randrange(0, 5)):
+                copy[k] = rng.choice(words)
+            rows.append((len(rows), " ".join(copy)))
+    group = {r["doc_id"]: r["group_id"] for r in near_copies(table(spark, rows)).collect()}
+    sets = [Counter(tuple(t.split()[k : k + 5]) for k in range(116)) for _, t in rows]
+    alike = [(a, b) for a in range(len(rows)) for b in range(a) if (both := (sets[a] & sets[b]).total()) and both / (sets[a] | sets[b]).total() >= 0.82]
+    assert len(alike) > 100 and sum(group[a] == group[b] for a, b in alike) >= 0.9 * len(alike)
+
+
 def test_a_large_group_of_near_copies_is_one(spark):
     base, rows = prose(5).split(), []
     for i in range(700):
