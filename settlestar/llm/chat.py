@@ -40,7 +40,9 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     jump = pin(messages.select("tree", "node", "parent").join(known, ["tree", "parent"]).select("tree", "node", F.col("parent").alias("up")))
     answered = jump.select("tree", F.col("up").alias("node")).distinct()
     paths = messages.join(answered, ["tree", "node"], "left_anti").select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("back"))
-    paths, step, most = pin(paths), 1, messages.count()
+    paths, step = pin(paths), 1
+    # No way to a root is longer than its tree has messages.
+    most = messages.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
     while step <= most and not jump.isEmpty():
         higher = paths.join(jump, ["tree", "node"]).select("tree", "leaf", F.col("up").alias("node"), (F.col("back") + step).alias("back"))
         paths = pin(paths.union(higher))

@@ -72,14 +72,19 @@ def _keys(longest: float, spread: float, dims: int):
     return run
 
 
-def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids and scores of each row's ``k`` largest scores, ties to smaller ids."""
-    for row in scores:
+def _best(queries: np.ndarray, vecs: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and scores of each query's ``k`` largest inner products, ties to smaller ids.
+
+    The last digits of a matrix product depend on its size. So all that may be among
+    the largest are multiplied once more, each by itself, and equal vectors score alike."""
+    slack = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vecs, axis=1).max()
+    for query, row, near in zip(queries, queries @ vecs.T, slack):
         at = np.arange(len(row))
         if len(row) > k:
-            at = np.flatnonzero(row >= np.partition(row, len(row) - k)[len(row) - k])
-        at = at[np.lexsort((ids[at], -row[at]))][:k]
-        yield ids[at], row[at]
+            at = np.flatnonzero(row >= np.partition(row, len(row) - k)[len(row) - k] - near)
+        scores = (vecs[at] * query).sum(axis=1)
+        order = np.lexsort((ids[at], -scores))[:k]
+        yield ids[at][order], scores[order]
 
 
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
@@ -97,7 +102,7 @@ def _against(ids: np.ndarray, vecs: np.ndarray, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield _found(ids, list(_best(vecs @ matrix(batch.column(1)).T, batch.column(0).to_numpy(), k + 1)))
+                yield _found(ids, list(_best(vecs, matrix(batch.column(1)), batch.column(0).to_numpy(), k + 1)))
 
     return run
 
@@ -117,7 +122,7 @@ def _in_windows(k: int):
             elif ids:
                 ids, vecs = [np.concatenate(ids)], [np.concatenate(vecs)]
                 for at in range(0, len(own), 256):
-                    yield _found(own[at : at + 256], list(_best(own_vecs[at : at + 256] @ vecs[0].T, ids[0], k + 1)))
+                    yield _found(own[at : at + 256], list(_best(own_vecs[at : at + 256], vecs[0], ids[0], k + 1)))
 
     return run
 

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from settlestar.llm.embedding_groups import embedding_groups
-from settlestar.llm.nearest import nearest
+from settlestar.llm.nearest import _best, nearest
 
 SCHEMA = "vec_id long, embedding array<float>, id string, vec int"
 ODD = [(900, None), (901, [0.0] * 8), (902, [math.nan] + [1.0] * 7), (903, [math.inf] + [1.0] * 7), (904, [None] + [1.0] * 7), (905, [])]
@@ -75,3 +75,16 @@ def test_cells_lose_no_link(spark, monkeypatch):
     whole = {tuple(r) for r in embedding_groups(table(spark, made_up())).collect()}
     monkeypatch.setattr(module, "CELL", 16)
     assert {tuple(r) for r in embedding_groups(table(spark, made_up())).collect()} == whole
+
+
+def test_equal_vectors_score_alike_in_blocks_of_any_size():
+    rng = np.random.default_rng(0)
+    vecs, query = rng.normal(size=(999, 64)), rng.normal(size=(3, 64))
+    vecs[500:] = vecs[7]
+    ids = np.arange(999)[::-1]
+    whole = [scores[found == 999 - 1 - 7] for found, scores in _best(query, vecs, ids, 999)]
+    for n in (1, 2, 5, 100):
+        for one, (_, scores) in zip(whole, _best(query, vecs[7 : 7 + n], ids[7 : 7 + n], n)):
+            assert one[0] in scores
+    best = [found for found, _ in _best(vecs[7:8], vecs, ids, 20)][0]
+    assert best.tolist() == list(range(20))
