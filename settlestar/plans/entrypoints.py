@@ -428,6 +428,21 @@ def publish_flat_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_table(spark, path)
 
 
+def _quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loaded(spark, tables_dir)[1]["quarantine"]
+
+
+def expire_card_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The card dimension without the numbers of cards unused for a year."""
+    return upkeep.expire_cards(
+        spark, feed(spark, tables_dir), _quarantine(spark, tables_dir), star(spark, tables_dir).dim_card, scratch_root(spark, "expiry")
+    )
+
+
+def repair_quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upkeep.repair_lines(spark, feed(spark, tables_dir), _quarantine(spark, tables_dir), scratch_root(spark, "repair"))
+
+
 # Analyses --------------------------------------------------------------------------------
 
 
@@ -453,3 +468,7 @@ def match_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_double_settlements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.double_settlements(star(spark, tables_dir))
+
+
+def merchants_sharing_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.merchants_sharing_cards(star(spark, tables_dir))

@@ -1139,6 +1139,53 @@ FROM named b JOIN named a ON a.card_key = b.card_key AND a.settlement_amount = b
 QUALIFY row_number() OVER (PARTITION BY b.id ORDER BY a.day DESC, a.id DESC) = 1"""
 )
 
+EXPIRE_CARD_NUMBERS = (
+    STAR_CTES
+    + """,
+used AS (SELECT card_number, max(reporting_date) AS last_used FROM trimmed GROUP BY 1),
+aged AS (
+  SELECT *, coalesce((SELECT max(reporting_date) FROM trimmed) - last_used > 365, false) AS expired FROM used
+)
+SELECT c.card_key, CASE WHEN NOT a.expired THEN c.card_number END AS card_number, a.last_used, a.expired
+FROM dim_card c JOIN aged a ON c.card_number = a.card_number"""
+)
+
+MERCHANTS_SHARING_CARDS = (
+    STAR_CTES
+    + f""",
+used AS (
+  SELECT DISTINCT m.merchant_name AS m, c.card_number AS c FROM fact_interchange f
+  JOIN dim_merchant m ON f.merchant_key = m.merchant_key JOIN dim_card c ON f.card_key = c.card_key
+),
+sizes AS (SELECT m, count(*) AS n FROM used GROUP BY 1),
+shared AS (SELECT a.m AS ma, b.m AS mb, count(*) AS k FROM used a JOIN used b ON a.c = b.c AND a.m < b.m GROUP BY 1, 2)
+SELECT ma AS merchant_a, mb AS merchant_b, CAST(a.n AS BIGINT) AS cards_a, CAST(b.n AS BIGINT) AS cards_b,
+       CAST(k AS BIGINT) AS shared_cards, {bps("k", "a.n + b.n - k")} AS overlap_bps
+FROM shared JOIN sizes a ON a.m = ma JOIN sizes b ON b.m = mb WHERE k >= 10 AND 100 * k >= 5 * (a.n + b.n - k)"""
+)
+
+MENDED = "regexp_replace(regexp_replace(interchange_id, '^TX-', ''), '\\.0$', '')"
+MENDED_ID = TYPED_ID.replace("interchange_id", MENDED)
+
+REPAIR_QUARANTINED_LINES = (
+    LABELLED_CTES
+    + f""",
+lines AS (
+  SELECT * FROM (SELECT {MENDED_ID} AS id, * EXCLUDE (interchange_id) FROM trimmed) WHERE id IS NOT NULL AND NOT {TOO_LONG}
+),
+now AS ({STATE.format(columns=VCOLS, seen="true")}),
+rejected AS (
+  SELECT {MENDED_ID.replace("interchange_id", "raw_id")} AS id, * EXCLUDE (interchange_id), {TOO_LONG} AS long
+  FROM labelled WHERE reject_reason IS NOT NULL
+)
+SELECT r.raw_id, r.id AS interchange_id, r.reject_reason,
+       CASE WHEN n.id IS NULL THEN 'rejected'
+            WHEN ({", ".join("r." + c for c in VCOLS.split(", ")[1:])}) IS NOT DISTINCT FROM ({", ".join("n." + c for c in VCOLS.split(", ")[1:])}) THEN 'loaded'
+            WHEN NOT r.long THEN 'replaced' ELSE 'rejected' END AS outcome,
+       r.settlement_amount, r.interchange_revenue
+FROM rejected r LEFT JOIN now n ON r.id = n.id"""
+)
+
 # Query name -> reference SQL, for the queries whose result the SQL states exactly.
 BY_QUERY = {
     "scan_staging": SCAN_STAGING,
@@ -1216,5 +1263,8 @@ BY_QUERY = {
     "interchange_fee_audit": INTERCHANGE_FEE_AUDIT,
     "publish_flat_extract": PUBLISH_FLAT_EXTRACT,
     "match_refunds": MATCH_REFUNDS,
+    "expire_card_numbers": EXPIRE_CARD_NUMBERS,
+    "merchants_sharing_cards": MERCHANTS_SHARING_CARDS,
+    "repair_quarantined_lines": REPAIR_QUARANTINED_LINES,
     "find_double_settlements": FIND_DOUBLE_SETTLEMENTS,
 }

@@ -88,3 +88,15 @@ def test_double_settlements_point_at_the_line_before(spark):
     )
     got = values(analysis.double_settlements(built), "interchange_id", "earlier_id", "acquirer_network_group", "earlier_acquirer")
     assert got == [(2, 1, None, "Net A"), (4, 3, "Net A", "Net A")]
+
+
+def test_merchants_share_cards_however_common_these_are(spark):
+    card = "40000000000000{:02}".format
+    shops = {"A": range(0, 12), "B": range(2, 14), "b": range(0, 12), "C": range(3, 12), "D": [*range(0, 9), *range(20, 30)]}
+    lines = [line(1, 10, 1, merchant=m, card_number=card(c)) for m, cards in shops.items() for c in cards]
+    # Everyone also takes one card, twice.
+    lines += [line(1, 10 + n, 1, merchant=m, card_number=card(99)) for m in shops for n in range(2)]
+    assert values(analysis.merchants_sharing_cards(star(spark, *lines))) == sorted([
+        ("A", "B", 13, 13, 11, 7333), ("A", "b", 13, 13, 13, 10000), ("B", "b", 13, 13, 11, 7333), ("A", "C", 13, 10, 10, 7692), ("C", "b", 10, 13, 10, 7692),
+        ("A", "D", 13, 20, 10, 4348), ("D", "b", 20, 13, 10, 4348), ("B", "C", 13, 10, 10, 7692),
+    ], key=lambda r: [(v is not None, str(v)) for v in r])
