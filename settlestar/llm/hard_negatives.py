@@ -23,7 +23,7 @@ TERMS = 1024
 """So many products of two remainders, each at most 125 from 0, add up to less than 2^24."""
 LARGEST = 2.0**60
 """Scores up to this are told apart by all primes."""
-CELL = 1 << 22
+CELL = 1 << 21
 """Components of the candidates that one task compares at a time."""
 ANCHORS = 32
 
@@ -168,13 +168,10 @@ def _pick_negatives(n: int, low: int, high: int):
 _KEPT = "anchor_id long, positive_id long, vec_id long, score long"
 
 
-def _compare(candidates: DataFrame, anchors: DataFrame, group: Column, size: int, primes: tuple[int, ...], pick) -> DataFrame:
-    """Let each anchor meet all candidates of its group, dealt to cells of about ``size``."""
-    candidates, anchors = candidates.withColumn("cell", group), anchors.withColumn("cell", group)
-    # One row per group; the join is planned by its measured size, and rows of a hot group are split.
-    parts = pin(candidates.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / size).alias("_parts")))
-    held = candidates.join(parts, "cell").withColumn("part", F.pmod(F.xxhash64("id"), "_parts")).withColumn("positives", F.lit(None).cast(anchors.schema["positives"].dataType))
-    asking = anchors.join(parts, "cell").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
+def _compare(candidates: DataFrame, anchors: DataFrame, primes: tuple[int, ...], pick) -> DataFrame:
+    """Let each anchor meet all candidates with its ``cell``, which are dealt to ``parts``."""
+    held = candidates.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumn("positives", F.lit(None).cast(anchors.schema["positives"].dataType))
+    asking = anchors.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     columns = ["id", "label", "vec", "positives"]
     both = held.select("cell", "part", F.lit(False).alias("asks"), *columns).union(asking.select("cell", "part", F.lit(True), *columns))
     return both.repartition("cell", "part").sortWithinPartitions("cell", "part", "asks").mapInArrow(_cells(primes, pick), _KEPT)
@@ -207,20 +204,20 @@ def hard_negatives(
     take no part.
     """
     named = pin(whole_vectors(rows, id_col, vector_col, label_col, scale))
-    # Labels may be of any type; their smallest ids stand for them.
-    numbers = pin(named.groupBy("label").agg(F.min("id").alias("_number")))
-    items = pin(named.join(numbers, "label").select("id", F.col("_number").alias("label"), "vec"))
-    size = items.agg(F.max(squared_length()).alias("most"), F.max(F.size("vec")).alias("dims")).first()
-    empty = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
-    if size["most"] is None:
-        return rows.sparkSession.createDataFrame([], empty)
-    primes, cell = enough_primes(size["most"]), max(1, CELL // max(1, size["dims"]))
-    asking = items.withColumn(id_col, F.col("id")).where(anchors).select("id", "label", "vec")
+    size = named.agg(F.max(squared_length()).alias("most"), F.max(F.size("vec")).alias("dims"), F.count(F.lit(1)).alias("n")).first()
+    if not size["n"]:
+        return rows.sparkSession.createDataFrame([], "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long")
+    primes, cell = enough_primes(size["most"]), max(1, CELL // size["dims"])
+    # Labels may be of any type; their smallest ids stand for them. Joined by measured size, so that rows of a hot label are split.
+    labels = pin(named.groupBy("label").agg(F.min("id").alias("_number"), F.ceil(F.count(F.lit(1)) / cell).alias("parts")))
+    items = pin(named.join(labels, "label").select("id", F.col("_number").alias("label"), "vec", "parts"))
+    asking = items.withColumn(id_col, F.col("id")).where(anchors).select("id", "label", "vec", "parts")
     none = F.lit(None).cast("array<struct<vec_id:bigint,score:bigint>>")
-    alike = _compare(items, asking.withColumn("positives", none), F.col("label"), cell, primes, _pick_positives(positives))
+    alike = _compare(items.withColumn("cell", F.col("label")), asking.withColumns({"cell": F.col("label"), "positives": none}), primes, _pick_positives(positives))
     best = pin(_first(alike, ["anchor_id"], positives).select("anchor_id", "vec_id", "score"))
     chosen = best.groupBy(F.col("anchor_id").alias("id")).agg(F.collect_list(F.struct("vec_id", "score")).alias("positives"))
-    found = _compare(items, asking.join(chosen, "id"), F.lit(0).cast("long"), cell, primes, _pick_negatives(negatives, *window))
+    all_rows = {"cell": F.lit(0).cast("long"), "parts": F.lit(-(-size["n"] // cell)).cast("long")}
+    found = _compare(items.withColumns(all_rows), asking.join(chosen, "id").withColumns(all_rows), primes, _pick_negatives(negatives, *window))
     mined = _first(found, ["anchor_id", "positive_id"], negatives).withColumnsRenamed({"vec_id": "negative_id", "score": "negative_score"})
     scored = best.select("anchor_id", F.col("vec_id").alias("positive_id"), F.col("score").alias("positive_score"))
     return mined.join(scored, ["anchor_id", "positive_id"]).select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
