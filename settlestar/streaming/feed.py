@@ -97,7 +97,7 @@ _INGEST_SCHEMA = (
     "interchange_id bigint, raw_id string, reporting_date date, card_number string, "
     "acquirer_network_group string, merchant string, usage_type string, product_type string, "
     "settlement_amount decimal(18,2), interchange_revenue decimal(18,2), transaction_count int, "
-    "batch_id string, received_at timestamp, reject_reason string, bucket int"
+    "batch_id string, received_at timestamp, reject_reason string, replaces timestamp, bucket int"
 )
 
 
@@ -114,7 +114,8 @@ def ingest_batch(batch: DataFrame, epoch_id: int, bronze_dir: str) -> None:
 
     A version is the ten trimmed business columns; its first receipt is the
     earliest (received_at, batch_id). Versions already stored by an earlier
-    epoch are skipped.
+    epoch are skipped, unless this receipt is the earlier one: files may land out of
+    order. Then the row is added again with the time of the receipt it replaces.
     """
     spark = batch.sparkSession
     first = (
@@ -124,28 +125,32 @@ def ingest_batch(batch: DataFrame, epoch_id: int, bronze_dir: str) -> None:
         .withColumn(BUCKET, bucket_of(*BUSINESS_COLUMNS))
     )
     stored = _bronze_epochs(spark, bronze_dir, before=epoch_id)
-    stored = stored.join(first.select(BUCKET).distinct(), BUCKET, "left_semi").select(
-        F.col("raw_id").alias("interchange_id"), *BUSINESS_COLUMNS[1:]
+    stored = (
+        stored.join(first.select(BUCKET).distinct(), BUCKET, "left_semi")
+        .groupBy(F.col("raw_id").alias("interchange_id"), *BUSINESS_COLUMNS[1:])
+        .agg(F.min(F.struct("received_at", "batch_id")).alias("_stored"))
     )
     cond = None
     for c in BUSINESS_COLUMNS:
         part = first[c].eqNullSafe(stored[c])
         cond = part if cond is None else cond & part
-    new = first.join(stored, cond, "left_anti")
-    typed = new.select(
+    new = first.join(stored, cond, "left").where(F.col("_stored").isNull() | (F.col("_first") < F.col("_stored")))
+    typed = new.select(*[first[c] for c in first.columns], F.col("_stored.received_at").alias("replaces")).select(
         cleaning.typed_id(F.col("interchange_id")).alias("interchange_id"),
         F.col("interchange_id").alias("raw_id"),
         *BUSINESS_COLUMNS[1:],
         F.col("_first.batch_id").alias("batch_id"),
         F.col("_first.received_at").alias("received_at"),
+        "replaces",
         BUCKET,
     ).withColumn("reject_reason", _early_reason())
-    rows = typed.select(*INGEST_COLUMNS, BUCKET)
+    rows = typed.select(*INGEST_COLUMNS, "replaces", BUCKET)
     accepted = F.col("reject_reason").isNull()
     write_epoch(rows.where(accepted), f"{bronze_dir}/rows", epoch_id, [BUCKET])
     write_epoch(rows.where(~accepted), f"{bronze_dir}/quarantine", epoch_id, [BUCKET])
     stored_new = _bronze_epochs(spark, bronze_dir).where(F.col(EPOCH) == epoch_id)
-    write_epoch(hourly_intake(stored_new), f"{bronze_dir}/hourly", epoch_id)
+    moved = stored_new.where(F.col("replaces").isNotNull()).withColumn("received_at", F.col("replaces"))
+    write_epoch(_hourly_change(stored_new, 1).unionByName(_hourly_change(moved, -1)), f"{bronze_dir}/hourly", epoch_id)
 
 
 def _bronze_epochs(spark: SparkSession, bronze_dir: str, before: int | None = None) -> DataFrame:
@@ -154,6 +159,23 @@ def _bronze_epochs(spark: SparkSession, bronze_dir: str, before: int | None = No
     )
 
 
+def _hourly_change(rows: DataFrame, sign: int) -> DataFrame:
+    """What rows add to the hourly intake, or take from it with a ``sign`` of -1."""
+    amount = F.col("settlement_amount")
+    return rows.groupBy(
+        utc_hour_start("received_at").alias("hour_start"), F.coalesce(F.col("reject_reason"), F.lit("accepted")).alias("reason")
+    ).agg(
+        (F.count(F.lit(1)) * sign).alias("lines"), money_sum(amount * sign).alias("settlement_total"), (F.count(amount) * sign).alias("settlement_n")
+    )
+
+
+def _earliest(rows: DataFrame) -> DataFrame:
+    """Each version once, at its earliest receipt."""
+    receipt = ("batch_id", "received_at")
+    first = rows.groupBy(*[c for c in INGEST_COLUMNS if c not in receipt]).agg(F.min(F.struct("received_at", "batch_id")).alias("_first"))
+    return first.select("*", "_first.*").select(*INGEST_COLUMNS)
+
+
 def ingest(stream: DataFrame, bronze_dir: str, checkpoint_dir: str) -> None:
     run_stream(stream, lambda df, e: ingest_batch(df, e, bronze_dir), checkpoint_dir)
 
@@ -161,21 +183,24 @@ def ingest(stream: DataFrame, bronze_dir: str, checkpoint_dir: str) -> None:
 def bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """Every distinct trimmed row once, at its first receipt, with its early reject reason
     (accepted rows and the quarantine together)."""
-    return _bronze_epochs(spark, bronze_dir).select(*INGEST_COLUMNS)
+    return _earliest(_bronze_epochs(spark, bronze_dir))
 
 
 def quarantine(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    return read_epochs(spark, f"{bronze_dir}/quarantine", _INGEST_SCHEMA).select(*INGEST_COLUMNS)
+    return _earliest(read_epochs(spark, f"{bronze_dir}/quarantine", _INGEST_SCHEMA))
 
 
 def stored_hourly_intake(spark: SparkSession, bronze_dir: str) -> DataFrame:
     """The hourly intake table kept by the ingest stream: per-epoch counts summed per hour."""
     parts = read_epochs(
         spark, f"{bronze_dir}/hourly",
-        "hour_start timestamp, reason string, lines bigint, settlement_total decimal(28,2)",
+        "hour_start timestamp, reason string, lines bigint, settlement_total decimal(28,2), settlement_n bigint",
     )
-    return parts.groupBy("hour_start", "reason").agg(
-        F.sum("lines").alias("lines"), money_sum("settlement_total").alias("settlement_total")
+    total = F.when(F.sum("settlement_n") > 0, F.sum("settlement_total")).cast("decimal(28,2)")
+    return (
+        parts.groupBy("hour_start", "reason")
+        .agg(F.sum("lines").alias("lines"), total.alias("settlement_total"))
+        .where(F.col("lines") > 0)
     )
 
 

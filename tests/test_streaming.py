@@ -1,8 +1,11 @@
 """Streaming jobs over feed files landed by the test, compared with the batch jobs."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from rows import feed, values
 from settlestar.operators import quality, versions
 from settlestar.plans.storage import scratch_root
 from settlestar.sources.feed import read_feed, table_path
@@ -69,3 +72,19 @@ def test_late_rows_are_alerted_once(spark, landed):
     streams.late_watch(stream, f"{root}/alerts", f"{root}/alerts_ck")
     streams.late_watch(stream, f"{root}/alerts", f"{root}/alerts_ck")
     assert _same(streams.stored_alerts(spark, f"{root}/alerts"), streams.late_rows(rows))
+
+
+def test_files_that_land_out_of_order_give_the_same_bronze_table(spark):
+    """Lines are made up: the same line resent twice, and one of which only the later receipt has another copy."""
+    at = lambda day: dt.datetime(2023, 1, day, 3)
+    files = [[{"interchange_id": "1"}], [{"interchange_id": "1"}, {"interchange_id": "2", "settlement_amount": None}], [{"interchange_id": "2", "settlement_amount": None}, {"interchange_id": "1"}]]
+    results = []
+    for order in ((0, 1, 2), (2, 0, 1), (2, 1, 0)):
+        root = scratch_root(spark, "order-test")
+        for n in order:
+            feed(spark, *({**line, "received_at": at(n + 1), "batch_id": f"STL-{n}"} for line in files[n])).coalesce(1).write.parquet(f"{root}/landing/part={n}")
+            streams.ingest(streams.read_landing(spark, f"{root}/landing/*"), f"{root}/bronze", f"{root}/checkpoint")
+        results.append((values(streams.bronze(spark, f"{root}/bronze"), "raw_id", "batch_id", "received_at"), values(streams.stored_hourly_intake(spark, f"{root}/bronze"))))
+    assert results[0][0] == [("1", "STL-0", at(1)), ("2", "STL-1", at(2))]
+    assert results[0][1] == [(at(1), "accepted", 1, "100.00"), (at(2), "accepted", 1, None)]
+    assert results[1:] == results[:1] * 2
