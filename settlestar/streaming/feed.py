@@ -1,26 +1,25 @@
 """Structured Streaming jobs over feed files as they land.
 
 Files land in a folder (one or more Parquet files per received feed file) and
-are read with the declared schema. Each job is a ``foreachBatch`` sink that
-turns one micro-batch into rows for its stored table and writes them to that
-table's folder for the micro-batch, ``epoch=<n>``. A replayed micro-batch (after
-a stop, Spark re-runs the last uncommitted epoch with the same files)
-overwrites its own folder and reads only earlier epochs, so every row is
-applied exactly once. The streaming checkpoint, in the shared folder, records
-which files each epoch read.
-
-Stored tables are partitioned by a hash bucket of their key; a micro-batch
-reads back only the buckets it touches, which dynamic partition pruning turns
-into a scan of those folders alone.
+are read with the declared schema. What a job must remember of earlier files (rows
+seen, the latest receipt of a line) is held in Spark's streaming state, so a
+micro-batch reads only its own files. Its changes are written to a folder of its
+own, ``epoch=<n>``. A micro-batch repeated after a stop gets the same files, state
+and time, and overwrites its folder with the same rows.
+
+The time of the micro-batch, which Spark keeps with its offsets, tells what is new:
+a row whose earliest time is this one was not there before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from settlestar.functions.money import money_sum
 from settlestar.functions.time import utc_hour_start
@@ -28,10 +27,7 @@ from settlestar.operators import cleaning, quality, versions
 from settlestar.plans.storage import is_missing
 from settlestar.schema import BUSINESS_COLUMNS, FEED_COLUMNS, FEED_SCHEMA, FILE_COLUMNS
 
-# Hash buckets of a stored streaming table; a micro-batch rewrites only the buckets it touches.
-BUCKETS = 8
 EPOCH = "epoch"
-BUCKET = "bucket"
 
 
 def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,18 +38,9 @@ def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int | N
     return reader.parquet(landing_dir)
 
 
-def bucket_of(*cols: str | Column) -> Column:
-    """A stable hash bucket of a key; NULL parts hash as themselves, not as missing."""
-    parts = [F.struct(F.col(c) if isinstance(c, str) else c) for c in cols]
-    return F.pmod(F.xxhash64(F.to_json(F.struct(*parts))), F.lit(BUCKETS)).cast("int")
-
-
-def write_epoch(df: DataFrame, table_dir: str, epoch_id: int, partition_by: list[str] | None = None) -> None:
+def write_epoch(df: DataFrame, table_dir: str, epoch_id: int, *partition_by: str) -> None:
     """Write one micro-batch's rows to its own folder, replacing it if the epoch is replayed."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table_dir}/{EPOCH}={epoch_id}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{table_dir}/{EPOCH}={epoch_id}")
 
 
 def read_epochs(spark: SparkSession, table_dir: str, schema: str, before: int | None = None) -> DataFrame:
@@ -76,7 +63,7 @@ def run_stream(
     available_now: bool = True,
 ) -> None:
     """Run ``handle`` on every micro-batch; with ``available_now`` stop when all files are read."""
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -97,7 +84,7 @@ _INGEST_SCHEMA = (
     "interchange_id bigint, raw_id string, reporting_date date, card_number string, "
     "acquirer_network_group string, merchant string, usage_type string, product_type string, "
     "settlement_amount decimal(18,2), interchange_revenue decimal(18,2), transaction_count int, "
-    "batch_id string, received_at timestamp, reject_reason string, replaces timestamp, bucket int"
+    "batch_id string, received_at timestamp, reject_reason string, moved boolean, quarantined boolean"
 )
 
 
@@ -109,54 +96,46 @@ def _early_reason() -> Column:
     )
 
 
-def ingest_batch(batch: DataFrame, epoch_id: int, bronze_dir: str) -> None:
-    """Append the versions first received in this micro-batch to bronze (or its quarantine).
+def first_receipts(stream: DataFrame) -> DataFrame:
+    """Rows of a feed stream that were not received before, or now turn out to have been received earlier.
 
-    A version is the ten trimmed business columns; its first receipt is the
-    earliest (received_at, batch_id). Versions already stored by an earlier
-    epoch are skipped, unless this receipt is the earlier one: files may land out of
-    order. Then the row is added again with the time of the receipt it replaces.
+    A row is the ten trimmed business columns; its first receipt is the earliest
+    (received_at, batch_id). ``moved`` marks a row already passed on with a later one,
+    since files may land out of order.
     """
-    spark = batch.sparkSession
-    first = (
-        cleaning.trim_columns(batch)
-        .groupBy(*BUSINESS_COLUMNS)
-        .agg(F.min(F.struct("received_at", "batch_id")).alias("_first"))
-        .withColumn(BUCKET, bucket_of(*BUSINESS_COLUMNS))
+    now = F.current_timestamp()
+    seen = cleaning.trim_columns(stream).withColumn("taken", now).groupBy(*BUSINESS_COLUMNS).agg(
+        F.min(F.struct("received_at", "batch_id", "taken")).alias("first"), F.min("taken").alias("known_since")
     )
-    stored = _bronze_epochs(spark, bronze_dir, before=epoch_id)
-    stored = (
-        stored.join(first.select(BUCKET).distinct(), BUCKET, "left_semi")
-        .groupBy(F.col("raw_id").alias("interchange_id"), *BUSINESS_COLUMNS[1:])
-        .agg(F.min(F.struct("received_at", "batch_id")).alias("_stored"))
+    typed = seen.where(F.col("first.taken") == now).select(
+        cleaning.typed_id(F.col("interchange_id")).alias("interchange_id"), F.col("interchange_id").alias("raw_id"), *BUSINESS_COLUMNS[1:],
+        "first.batch_id", "first.received_at", (F.col("known_since") < now).alias("moved"),
     )
-    cond = None
-    for c in BUSINESS_COLUMNS:
-        part = first[c].eqNullSafe(stored[c])
-        cond = part if cond is None else cond & part
-    new = first.join(stored, cond, "left").where(F.col("_stored").isNull() | (F.col("_first") < F.col("_stored")))
-    typed = new.select(*[first[c] for c in first.columns], F.col("_stored.received_at").alias("replaces")).select(
-        cleaning.typed_id(F.col("interchange_id")).alias("interchange_id"),
-        F.col("interchange_id").alias("raw_id"),
-        *BUSINESS_COLUMNS[1:],
-        F.col("_first.batch_id").alias("batch_id"),
-        F.col("_first.received_at").alias("received_at"),
-        "replaces",
-        BUCKET,
-    ).withColumn("reject_reason", _early_reason())
-    rows = typed.select(*INGEST_COLUMNS, "replaces", BUCKET)
-    accepted = F.col("reject_reason").isNull()
-    write_epoch(rows.where(accepted), f"{bronze_dir}/rows", epoch_id, [BUCKET])
-    write_epoch(rows.where(~accepted), f"{bronze_dir}/quarantine", epoch_id, [BUCKET])
-    stored_new = _bronze_epochs(spark, bronze_dir).where(F.col(EPOCH) == epoch_id)
-    moved = stored_new.where(F.col("replaces").isNotNull()).withColumn("received_at", F.col("replaces"))
-    write_epoch(_hourly_change(stored_new, 1).unionByName(_hourly_change(moved, -1)), f"{bronze_dir}/hourly", epoch_id)
+    return typed.withColumn("reject_reason", _early_reason())
+
+
+def ingest_batch(new: DataFrame, epoch_id: int, bronze_dir: str) -> None:
+    """Append one micro-batch of ``first_receipts`` to bronze, rejected rows to its quarantine, and its hours to the hourly intake."""
+    spark = new.sparkSession
+    write_epoch(new.withColumn("quarantined", F.col("reject_reason").isNotNull()), f"{bronze_dir}/rows", epoch_id, "quarantined")
+    rows = _bronze_epochs(spark, bronze_dir).where(F.col(EPOCH) == epoch_id)
+    hours, moved = _hourly_change(rows, 1), rows.where("moved")
+    if not moved.isEmpty():  # only then are older rows read: for the hours that the moved ones leave
+        hours = hours.unionByName(_hourly_change(_stored_before(moved, epoch_id, bronze_dir), -1))
+    write_epoch(hours, f"{bronze_dir}/hourly", epoch_id)
+
+
+def _stored_before(moved: DataFrame, epoch_id: int, bronze_dir: str) -> DataFrame:
+    """The given rows as bronze had them before the micro-batch."""
+    stored = _bronze_epochs(moved.sparkSession, bronze_dir, before=epoch_id)
+    names = ("raw_id", *BUSINESS_COLUMNS[1:])
+    # As JSON, since a plain join on the columns would lose rows that hold nulls.
+    row = F.to_json(F.struct(*names))
+    return _earliest(stored.withColumn("_row", row).join(moved.select(row.alias("_row")), "_row", "left_semi"))
 
 
 def _bronze_epochs(spark: SparkSession, bronze_dir: str, before: int | None = None) -> DataFrame:
-    return read_epochs(spark, f"{bronze_dir}/rows", _INGEST_SCHEMA, before).unionByName(
-        read_epochs(spark, f"{bronze_dir}/quarantine", _INGEST_SCHEMA, before)
-    )
+    return read_epochs(spark, f"{bronze_dir}/rows", _INGEST_SCHEMA, before)
 
 
 def _hourly_change(rows: DataFrame, sign: int) -> DataFrame:
@@ -177,7 +156,7 @@ def _earliest(rows: DataFrame) -> DataFrame:
 
 
 def ingest(stream: DataFrame, bronze_dir: str, checkpoint_dir: str) -> None:
-    run_stream(stream, lambda df, e: ingest_batch(df, e, bronze_dir), checkpoint_dir)
+    run_stream(first_receipts(stream), lambda df, e: ingest_batch(df, e, bronze_dir), checkpoint_dir)
 
 
 def bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -187,7 +166,7 @@ def bronze(spark: SparkSession, bronze_dir: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, bronze_dir: str) -> DataFrame:
-    return _earliest(read_epochs(spark, f"{bronze_dir}/quarantine", _INGEST_SCHEMA))
+    return _earliest(_bronze_epochs(spark, bronze_dir).where("quarantined"))
 
 
 def stored_hourly_intake(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -219,49 +198,44 @@ _TOTALS_SCHEMA = (
     "settlement_total decimal(28,2), settlement_n bigint, revenue_total decimal(28,2), "
     "revenue_n bigint, transaction_total bigint, transaction_n bigint, distinct_rows bigint"
 )
-_SEEN_SCHEMA = ", ".join(
-    f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields
-) + ", bucket int"
 
 
-def totals_batch(batch: DataFrame, epoch_id: int, totals_dir: str) -> None:
-    """Partial control totals per file for this micro-batch, plus the rows seen for the
-    first time (so copies split across micro-batches are counted once)."""
-    spark = batch.sparkSession
-    counted = batch.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        BUCKET, bucket_of("batch_id")
-    )
-    seen = read_epochs(spark, f"{totals_dir}/seen", _SEEN_SCHEMA, before=epoch_id)
-    seen = seen.join(counted.select(BUCKET).distinct(), BUCKET, "left_semi")
-    cond = None
-    for c in FEED_COLUMNS:
-        part = counted[c].eqNullSafe(seen[c])
-        cond = part if cond is None else cond & part
-    fresh = counted.join(seen, cond, "left_anti").withColumn("_fresh", F.lit(1))
-    marked = counted.join(
-        fresh.select(*FEED_COLUMNS, "_fresh"),
-        [counted[c].eqNullSafe(fresh[c]) for c in FEED_COLUMNS],
-        "left",
-    ).select(counted["*"], F.coalesce(F.col("_fresh"), F.lit(0)).alias("_fresh"))
-    n = F.col("_n")
+def marked_rows(stream: DataFrame) -> DataFrame:
+    """All rows of a feed stream, and each distinct one once more, marked ``fresh``, when it first comes."""
+    now = F.current_timestamp()
+    fresh = stream.withColumn("taken", now).groupBy(*FEED_COLUMNS).agg(F.min("taken").alias("since")).where(F.col("since") == now)
+    return stream.select(*FEED_COLUMNS, F.lit(False).alias("fresh")).unionByName(fresh.select(*FEED_COLUMNS, F.lit(True).alias("fresh")))
+
+
+def totals_batch(marked: DataFrame, epoch_id: int, totals_dir: str) -> None:
+    """Write what one micro-batch of ``marked_rows`` adds to the control totals of its files."""
+
+    def count(condition: Column) -> Column:
+        return F.count_if(~F.col("fresh") & condition)
+
+    def present(column: str) -> Column:
+        return count(F.col(column).isNotNull())
+
+    def received(column: str) -> Column:
+        return F.when(~F.col("fresh"), F.col(column))
+
     partial = marked.groupBy("batch_id").agg(
         F.max("received_at").alias("received_at"),
-        F.sum(n).alias("row_count"),
-        F.sum(F.when(F.col("interchange_id").isNull(), n).otherwise(0)).cast("bigint").alias("null_id_rows"),
-        money_sum(F.col("settlement_amount") * n).alias("settlement_total"),
-        F.sum(F.when(F.col("settlement_amount").isNotNull(), n).otherwise(0)).cast("bigint").alias("settlement_n"),
-        money_sum(F.col("interchange_revenue") * n).alias("revenue_total"),
-        F.sum(F.when(F.col("interchange_revenue").isNotNull(), n).otherwise(0)).cast("bigint").alias("revenue_n"),
-        F.sum(F.col("transaction_count").cast("bigint") * n).alias("transaction_total"),
-        F.sum(F.when(F.col("transaction_count").isNotNull(), n).otherwise(0)).cast("bigint").alias("transaction_n"),
-        F.sum("_fresh").cast("bigint").alias("distinct_rows"),
+        count(F.lit(True)).alias("row_count"),
+        count(F.col("interchange_id").isNull()).alias("null_id_rows"),
+        money_sum(received("settlement_amount")).alias("settlement_total"),
+        present("settlement_amount").alias("settlement_n"),
+        money_sum(received("interchange_revenue")).alias("revenue_total"),
+        present("interchange_revenue").alias("revenue_n"),
+        F.sum(received("transaction_count").cast("bigint")).alias("transaction_total"),
+        present("transaction_count").alias("transaction_n"),
+        F.count_if("fresh").alias("distinct_rows"),
     )
-    write_epoch(fresh.select(*FEED_COLUMNS, BUCKET), f"{totals_dir}/seen", epoch_id, [BUCKET])
     write_epoch(partial, f"{totals_dir}/partials", epoch_id)
 
 
 def control_totals(stream: DataFrame, totals_dir: str, checkpoint_dir: str) -> None:
-    run_stream(stream, lambda df, e: totals_batch(df, e, totals_dir), checkpoint_dir)
+    run_stream(marked_rows(stream), lambda df, e: totals_batch(df, e, totals_dir), checkpoint_dir)
 
 
 def stored_control_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
@@ -284,26 +258,86 @@ def stored_control_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
 
 # Current state and daily totals -----------------------------------------------------------
 
-_CANDIDATE_SCHEMA = (
+_LINE_SCHEMA = (
     "interchange_id bigint, reporting_date date, card_number string, acquirer_network_group string, "
     "merchant string, usage_type string, product_type string, settlement_amount decimal(18,2), "
-    "interchange_revenue decimal(18,2), transaction_count int, received_at timestamp, "
-    "batch_id string, _versions bigint, bucket int"
+    "interchange_revenue decimal(18,2), transaction_count int"
 )
 _DAILY_SCHEMA = (
     "reporting_date date, acquirer_network_group string, lines bigint, "
     "settlement_total decimal(28,2), settlement_n bigint, revenue_total decimal(28,2), "
     "revenue_n bigint, transactions bigint, transactions_n bigint"
 )
-_CANDIDATE_COLUMNS = versions.VERSION_COLUMNS + ["received_at", "batch_id", "_versions"]
 
 
-def _latest_candidates(stored: DataFrame) -> DataFrame:
-    """Per id, the candidate set written by the latest epoch that touched it."""
-    last = Window.partitionBy("interchange_id")
-    return stored.withColumn("_last", F.max(EPOCH).over(last)).where(
-        F.col(EPOCH) == F.col("_last")
-    ).drop("_last")
+def current_lines(stream: DataFrame) -> DataFrame:
+    """Per id of a feed stream, its latest line and whether that receipt was in conflict.
+
+    All are running extremes, which combine before the shuffle and need one row of
+    state per id. Among the versions of one receipt, the one with the largest and
+    the one with the smallest hash are the same only if there is just one.
+    """
+    lines = versions.loadable_lines(stream)
+    line = F.struct(*versions.VERSION_COLUMNS[1:])
+    # As JSON, since a hash of several columns would skip nulls.
+    marked = lines.select("interchange_id", *FILE_COLUMNS, F.xxhash64(F.to_json(line)).alias("hash"), line.alias("line"))
+    latest = marked.groupBy("interchange_id").agg(
+        F.max(F.struct("received_at", "hash", "line")).alias("_top"),
+        F.max(F.struct("received_at", F.bitwise_not("hash").alias("turned"))).alias("_low"),
+        F.min(F.struct((-F.unix_micros("received_at")).alias("latest_first"), "batch_id")).alias("_file"),
+    )
+    return latest.select(
+        "interchange_id", "_top.line.*", "_file.batch_id", "_top.received_at",
+        (F.col("_top.hash") != F.bitwise_not(F.col("_low.turned"))).alias("removed"),
+    )
+
+
+def current_state(stream: DataFrame, state_dir: str, checkpoint_dir: str) -> None:
+    """Keep the current-state table: every micro-batch adds the ids it touched, and the last row of an id counts."""
+    run_stream(current_lines(stream), lambda df, e: write_epoch(df, f"{state_dir}/lines", e), checkpoint_dir)
+
+
+def stored_current_state(spark: SparkSession, state_dir: str) -> DataFrame:
+    """One row per id holding its latest-received version (conflicting ids excluded)."""
+    stored = read_epochs(spark, f"{state_dir}/lines", f"{_LINE_SCHEMA}, batch_id string, received_at timestamp, removed boolean")
+    columns = [*versions.VERSION_COLUMNS, *FILE_COLUMNS]
+    last = stored.groupBy("interchange_id").agg(F.max_by(F.struct(*columns[1:], "removed"), EPOCH).alias("_last"))
+    return last.where("NOT _last.removed").select("interchange_id", "_last.*").select(*columns)
+
+
+_RECEIPT_STATE = "received long, line string, conflict boolean"
+
+
+def _replaced_line(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The line that counted for an id before the given receipts and the one that counts now, if they differ."""
+    received, line, conflict = state.get if state.exists else (None, None, False)
+    before = None if conflict else line
+    for chunk in chunks:
+        latest = int(chunk["received"].max())
+        if received is not None and latest < received:
+            continue
+        lines = set(chunk.loc[chunk["received"] == latest, "line"])
+        if latest == received:
+            conflict = conflict or lines != {line}
+        else:
+            received, line, conflict = latest, min(lines), len(lines) > 1
+    state.update((received, line, conflict))
+    after = None if conflict else line
+    if before != after:
+        yield pd.DataFrame({"before": [before], "after": [after]})
+
+
+def replaced_lines(stream: DataFrame) -> DataFrame:
+    """Per id whose current line changes, the old and the new line as JSON; null for none.
+
+    No aggregate of Spark gives the value that its state had before, so a function of
+    our own keeps the latest receipt of each id.
+    """
+    lines = versions.loadable_lines(stream).where("received_at IS NOT NULL")
+    receipts = lines.select("interchange_id", F.unix_micros("received_at").alias("received"), F.to_json(F.struct(*versions.VERSION_COLUMNS)).alias("line"))
+    return receipts.groupBy("interchange_id").applyInPandasWithState(
+        _replaced_line, "before string, after string", _RECEIPT_STATE, "update", GroupStateTimeout.NoTimeout
+    )
 
 
 def _daily_delta(rows: DataFrame, sign: int) -> DataFrame:
@@ -325,52 +359,27 @@ def _daily_delta(rows: DataFrame, sign: int) -> DataFrame:
     ).where(F.col("reporting_date").isNotNull())
 
 
-def current_state_batch(batch: DataFrame, epoch_id: int, state_dir: str) -> None:
-    """Merge one micro-batch into the current-state table and the daily totals.
+def daily_batch(replaced: DataFrame, epoch_id: int, daily_dir: str) -> None:
+    """Write what one micro-batch of ``replaced_lines`` changes in the daily totals: new lines less old ones."""
+    replaced = replaced.persist()
 
-    Only ids in the micro-batch are touched: their stored candidate sets (from
-    the buckets they hash to) are merged with the new receipts by the same
-    associative rule as the batch job, and written as this epoch's rows. The
-    daily totals get the difference between the old and new winning versions.
-    """
-    spark = batch.sparkSession
-    incoming = versions.receipts(versions.loadable_lines(batch)).withColumn(
-        BUCKET, bucket_of("interchange_id")
-    )
-    touched = incoming.select("interchange_id", BUCKET).distinct()
-    stored = read_epochs(spark, f"{state_dir}/candidates", _CANDIDATE_SCHEMA, before=epoch_id)
-    stored = stored.join(touched.select(BUCKET).distinct(), BUCKET, "left_semi")
-    old = _latest_candidates(stored).join(touched, ["interchange_id", BUCKET], "left_semi")
-    merged = versions.latest_candidates(
-        old.select(*versions.VERSION_COLUMNS, "received_at", "batch_id").unionByName(
-            incoming.select(*versions.VERSION_COLUMNS, "received_at", "batch_id")
-        )
-    ).withColumn(BUCKET, bucket_of("interchange_id"))
-    write_epoch(merged.select(*_CANDIDATE_COLUMNS, BUCKET), f"{state_dir}/candidates", epoch_id, [BUCKET])
-    before = old.where(F.col("_versions") == 1)
-    after = read_epochs(spark, f"{state_dir}/candidates", _CANDIDATE_SCHEMA).where(
-        (F.col(EPOCH) == epoch_id) & (F.col("_versions") == 1)
-    )
-    delta = _daily_delta(before, -1).unionByName(_daily_delta(after, 1))
-    daily = delta.groupBy("reporting_date", "acquirer_network_group").agg(
-        *[F.sum(c).alias(c) for c in delta.columns[2:]]
-    )
-    write_epoch(daily, f"{state_dir}/daily", epoch_id)
+    def lines(column: str) -> DataFrame:
+        return replaced.where(F.col(column).isNotNull()).select(F.from_json(column, _LINE_SCHEMA).alias("line")).select("line.*")
 
-
-def current_state(stream: DataFrame, state_dir: str, checkpoint_dir: str) -> None:
-    run_stream(stream, lambda df, e: current_state_batch(df, e, state_dir), checkpoint_dir)
+    delta = _daily_delta(lines("before"), -1).unionByName(_daily_delta(lines("after"), 1))
+    daily = delta.groupBy("reporting_date", "acquirer_network_group").agg(*[F.sum(c).alias(c) for c in delta.columns[2:]])
+    write_epoch(daily, daily_dir, epoch_id)
+    replaced.unpersist()
 
 
-def stored_current_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    """One row per id holding its latest-received version (conflicting ids excluded)."""
-    stored = read_epochs(spark, f"{state_dir}/candidates", _CANDIDATE_SCHEMA)
-    return versions.current_state(_latest_candidates(stored))
+def keep_daily_settlement(stream: DataFrame, daily_dir: str, checkpoint_dir: str) -> None:
+    """Keep the daily totals over the current lines, late and corrected ones included."""
+    run_stream(replaced_lines(stream), lambda df, e: daily_batch(df, e, daily_dir), checkpoint_dir)
 
 
-def stored_daily_settlement(spark: SparkSession, state_dir: str) -> DataFrame:
+def stored_daily_settlement(spark: SparkSession, daily_dir: str) -> DataFrame:
     """Daily totals per acquirer over the current versions."""
-    parts = read_epochs(spark, f"{state_dir}/daily", _DAILY_SCHEMA)
+    parts = read_epochs(spark, daily_dir, _DAILY_SCHEMA)
 
     def total(value: str, present: str, cast: str) -> Column:
         return F.when(F.sum(present) > 0, F.sum(value)).cast(cast)
@@ -441,6 +450,7 @@ __all__ = [
     "stored_control_totals",
     "current_state",
     "stored_current_state",
+    "keep_daily_settlement",
     "stored_daily_settlement",
     "daily_settlement",
     "late_watch",

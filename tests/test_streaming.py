@@ -1,6 +1,7 @@
 """Streaming jobs over feed files landed by the test, compared with the batch jobs."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ def test_current_state_and_daily_totals_equal_the_batch_jobs(spark, landed):
     current = streams.stored_current_state(spark, f"{root}/state")
     batch = versions.upsert_corrections(rows)
     assert _same(current, batch)
-    assert _same(streams.stored_daily_settlement(spark, f"{root}/state"), streams.daily_settlement(batch))
+    streams.keep_daily_settlement(stream, f"{root}/daily", f"{root}/daily_ck")
+    assert _same(streams.stored_daily_settlement(spark, f"{root}/daily"), streams.daily_settlement(batch))
 
 
 def test_replayed_micro_batch_changes_nothing(spark, landed):
@@ -48,9 +50,12 @@ def test_replayed_micro_batch_changes_nothing(spark, landed):
     streams.control_totals(stream, f"{root}/totals", f"{root}/totals_ck")
     expected = quality.batch_control_totals(rows)
     assert _same(streams.stored_control_totals(spark, f"{root}/totals"), expected)
-    last = spark.read.parquet(f"{root}/totals/partials").agg(F.max("epoch")).first()[0]
-    replay = spark.read.parquet(f"{root}/landing/part=2")
-    streams.totals_batch(replay, last, f"{root}/totals")
+    # Without the note that it was committed, the last micro-batch runs again.
+    last = max((p for p in Path(f"{root.removeprefix('file:')}/totals_ck/commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    streams.control_totals(stream, f"{root}/totals", f"{root}/totals_ck")
+    assert last.exists()
     assert _same(streams.stored_control_totals(spark, f"{root}/totals"), expected)
 
 
@@ -88,3 +93,18 @@ def test_files_that_land_out_of_order_give_the_same_bronze_table(spark):
     assert results[0][0] == [("1", "STL-0", at(1)), ("2", "STL-1", at(2))]
     assert results[0][1] == [(at(1), "accepted", 1, "100.00"), (at(2), "accepted", 1, None)]
     assert results[1:] == results[:1] * 2
+
+
+def test_a_later_micro_batch_needs_no_stored_rows(spark):
+    """After the first file, the stored tables are out of reach: lines (made up) that it held are still known."""
+    root = scratch_root(spark, "reach-test")
+    files = [[{"interchange_id": "1"}, {"interchange_id": "2"}], [{"interchange_id": "1"}, {"interchange_id": "2", "settlement_amount": "7.00"}]]
+    for n, lines in enumerate(files):
+        at = dt.datetime(2023, 1, n + 1)
+        feed(spark, *({**line, "received_at": at, "batch_id": f"STL-{n}"} for line in lines)).coalesce(1).write.parquet(f"{root}/landing/part={n}")
+        stream = streams.read_landing(spark, f"{root}/landing/*")
+        streams.ingest(stream, f"{root}/bronze{n}", f"{root}/ingest")
+        streams.keep_daily_settlement(stream, f"{root}/daily{n}", f"{root}/days")
+    assert values(streams.bronze(spark, f"{root}/bronze1"), "raw_id", "batch_id") == [("2", "STL-1")]
+    change = spark.read.parquet(f"{root}/daily1").where("lines IS NOT NULL")
+    assert values(change, "lines", "settlement_total") == [(0, "-93.00")]
