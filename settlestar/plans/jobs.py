@@ -265,20 +265,28 @@ def merge_feed_files(spark: SparkSession, feed_path: str, root: str) -> DataFram
     return versions.current_state(read_table(spark, f"{run_dir}/candidates"))
 
 
+REWRITTEN = "history rewritten"
+
+
 def extend_version_history(spark: SparkSession, feed_path: str, root: str) -> DataFrame:
     """Add feed files not yet applied to the version history under ``root``.
 
     Versions that have been replaced are written once, to the folder of the run
-    that saw their successor, and never again; only the current versions are
-    written anew. This relies on files arriving in the order of ``received_at``.
+    that saw their successor; only the current versions are written anew. A file that
+    arrives after one received later can put a version before or between closed ones.
+    Then the closed versions are all written again, and those of earlier runs no longer count.
     """
     feed = read_feed(spark, feed_path)
     previous, files, run_dir = latest_published(spark, root), _feed_files(feed), new_run_dir(root, "history")
-    pending = _pending(feed, files, previous)
+    pending, note = _pending(feed, files, previous), "history"
     if previous:
         known = stored_history(spark, root)
         changed = pin(versions.extend_history(known, pending))
-        closed = changed.join(known.where("NOT is_current"), ["interchange_id", "version_no"], "left_anti")
+        known_closed = known.where("NOT is_current")
+        if _reopens(known, known_closed, pending, changed):
+            note, closed = REWRITTEN, known_closed.join(changed, "interchange_id", "left_anti").unionByName(changed)
+        else:
+            closed = changed.join(known_closed, ["interchange_id", "version_no"], "left_anti")
         unchanged = read_table(spark, f"{previous}/current").join(changed, "interchange_id", "left_anti")
         current = unchanged.unionByName(changed.where("is_current"))
     else:
@@ -287,15 +295,27 @@ def extend_version_history(spark: SparkSession, feed_path: str, root: str) -> Da
     write_table(closed.where("NOT is_current").select(current.columns), f"{run_dir}/closed")
     write_table(current, f"{run_dir}/current")
     write_table(files, f"{run_dir}/applied_files")
-    mark_published(spark, root, run_dir, "history")
+    mark_published(spark, root, run_dir, note)
     return stored_history(spark, root)
 
 
+def _reopens(known: DataFrame, closed: DataFrame, pending: DataFrame, changed: DataFrame) -> bool:
+    """Whether late files change closed versions. Files in order are told by their time alone."""
+    last, first = known.agg(F.max("valid_from")).first()[0], pending.agg(F.min("received_at")).first()[0]
+    if last is None or first is None or first > last:
+        return False
+    touched = closed.join(changed.select("interchange_id").distinct(), "interchange_id", "left_semi")
+    # A version put before another moves its number or the end of the one before.
+    return not touched.select(changed.columns).subtract(changed).isEmpty()
+
+
 def stored_history(spark: SparkSession, root: str) -> DataFrame:
-    """All versions: those closed by any run, and the current ones of the last run."""
-    runs = [r["run"] for r in published_runs(spark, root).select("run").collect()]
-    current = read_table(spark, f"{latest_published(spark, root)}/current")
-    return spark.read.schema(current.schema).parquet(*(f"{run}/closed" for run in runs)).unionByName(current)
+    """All versions: those closed by any run since they were last rewritten, and the current ones of the last run."""
+    log = published_runs(spark, root).orderBy(F.desc("published_at"), F.desc("run")).collect()
+    rewritten = next((n for n, r in enumerate(log) if r["note"] == REWRITTEN), len(log) - 1)
+    current = read_table(spark, f"{log[0]['run']}/current")
+    closed = spark.read.schema(current.schema).parquet(*(f"{r['run']}/closed" for r in log[: rewritten + 1]))
+    return closed.unionByName(current)
 
 
 def _months(rows: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ import datetime as dt
 from decimal import Decimal
 
 from settlestar.functions.money import rate_band, ratio_order
-from settlestar.operators import cleaning, reports
+from settlestar.operators import cleaning, reports, versions
 from settlestar.plans import entrypoints, jobs
 from settlestar.plans.storage import scratch_root
 from settlestar.schema import FEED_SCHEMA
+from settlestar.sources.feed import read_feed
 
 
 def land(spark, folder, name, day, rows):
@@ -54,6 +55,18 @@ def test_history_keeps_closed_versions_and_long_values(spark):
     assert found == [(1, 1, "1.00", 1, 2, False), (1, 2, "2.00", 2, 3, False), (1, 3, "3.00", 3, None, True), (2, 1, "1.00", 1, None, True)]
 
 
+def test_files_in_any_order_give_the_same_history(spark):
+    """The file of day 2 arrives last, and puts a version between two that were closed by then."""
+    root = scratch_root(spark, "history-order")
+    feed = f"{root}/feed"
+    for day in (1, 3, 4, 2, 5):
+        land(spark, feed, f"f{day}", day, [("1", "Shop", 1, f"{day}.00"), (str(day + 10), "Cafe", 1, "1.00")])
+        got = jobs.extend_version_history(spark, feed, f"{root}/state")
+        whole = versions.version_history(read_feed(spark, feed))
+        assert got.columns == whole.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_a_file_that_arrives_in_two_parts_is_merged_whole(spark):
     root = scratch_root(spark, "merge-parts")
     feed = f"{root}/feed"
