@@ -3,7 +3,8 @@
 An archive holds stored (uncompressed) members: WARC records, each compressed by
 itself, and an index of their places. Readers find both through the ZIP directory
 and fetch single records without extracting anything. Paths may name any file
-system that PyArrow knows, so driver and executors can share them.
+system that PyArrow knows, also by the names that Spark uses for it, so driver and
+executors can share them.
 """
 
 from __future__ import annotations
@@ -34,6 +35,16 @@ _RUN = 1 << 24
 """Records are dealt to readers in stretches of about so many bytes."""
 
 
+def address(path: str) -> str:
+    """The address by which PyArrow finds what Spark finds at ``path``."""
+    scheme, colon, rest = path.partition(":")
+    if scheme in ("s3a", "s3n"):
+        return f"s3:{rest}"
+    if scheme == "dbfs":  # mounted as a local folder on every machine
+        return f"/dbfs/{rest.lstrip('/')}"
+    return path
+
+
 def _record(row: dict, date: str) -> bytes:
     """One WARC record: a whole response, or the headers of one that repeats another."""
     payload = row["payload"] or b""
@@ -62,7 +73,7 @@ def _write(folder: str, date: str):
         first = next((b for b in batches if b.num_rows), None)
         if first is None:
             return
-        system, root = fs.FileSystem.from_uri(folder)
+        system, root = fs.FileSystem.from_uri(address(folder))
         # A new name for each attempt: what a lost task left behind is never read.
         name, index, at = f"{uuid.uuid4().hex}.wacz", [], 0
         with system.open_output_stream(f"{root}/{name}") as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as archive:
@@ -142,7 +153,7 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List the place of every record, from the archives' indexes."""
     for batch in batches:
         for path in batch.column(0).to_pylist():
-            system, name = fs.FileSystem.from_uri(path)
+            system, name = fs.FileSystem.from_uri(address(path))
             with system.open_input_file(name) as file:
                 inside = {m.name: m for m in members(file) if m.stored}
                 file.seek(inside[INDEX].start)
@@ -189,7 +200,7 @@ def _fetch(columns: list[str]):
                         if file:
                             file.close()
                         path = place["archive"]
-                        system, name = fs.FileSystem.from_uri(path)
+                        system, name = fs.FileSystem.from_uri(address(path))
                         file = system.open_input_file(name)
                     rows.append(parse_record(file.read_at(place["length"], place["start"])))
                 yield pa.RecordBatch.from_pylist([{c: r[c] for c in columns} for r in rows], schema)

@@ -92,14 +92,17 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
     keyed = pages.withColumn("_digest", F.when(F.length("payload") >= LEAST_REPEATED, F.sha2("payload", 256)))
     same = keyed.where("_digest IS NOT NULL").groupBy("_digest").agg(F.max("page_id").alias("_whole"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    # Stored as a table, so that its size decides how it is joined.
+    # Stored as tables, so that their sizes decide how they are joined. Payloads are joined by page, never by
+    # digest, which very many pages can share or lack.
     write_table(same.select("_digest", "_whole"), f"{root}/repeated")
-    records = keyed.join(spark.read.parquet(f"{root}/repeated"), "_digest", "left").select(
+    repeats = keyed.select("page_id", "_digest").join(spark.read.parquet(f"{root}/repeated"), "_digest").where("page_id != _whole")
+    write_table(repeats.distinct(), f"{root}/revisits")
+    records = keyed.join(spark.read.parquet(f"{root}/revisits"), ["page_id", "_digest"], "left").select(
         F.col("page_id").cast("string").alias("record_id"),
         F.col("url").alias("uri"),
         F.lit("text/html; charset=utf-8").alias("content_type"),
         "payload",
-        F.when(~F.col("_whole").eqNullSafe(F.col("page_id")), F.col("_whole").cast("string")).alias("refers_to"),
+        F.col("_whole").cast("string").alias("refers_to"),
     )
     written = archives.write_archives(records, f"{root}/warc")
     read = archives.read_archives(written, ["record_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])

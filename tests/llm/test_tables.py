@@ -6,7 +6,7 @@ import struct
 
 from pyspark.sql import functions as F
 
-from settlestar.llm import archives, chat, mixing, url_filter
+from settlestar.llm import archives, chat, mixing, queries, url_filter
 from settlestar.plans.storage import scratch_root
 
 
@@ -49,6 +49,22 @@ def test_very_long_documents_leave_no_gap_in_a_mix(spark):
     assert 0 <= 1_500_000 - taken["all"] < 40 and 0 <= 2_000_000 - taken["one"] < 500
 
 
+def test_archives_are_found_by_the_addresses_of_spark():
+    given = ["s3a://bucket/a b/x.wacz", "dbfs:/mnt/x", "file:/tmp/x", "hdfs://name:8020/x", "/tmp/x"]
+    assert [archives.address(p) for p in given] == ["s3://bucket/a b/x.wacz", "/dbfs/mnt/x", *given[2:]]
+
+
+def test_archived_pages_refer_to_the_last_equal_one(spark):
+    """Pages are made up: equal ones of 999 and 1,000 bytes, one of many bytes but few characters, and empty ones."""
+    texts = {1: "a" * 1000, 2: "b" * 999, 3: "a" * 1000, 4: "b" * 999, 5: "é" * 500, 6: None, 7: "", 8: "a" * 1000, 9: "é" * 500}
+    tables = scratch_root(spark, "pages-test")
+    spark.createDataFrame([(n, None if n == 3 else f"http://a.example/{n}", t) for n, t in texts.items()], "page_id long, url string, html string").write.parquet(f"{tables}/pages.parquet")
+    got = {r["page_id"]: tuple(r)[1:] for r in queries.archived_pages(spark, tables).collect()}
+    last = {1: 8, 3: 8, 5: 9}
+    payloads = {n: (t or "").encode() for n, t in texts.items()}
+    assert got == {n: (len(b), hashlib.sha1(b).hexdigest(), "revisit" if n in last else "response", last.get(n)) for n, b in payloads.items()}
+
+
 def test_archives_give_back_what_was_written(spark):
     rows = [("1", "http://a.example/ü?x=1", b"<p>one</p>\r\n\r\ntwo", None), ("2", None, b"", None), ("3", "http://b.example/", None, None), ("4", "u", b"<p>one</p>\r\n\r\ntwo", "1"), ("5", "u", b"\x00" * 3_000_000, None), (None, "u", b"no id", None)]
     records = spark.createDataFrame(rows, "record_id string, uri string, payload binary, refers_to string").withColumn("content_type", F.lit("text/html"))
