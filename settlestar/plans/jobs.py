@@ -125,6 +125,8 @@ def incremental_load(
     ``prior`` holds merchant_keys, acquirer_keys and category_keys. Each is
     extended with the rows' unseen members (old keys kept) and written as a new
     table; the prior tables are only read. Date and card dimensions are built fresh.
+    Fails if a key of the result is missing, repeated or without its member, as it is
+    when an earlier dimension gives one key to two members.
     """
     dims = {
         "dim_date": star_ops.build_dim_date(rows),
@@ -143,7 +145,9 @@ def incremental_load(
         "year", (F.col("date_key") / 10000).cast("int")
     )
     write_table(fact, f"{run_dir}/fact_interchange", ["year"])
-    return read_star(spark, run_dir)
+    built = read_star(spark, run_dir)
+    verify_keys(built)
+    return built
 
 
 def reconcile(feed: DataFrame, labelled: DataFrame, fact: DataFrame) -> DataFrame:

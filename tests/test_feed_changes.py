@@ -3,6 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
+from rows import feed
 from settlestar.functions.money import rate_band, ratio_order
 from settlestar.operators import cleaning, reports, versions
 from settlestar.plans import entrypoints, jobs
@@ -88,6 +91,21 @@ def test_reports_follow_the_feed_from_empty_on(spark):
     assert [r["merchant_name"] for r in entrypoints.kpi_top_merchants(spark, tables).collect()] == ["Shop"]
 
 
+def test_a_load_into_dimensions_with_repeated_keys_fails(spark):
+    rows = cleaning.accepted(cleaning.prepare_feed(feed(spark, {"merchant": "Shop"})))
+    prior = {
+        "acquirer_keys": spark.createDataFrame([(1, "Net A")], "acquirer_key long, acquirer_network_group string"),
+        "category_keys": spark.createDataFrame([], "category_key long, usage_type string, product_type string, combined_category string"),
+    }
+    merchants = "merchant_key long, merchant_name string"
+    sound = prior | {"merchant_keys": spark.createDataFrame([(4, "Shop"), (6, "Cafe")], merchants)}
+    built = jobs.incremental_load(spark, rows, sound, f"{scratch_root(spark, 'prior-sound')}/run")
+    assert [r["merchant_key"] for r in built.fact_interchange.collect()] == [4]
+    broken = prior | {"merchant_keys": spark.createDataFrame([(4, "Shop"), (4, "Cafe")], merchants)}
+    with pytest.raises(jobs.KeyCheckFailed):
+        jobs.incremental_load(spark, rows, broken, f"{scratch_root(spark, 'prior-broken')}/run")
+
+
 def test_an_id_ends_where_the_text_does(spark):
     df = spark.createDataFrame([("12\n",), ("12",)], "raw_id string")
     assert [r[0] for r in df.select(cleaning.typed_id()).collect()] == [None, 12]
