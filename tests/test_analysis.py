@@ -100,3 +100,14 @@ def test_merchants_share_cards_however_common_these_are(spark):
         ("A", "B", 13, 13, 11, 7333), ("A", "b", 13, 13, 13, 10000), ("B", "b", 13, 13, 11, 7333), ("A", "C", 13, 10, 10, 7692), ("C", "b", 10, 13, 10, 7692),
         ("A", "D", 13, 20, 10, 4348), ("D", "b", 20, 13, 10, 4348), ("B", "C", 13, 10, 10, 7692),
     ], key=lambda r: [(v is not None, str(v)) for v in r])
+
+
+def test_widely_used_cards_count_without_being_paired(spark):
+    card = "40000000000000{:02}".format
+    shops = {"A": range(0, 12), "B": range(2, 14), "b": range(0, 12), "C": range(3, 12), "D": [*range(0, 9), *range(20, 30)]}
+    built = star(spark, *[line(1, 10, 1, merchant=m, card_number=card(c)) for m, cards in shops.items() for c in [*cards, 99]])
+    plain = values(analysis.merchants_sharing_cards(built))
+    assert len(plain) == 8
+    # Some cards, or all that are shared, are used at too many merchants to be paired.
+    for common in (4, 3, 1):
+        assert values(analysis.merchants_sharing_cards(built, common=common)) == plain
