@@ -260,3 +260,13 @@ def test_switchers_compare_with_the_calendar_month_before_only(spark):
         ("A", 2023, 5, "Net 2", D("9.00"), "Net 1", D("1.00")),
         ("B", 2023, 2, "Net 2", D("3.00"), "Net 1", D("3.00")),
     ]
+
+
+def test_only_rows_with_a_repeated_key_are_set_apart(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, "d"), (2, "b")], "id long, text string")
+    single, rest = keys.split_repeated(rows, F.col("id"))
+    assert sorted(r["text"] for r in single.collect()) == ["a", "d"]
+    assert sorted(r["text"] for r in rest.collect()) == ["b", "b", "c"]
+    monkeypatch.setattr(keys, "BROADCAST_KEYS", 0)
+    single, rest = keys.split_repeated(rows, F.col("id"))
+    assert single is None and rest.count() == 5
