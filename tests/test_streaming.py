@@ -108,3 +108,12 @@ def test_a_later_micro_batch_needs_no_stored_rows(spark):
     assert values(streams.bronze(spark, f"{root}/bronze1"), "raw_id", "batch_id") == [("2", "STL-1")]
     change = spark.read.parquet(f"{root}/daily1").where("lines IS NOT NULL")
     assert values(change, "lines", "settlement_total") == [(0, "-93.00")]
+
+
+def test_state_is_kept_on_disk_and_settings_stay_as_they_were(spark, tmp_path):
+    feed(spark, {}).write.parquet(f"{tmp_path}/landing/1")
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    streams.current_state(streams.read_landing(spark, f"{tmp_path}/landing/*"), f"{tmp_path}/state", f"{tmp_path}/checkpoint")
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert spark.conf.get(setting, None) == before
