@@ -117,3 +117,16 @@ def test_state_is_kept_on_disk_and_settings_stay_as_they_were(spark, tmp_path):
     streams.current_state(streams.read_landing(spark, f"{tmp_path}/landing/*"), f"{tmp_path}/state", f"{tmp_path}/checkpoint")
     assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
     assert spark.conf.get(setting, None) == before
+
+
+def test_current_state_is_decided_by_receipts_without_streaming_state(spark, tmp_path):
+    """Lines are made up: an older file lands last, and one receipt says two things in two files."""
+    at = lambda day: dt.datetime(2023, 1, day)
+    files = [[("1", 5, at(3)), ("2", 5, at(2))], [("2", 6, at(2)), ("3", 5, at(1))], [("1", 6, at(1)), ("3", 7, at(2))]]
+    for n, lines in enumerate(files):
+        rows = ({"interchange_id": i, "settlement_amount": amount, "received_at": when, "batch_id": f"STL-{n}"} for i, amount, when in lines)
+        feed(spark, *rows).coalesce(1).write.parquet(f"{tmp_path}/landing/part={n}")
+        streams.current_state(streams.read_landing(spark, f"{tmp_path}/landing/*"), f"{tmp_path}/state", f"{tmp_path}/checkpoint")
+    kept = streams.stored_current_state(spark, f"{tmp_path}/state")
+    assert values(kept, "interchange_id", "settlement_amount", "batch_id") == [(1, "5.00", "STL-0"), (3, "7.00", "STL-2")]
+    assert not (tmp_path / "checkpoint/state").exists()
