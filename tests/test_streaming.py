@@ -130,3 +130,11 @@ def test_current_state_is_decided_by_receipts_without_streaming_state(spark, tmp
     kept = streams.stored_current_state(spark, f"{tmp_path}/state")
     assert values(kept, "interchange_id", "settlement_amount", "batch_id") == [(1, "5.00", "STL-0"), (3, "7.00", "STL-2")]
     assert not (tmp_path / "checkpoint/state").exists()
+
+
+def test_state_rows_are_not_counted_while_a_stream_starts(spark):
+    setting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    before = spark.conf.get(setting, None)
+    with streams._state_on_disk(spark):
+        assert spark.conf.get(setting) == "false"
+    assert spark.conf.get(setting, None) == before
