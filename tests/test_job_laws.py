@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from settlestar.operators import reports, star as star_ops
 from settlestar.plans import entrypoints, jobs
-from settlestar.plans.storage import scratch_root
+from settlestar.plans.storage import scratch_root, write_table
 from settlestar.sources.feed import read_feed, table_path
 
 
@@ -57,3 +57,13 @@ def test_extending_a_dimension_twice_adds_nothing(spark, small_tables):
     top = prior.agg(F.max("merchant_key")).first()[0]
     keys = sorted(r[0] for r in new_keys.select("merchant_key").collect())
     assert keys == list(range(top + 1, top + 1 + len(keys)))
+
+
+def test_folders_of_a_table_are_written_without_sorting_its_rows(spark, tmp_path):
+    write_table(spark.range(100).withColumn("year", F.col("id") % 3), f"{tmp_path}/lines", ["year"])
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    written = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in written and "Sort" not in written
+    stored = spark.read.parquet(f"{tmp_path}/lines")
+    assert sorted(map(tuple, stored.select("id", "year").collect())) == [(n, n % 3) for n in range(100)]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
