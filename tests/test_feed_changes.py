@@ -5,9 +5,9 @@ from decimal import Decimal
 
 import pytest
 
-from rows import feed
+from rows import feed, values
 from settlestar.functions.money import rate_band, ratio_order
-from settlestar.operators import cleaning, reports, versions
+from settlestar.operators import cleaning, quality, reports, versions
 from settlestar.plans import entrypoints, jobs
 from settlestar.plans.storage import scratch_root
 from settlestar.schema import FEED_SCHEMA
@@ -121,3 +121,17 @@ def test_bands_and_order_use_the_exact_ratio(spark):
     close = [("low", D("3333333333333.33"), D("10000000000000.00")), ("high", D("1.00"), D("3.00")), ("minus", D("-1.00"), D("3.00")), ("none", D("1.00"), D("0.00"))]
     ordered = spark.createDataFrame(close, "k string, n decimal(28,2), d decimal(28,2)").orderBy(ratio_order("n", "d").desc_nulls_last())
     assert [r["k"] for r in ordered.collect()] == ["high", "low", "minus", "none"]
+
+
+def test_only_lines_whose_id_comes_again_are_grouped(spark, monkeypatch):
+    grouped, receipts = [], versions.receipts
+
+    def counting(lines):
+        grouped.append(lines.count())
+        return receipts(lines)
+
+    monkeypatch.setattr(versions, "receipts", counting)
+    later = dt.datetime(2023, 2, 1)
+    lines = feed(spark, {"interchange_id": "1", "merchant": "Alder"}, {"interchange_id": "2"}, {"interchange_id": "02", "merchant": "Birch", "received_at": later})
+    assert values(versions.upsert_corrections(lines), "interchange_id", "merchant") == [(1, "Alder"), (2, "Birch")]
+    assert grouped == [2]
