@@ -135,3 +135,20 @@ def test_only_lines_whose_id_comes_again_are_grouped(spark, monkeypatch):
     lines = feed(spark, {"interchange_id": "1", "merchant": "Alder"}, {"interchange_id": "2"}, {"interchange_id": "02", "merchant": "Birch", "received_at": later})
     assert values(versions.upsert_corrections(lines), "interchange_id", "merchant") == [(1, "Alder"), (2, "Birch")]
     assert grouped == [2]
+
+
+def test_only_lines_that_come_again_are_looked_for_in_other_files(spark, monkeypatch):
+    compared, split = [], quality.split_repeated
+
+    def counting(*args):
+        once, alike = split(*args)
+        compared.append(alike.count())
+        return once, alike
+
+    monkeypatch.setattr(quality, "split_repeated", counting)
+    lines = feed(
+        spark, {"interchange_id": "1"}, {"interchange_id": "1"}, {"interchange_id": "2"},
+        {"interchange_id": "1", "batch_id": "STL-2", "received_at": dt.datetime(2023, 2, 1)}, {"interchange_id": "3", "batch_id": "STL-2", "received_at": dt.datetime(2023, 2, 1)},
+    )
+    assert values(quality.resends(lines), "batch_id", "rows", "new_rows", "resent_rows", "in_file_copies") == [("STL-1", 3, 2, 0, 1), ("STL-2", 2, 1, 1, 0)]
+    assert compared == [3]
