@@ -67,3 +67,19 @@ def test_folders_of_a_table_are_written_without_sorting_its_rows(spark, tmp_path
     stored = spark.read.parquet(f"{tmp_path}/lines")
     assert sorted(map(tuple, stored.select("id", "year").collect())) == [(n, n % 3) for n in range(100)]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_tables_are_joined_without_sorting_when_one_fits_in_memory(spark, tmp_path):
+    lines, cards = spark.range(1000).withColumn("card", F.col("id") % 50), spark.range(50).withColumnRenamed("id", "card")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        write_table(lines.join(cards, "card", "left"), f"{tmp_path}/lines")
+    finally:
+        spark.conf.set(threshold, before)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    run = plan.split("Initial Plan")[0]
+    assert "ShuffledHashJoin" in run and "Sort" not in run
+    assert spark.read.parquet(f"{tmp_path}/lines").count() == 1000
