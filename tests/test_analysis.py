@@ -90,6 +90,14 @@ def test_double_settlements_point_at_the_line_before(spark):
     assert got == [(2, 1, None, "Net A"), (4, 3, "Net A", "Net A")]
 
 
+def test_only_lines_like_another_are_sorted_for_double_settlements(spark):
+    found = analysis.double_settlements(star(spark, line(1, 50, 1, day=1), line(1, 50, 1, day=2), line(1, 60, 1, day=1)))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # The plan is written from the result down to its sources.
+    assert "LeftSemi" in plan.split("Window", 1)[1]
+    assert values(found, "interchange_id", "earlier_id") == [(2, 1)]
+
+
 def test_merchants_share_cards_however_common_these_are(spark):
     card = "40000000000000{:02}".format
     shops = {"A": range(0, 12), "B": range(2, 14), "b": range(0, 12), "C": range(3, 12), "D": [*range(0, 9), *range(20, 30)]}
