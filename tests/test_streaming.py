@@ -138,3 +138,15 @@ def test_state_rows_are_not_counted_while_a_stream_starts(spark):
     with streams._state_on_disk(spark):
         assert spark.conf.get(setting) == "false"
     assert spark.conf.get(setting, None) == before
+
+
+def test_totals_keep_no_state_and_find_copies_in_later_parts_of_a_file(spark):
+    root = scratch_root(spark, "split-file")
+    line = {"interchange_id": "1", "batch_id": "STL-1"}
+    parts = [[line, line, {**line, "interchange_id": None}], [line, {**line, "interchange_id": "2", "settlement_amount": None}], [{**line, "batch_id": "STL-2"}]]
+    for n, part in enumerate(parts):
+        feed(spark, *part).coalesce(1).write.parquet(f"{root}/landing/part={n}")
+    streams.control_totals(streams.read_landing(spark, f"{root}/landing/*", files_per_batch=1), f"{root}/totals", f"{root}/ck")
+    totals = streams.stored_control_totals(spark, f"{root}/totals")
+    assert values(totals, "batch_id", "row_count", "copy_rows", "null_id_rows", "settlement_total") == [("STL-1", 5, 2, 1, "400.00"), ("STL-2", 1, 0, 0, "100.00")]
+    assert not Path(f"{root.removeprefix('file:')}/ck/state").exists()
